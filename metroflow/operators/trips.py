@@ -73,32 +73,35 @@ def label_taps(taps: DataFrame) -> DataFrame:
     )
 
 
-def pair_next_exit(taps: DataFrame) -> DataFrame:
+def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One trip per distinct entry (ticket, type, gate, time) with the earliest strictly later exit of the same
     ticket on the same calendar date; ties go to the smallest gate. Entries without one drop; two entries may share
     an exit.
 
     This is a forward as-of join done as one window pass per (ticket, day): rows run in descending time, entries
     ahead of exits at equal times, and each entry takes the last exit seen so far. One shuffle on (ticket, day),
-    no inequality join, no per-ticket quadratic blow-up."""
+    no inequality join, no per-ticket quadratic blow-up. Extra ``keys`` (such as a request id) pair separately
+    and are kept."""
+    k = list(keys)
     entries = (
         taps.where(F.col("code") == ENTRY)
-        .select("ticket_id", "ticket_type", "gate_id", "ts")
+        .select(*k, "ticket_id", "ticket_type", "gate_id", "ts")
         .distinct()
-        .select("ticket_id", "ticket_type", "gate_id", "ts", F.lit(0).alias("kind"))
+        .select(*k, "ticket_id", "ticket_type", "gate_id", "ts", F.lit(0).alias("kind"))
     )
     exits = taps.where(F.col("code") == EXIT).select(
-        "ticket_id", F.lit(None).cast("string").alias("ticket_type"), "gate_id", "ts", F.lit(1).alias("kind")
+        *k, "ticket_id", F.lit(None).cast("string").alias("ticket_type"), "gate_id", "ts", F.lit(1).alias("kind")
     )
     events = entries.unionByName(exits).withColumn("day", F.to_date("ts"))
     w = (
-        Window.partitionBy("ticket_id", "day")
+        Window.partitionBy(*k, "ticket_id", "day")
         .orderBy(F.col("ts").desc(), F.col("kind").asc(), F.col("gate_id").desc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     exit_seen = F.when(F.col("kind") == 1, F.struct(F.col("ts").alias("t"), F.col("gate_id").alias("g")))
     paired = events.withColumn("nxt", F.last(exit_seen, ignorenulls=True).over(w))
     return paired.where((F.col("kind") == 0) & F.col("nxt").isNotNull()).select(
+        *k,
         "ticket_id",
         "ticket_type",
         F.col("gate_id").alias("in_gate"),

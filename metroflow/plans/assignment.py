@@ -159,7 +159,7 @@ def crowding_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_incremental_demand(
     demand: DataFrame, model: StaticModel, frequency: DataFrame, capacity: DataFrame, params: Params = DEFAULT,
-    minutes: int = 15,
+    minutes: int = 15, prior: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Crowding-aware assignment in ``params.rounds`` equal slices. Round r recosts every route of every start
     with the crowding of the section flows loaded in earlier rounds (cost_min + crowd), splits 1/rounds of the
@@ -167,7 +167,8 @@ def assign_incremental_demand(
     section flows and the per-(start, route) weights (fraction of the start's passengers on the route).
 
     The expansion of starts over route edges is built once, hash-partitioned by start and checkpointed, so each
-    round is a broadcast lookup of edge costs, window passes inside partitions and a small aggregate."""
+    round is a broadcast lookup of edge costs, window passes inside partitions and a small aggregate. ``prior``
+    section flows (for example of earlier micro-batches) add to the crowding but not to the result."""
     spark = demand.sparkSession
     starts = A.pair_demand(demand)
     rides = model.profile.where(~F.col("is_transfer")).select(*ROUTE, "section_id", "src", "dst", "mid_off")
@@ -185,10 +186,14 @@ def assign_incremental_demand(
     total = None
     weights = None
     for _ in range(params.rounds):
-        if total is None:
+        basis = total
+        if prior is not None:
+            p = prior.select(*FLOW_COLUMNS)
+            basis = p if total is None else A.section_totals(p.unionByName(total), minutes)
+        if basis is None:
             with_crowd = expanded.withColumn("crowd", F.lit(0.0))
         else:
-            edge_costs = A.crowding_edge_costs(total, frequency, capacity, params, minutes)
+            edge_costs = A.crowding_edge_costs(basis, frequency, capacity, params, minutes)
             with_crowd = expanded.join(A._maybe_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
         x = -params.theta * (F.col("cost_min") + F.col("route_crowd")) / F.col("min_cost_min")
         r = (
