@@ -112,10 +112,13 @@ def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def pair_by_sequence(taps: DataFrame) -> DataFrame:
-    """Older pairing: per ticket and day, the n-th entry with the n-th exit, both numbered by time then gate.
+    """Older pairing: per ticket and day, the n-th entry with the n-th exit, both numbered by time, then gate,
+    then ticket type (so that tied rows number the same way every run).
     There is no order check, so a missing tap shifts later pairs."""
     base = taps.where(F.col("code").isin(ENTRY, EXIT)).withColumn("day", F.to_date("ts"))
-    w = Window.partitionBy("ticket_id", "day", "code").orderBy(F.col("ts"), F.col("gate_id").asc_nulls_last())
+    w = Window.partitionBy("ticket_id", "day", "code").orderBy(
+        F.col("ts"), F.col("gate_id").asc_nulls_last(), F.col("ticket_type").asc_nulls_last()
+    )
     numbered = base.withColumn("seq", F.row_number().over(w))
     ins = numbered.where(F.col("code") == ENTRY).select(
         "ticket_id", "day", "seq", "ticket_type", F.col("gate_id").alias("in_gate"), F.col("ts").alias("in_time")

@@ -54,7 +54,8 @@ TRIPS_SQL = WITH_TRIPS + " SELECT * FROM trips"
 SEQUENCE_TRIPS_SQL = "WITH " + TYPED_TAPS_CTE + """,
 numbered AS (
   SELECT *, CAST(ts AS DATE) AS day,
-    ROW_NUMBER() OVER (PARTITION BY ticket_id, CAST(ts AS DATE), code ORDER BY ts, gate_id NULLS LAST) AS seq
+    ROW_NUMBER() OVER (PARTITION BY ticket_id, CAST(ts AS DATE), code
+                       ORDER BY ts, gate_id NULLS LAST, ticket_type NULLS LAST) AS seq
   FROM typed_taps WHERE code IN (21, 22))
 SELECT i.ticket_id, i.ticket_type, i.gate_id AS in_gate, i.ts AS in_time, o.gate_id AS out_gate, o.ts AS out_time,
   CAST(i.seq AS INTEGER) AS seq
