@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroflow.functions.time import compact_timestamp, floor_time, round_time, text_timestamp
+from metroflow.functions.time import compact_timestamp, compact_valid, floor_time, round_time, text_timestamp
 
 ENTRY, EXIT = 21, 22
 
@@ -28,20 +28,21 @@ def normalize_taps(raw: DataFrame, start_day="2024-03-04", end_day="2024-03-31")
 
     The ticket loses leading and trailing ASCII spaces, date and time combine into one wall-clock timestamp
     (``HHmm`` takes seconds 00), the transaction code becomes an integer. Rows with an unparseable time or code, or
-    outside the range, drop; repeats stay. The day filter is on the date text too, so it reaches the scan."""
+    outside the range, drop; repeats stay. Validity and the day range are decided on the text (a valid
+    timestamp's date is its date text), so the filters reach the scan and the timestamp is built once per kept
+    row."""
     start, end = _day(start_day), _day(end_day)
-    ts = compact_timestamp(F.col("txn_date"), F.col("txn_time"))
-    return (
-        raw.where(F.col("txn_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d")))
-        .select(
-            F.expr("trim(BOTH ' ' FROM ticket_id)").alias("ticket_id"),
-            F.col("ticket_type"),
-            ts.alias("ts"),
-            F.col("trans_code").try_cast("int").alias("code"),
-            F.col("txn_station_id").alias("gate_id"),
-        )
-        .where(F.col("ts").isNotNull() & F.col("code").isNotNull())
-        .where(F.to_date("ts").between(F.lit(start), F.lit(end)))
+    d, t = F.col("txn_date"), F.col("txn_time")
+    return raw.where(
+        d.between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
+        & compact_valid(d, t)
+        & F.col("trans_code").try_cast("int").isNotNull()
+    ).select(
+        F.expr("trim(BOTH ' ' FROM ticket_id)").alias("ticket_id"),
+        F.col("ticket_type"),
+        compact_timestamp(d, t).alias("ts"),
+        F.col("trans_code").try_cast("int").alias("code"),
+        F.col("txn_station_id").alias("gate_id"),
     )
 
 
@@ -78,29 +79,30 @@ def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     ticket on the same calendar date; ties go to the smallest gate. Entries without one drop; two entries may share
     an exit.
 
-    This is a forward as-of join done as one window pass per (ticket, day): rows run in descending time, entries
-    ahead of exits at equal times, and each entry takes the last exit seen so far. One shuffle on (ticket, day),
-    no inequality join, no per-ticket quadratic blow-up. Extra ``keys`` (such as a request id) pair separately
-    and are kept."""
+    This is a forward as-of join done as one window pass per (ticket, day) over a single scan: rows run in
+    descending time, entries ahead of exits at equal times, and each entry takes the last exit seen so far;
+    repeated entries sit next to each other in that order and all but the first are dropped. One shuffle on
+    (ticket, day), no inequality join, no per-ticket quadratic blow-up. Extra ``keys`` (such as a request id)
+    pair separately and are kept."""
     k = list(keys)
-    entries = (
-        taps.where(F.col("code") == ENTRY)
-        .select(*k, "ticket_id", "ticket_type", "gate_id", "ts")
-        .distinct()
-        .select(*k, "ticket_id", "ticket_type", "gate_id", "ts", F.lit(0).alias("kind"))
-    )
-    exits = taps.where(F.col("code") == EXIT).select(
-        *k, "ticket_id", F.lit(None).cast("string").alias("ticket_type"), "gate_id", "ts", F.lit(1).alias("kind")
+    events = taps.where(F.col("code").isin(ENTRY, EXIT)).select(
+        *k, "ticket_id", "ticket_type", "gate_id", "ts", F.when(F.col("code") == ENTRY, 0).otherwise(1).alias("kind"),
+        F.to_date("ts").alias("day"),
     )
-    events = entries.unionByName(exits).withColumn("day", F.to_date("ts"))
-    w = (
-        Window.partitionBy(*k, "ticket_id", "day")
-        .orderBy(F.col("ts").desc(), F.col("kind").asc(), F.col("gate_id").desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*k, "ticket_id", "day").orderBy(
+        F.col("ts").desc(), F.col("kind").asc(), F.col("gate_id").desc_nulls_first(), F.col("ticket_type").asc_nulls_first()
     )
     exit_seen = F.when(F.col("kind") == 1, F.struct(F.col("ts").alias("t"), F.col("gate_id").alias("g")))
-    paired = events.withColumn("nxt", F.last(exit_seen, ignorenulls=True).over(w))
-    return paired.where((F.col("kind") == 0) & F.col("nxt").isNotNull()).select(
+    me = F.struct("kind", "gate_id", "ticket_type")
+    paired = events.select(
+        "*",
+        F.last(exit_seen, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("nxt"),
+        F.lag(me).over(w).eqNullSafe(me).alias("repeat"),
+        F.lag("ts").over(w).eqNullSafe(F.col("ts")).alias("same_ts"),
+    )
+    return paired.where(
+        (F.col("kind") == 0) & F.col("nxt").isNotNull() & ~(F.col("repeat") & F.col("same_ts"))
+    ).select(
         *k,
         "ticket_id",
         "ticket_type",
