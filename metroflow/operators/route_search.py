@@ -18,11 +18,28 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 # Largest edge list shipped to every search task.
 MAX_EDGES = 2_000_000
 
+STEP_SCHEMA = StructType(
+    [
+        StructField("step", IntegerType()),
+        StructField("src", IntegerType()),
+        StructField("dst", IntegerType()),
+        StructField("section_id", IntegerType()),
+        StructField("line", StringType()),
+        StructField("direction", IntegerType()),
+        StructField("is_transfer", BooleanType()),
+        StructField("run_s", IntegerType()),
+        StructField("cost_s", IntegerType()),
+        StructField("timed", BooleanType()),
+    ]
+)
+
+EDGE_FIELDS = [f.name for f in STEP_SCHEMA.fields[1:]]
+
 ROUTE_SCHEMA = StructType(
     [
         StructField("origin", IntegerType()),
@@ -31,6 +48,7 @@ ROUTE_SCHEMA = StructType(
         StructField("nodes", ArrayType(IntegerType())),
         StructField("cost_s", LongType()),
         StructField("transfers", IntegerType()),
+        StructField("steps", ArrayType(STEP_SCHEMA)),
     ]
 )
 
@@ -125,11 +143,14 @@ def _search_fn(edge_rows: list, k: int, adaptive: bool):
     radj: dict = {}
     cost: dict = {}
     transfer: dict = {}
-    for src, dst, c, is_transfer in edge_rows:
+    attrs: dict = {}
+    for edge in edge_rows:
+        src, dst, c, is_transfer = edge["src"], edge["dst"], edge["cost_s"], edge["is_transfer"]
         adj.setdefault(src, []).append((dst, c))
         radj.setdefault(dst, []).append((src, c))
         cost[(src, dst)] = c
         transfer[(src, dst)] = int(bool(is_transfer))
+        attrs[(src, dst)] = edge
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         target = int(group["dest"].iloc[0])
@@ -142,8 +163,10 @@ def _search_fn(edge_rows: list, k: int, adaptive: bool):
         out = []
         for o in origins:
             for rank, (c, path) in enumerate(_yen(adj, cost, o, target, h, k, adaptive, transfer)):
-                n_transfers = sum(transfer[(a, b)] for a, b in zip(path, path[1:]))
-                out.append((o, target, rank, list(path), int(c), n_transfers))
+                hops = list(zip(path, path[1:]))
+                n_transfers = sum(transfer[h] for h in hops)
+                steps = [dict(attrs[h], step=i) for i, h in enumerate(hops)]
+                out.append((o, target, rank, list(path), int(c), n_transfers, steps))
         return pd.DataFrame(out, columns=columns)
 
     return search
@@ -152,15 +175,13 @@ def _search_fn(edge_rows: list, k: int, adaptive: bool):
 def k_cheapest_routes(edges: DataFrame, k: int = 3, pairs: DataFrame | None = None, adaptive: bool = False):
     """Up to ``k`` cheapest loopless routes, ranked from 0 by (cost_s, nodes), for every connected pair, or for
     the ``(origin, dest)`` rows of ``pairs``. ``adaptive=True`` sets K per pair to one more than the number of
-    transfers on its cheapest route."""
+    transfers on its cheapest route. Each route carries ``steps``, its edges in travel order, so that later
+    stages never have to look edges up again."""
     spark = edges.sparkSession
     n_edges = edges.count()
     if n_edges > MAX_EDGES:
         raise ValueError(f"{n_edges} edges exceed the {MAX_EDGES} that route search ships to each task")
-    edge_rows = [
-        (int(r.src), int(r.dst), int(r.cost_s), bool(r.is_transfer))
-        for r in edges.select("src", "dst", "cost_s", "is_transfer").collect()
-    ]
+    edge_rows = [r.asDict() for r in edges.select(*EDGE_FIELDS).collect()]
     fn = _search_fn(edge_rows, k, adaptive)
     if pairs is None:
         requests = edges.select(F.col("dst").alias("dest")).distinct().select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from metroflow.operators.route_search import k_cheapest_routes
 
 ROUTE_COLUMNS = ["origin", "dest", "rank", "nodes", "cost_s", "transfers"]
+WITH_STEPS = ROUTE_COLUMNS + ["steps"]
 STEP_FIELDS = ["src", "dst", "section_id", "line", "direction", "is_transfer", "run_s", "cost_s", "timed"]
 
 
@@ -34,8 +35,10 @@ def shortest_routes(edges: DataFrame, pairs: DataFrame | None = None) -> DataFra
 
 
 def with_steps(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``steps``: the route's edges in travel order, as structs with ``step`` and the edge columns. The edge
-    table is a network dimension and is broadcast."""
+    """Add ``steps``: the route's edges in travel order, as structs with ``step`` and the edge columns, unless
+    the routes carry them already. The edge table is a network dimension and is broadcast."""
+    if "steps" in routes.columns:
+        return routes
     e = F.broadcast(edges.select(*STEP_FIELDS))
     hops = routes.select(
         "origin", "dest", "rank",
@@ -83,8 +86,15 @@ def legal_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
         _nodes_of("kept").alias("nodes"),
         F.expr("aggregate(kept, 0L, (acc, s) -> acc + s.cost_s)").alias("cost_s"),
         F.expr("size(filter(kept, s -> s.is_transfer))").alias("transfers"),
-    ).distinct()
-    return _rank(r).select(*ROUTE_COLUMNS)
+        F.expr("transform(kept, (s, i) -> struct(i AS step, s.src AS src, s.dst AS dst, s.section_id AS section_id,"
+               " s.line AS line, s.direction AS direction, s.is_transfer AS is_transfer, s.run_s AS run_s,"
+               " s.cost_s AS cost_s, s.timed AS timed))").alias("steps"),
+    )
+    # Routes that became identical merge: same pair and nodes means the same edges.
+    merged = r.groupBy("origin", "dest", "nodes").agg(
+        F.first("cost_s").alias("cost_s"), F.first("transfers").alias("transfers"), F.first("steps").alias("steps")
+    )
+    return _rank(merged).select(*WITH_STEPS)
 
 
 def _rank(routes: DataFrame) -> DataFrame:
@@ -100,6 +110,11 @@ def trim_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
         "last_ride", F.expr("size(flags) - array_position(reverse(flags), false) + 1")
     )
     kept = F.expr("slice(steps, first_ride, last_ride - first_ride + 1)")
+    renumbered = F.expr(
+        "transform(slice(steps, first_ride, last_ride - first_ride + 1), (s, i) -> struct(i AS step, s.src AS src,"
+        " s.dst AS dst, s.section_id AS section_id, s.line AS line, s.direction AS direction,"
+        " s.is_transfer AS is_transfer, s.run_s AS run_s, s.cost_s AS cost_s, s.timed AS timed))"
+    )
     return r.select(
         "origin",
         "dest",
@@ -112,6 +127,7 @@ def trim_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
         .otherwise(F.lit(0))
         .cast("int")
         .alias("transfers"),
+        F.when(F.col("first_ride") > 0, renumbered).otherwise(F.slice("steps", 1, 0)).alias("steps"),
     )
 
 
@@ -119,6 +135,7 @@ def prune_routes(routes: DataFrame, factor: float = 1.5, slack_s: int = 1800, ex
     """Keep routes within ``(1 + factor) * cmin``, ``cmin + slack_s`` and ``tmin + extra`` transfers, where the
     two minima are taken independently per pair."""
     pair = Window.partitionBy("origin", "dest")
+    keep = [c for c in routes.columns]
     return (
         routes.withColumn("cmin", F.min("cost_s").over(pair))
         .withColumn("tmin", F.min("transfers").over(pair))
@@ -127,7 +144,7 @@ def prune_routes(routes: DataFrame, factor: float = 1.5, slack_s: int = 1800, ex
             & (F.col("cost_s") <= F.col("cmin") + slack_s)
             & (F.col("transfers") <= F.col("tmin") + extra)
         )
-        .select(*ROUTE_COLUMNS)
+        .select(*keep)
     )
 
 

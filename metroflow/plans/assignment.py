@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,6 +203,8 @@ def assign_incremental_demand(
             .withColumn("_e", F.exp(F.col("_x") - F.max("_x").over(start)))
             .withColumn("share", F.col("_e") / F.sum(F.col("_e") / F.col("n_rides")).over(start))
         )
+        r = r.select("origin", "dest", "in_time", "rank", "bucket_start", "section_id", "src", "dst", "passengers", "share")
+        r = r.persist(StorageLevel.MEMORY_AND_DISK)
         loaded = r.select(
             "bucket_start", "section_id", "src", "dst", (F.col("share") * F.col("passengers") / params.rounds).alias("flow")
         )
@@ -210,7 +213,8 @@ def assign_incremental_demand(
         total = round_flows if total is None else A.section_totals(total.unionByName(round_flows), minutes)
         total = total.checkpoint(eager=True)
         weights = round_weights if weights is None else weights.unionByName(round_weights)
-    weights = weights.groupBy(*ROUTE, "in_time").agg(F.sum("weight").alias("weight"))
+        weights = weights.groupBy(*ROUTE, "in_time").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
+        r.unpersist()
     return total.select(*FLOW_COLUMNS), weights
 
 

@@ -148,23 +148,23 @@ def shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_routes(spark, data_dir)
+    return raw_routes(spark, data_dir).select(*R.ROUTE_COLUMNS)
 
 
 def k_routes_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.k_routes_adaptive(load_network(spark, data_dir).edges)
+    return R.k_routes_adaptive(load_network(spark, data_dir).edges).select(*R.ROUTE_COLUMNS)
 
 
 def legal_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.legal_routes(raw_routes(spark, data_dir), load_network(spark, data_dir).edges)
+    return R.legal_routes(raw_routes(spark, data_dir), load_network(spark, data_dir).edges).select(*R.ROUTE_COLUMNS)
 
 
 def trim_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.trim_routes(raw_routes(spark, data_dir), load_network(spark, data_dir).edges)
+    return R.trim_routes(raw_routes(spark, data_dir), load_network(spark, data_dir).edges).select(*R.ROUTE_COLUMNS)
 
 
 def prune_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pruned_routes(spark, data_dir)
+    return pruned_routes(spark, data_dir).select(*R.ROUTE_COLUMNS)
 
 
 def route_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
