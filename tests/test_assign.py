@@ -132,3 +132,19 @@ def test_conservation_on_tables(spark):
     rides = assignment.static_model(spark, folder).profile.where("NOT is_transfer")
     expected = demand_df.join(rides, ["origin", "dest"]).agg(F.sum(F.col("share") * F.col("passengers"))).first()[0]
     assert flows == pytest.approx(expected, rel=1e-9)
+
+
+def test_corridor_flows_and_bypass(spark):
+    m = model(spark, dwell=True)
+    d = demand(spark)
+    corridors = spark.createDataFrame([(1, 67, 6, 7, 2), (1, 78, 7, 8, 2)], "corridor_id int, section_id int, src int, dst int, n_sections bigint")
+    flows = {str(r.bucket_start): (r.seq_flow, r.total_flow) for r in FL.corridor_flows(d, m.profile, corridors).collect()}
+    assert flows["2024-01-01 08:00:00"] == pytest.approx((28.046016, 50.0))
+    assert flows["2024-01-01 08:15:00"] == pytest.approx((28.046016, 50.0))
+    e = net.edges(spark)
+    ids = R.route_catalog(R.prune_routes(R.legal_routes(R.k_routes(e, 3), e)), e).select(
+        "origin", "dest", F.col("prior_rank").alias("rank"), "route_id"
+    )
+    bypass = FL.corridor_bypass(d, m.profile, corridors, ids).collect()
+    assert [(r.corridor_id, r.route_id, str(r.bucket_start)) for r in bypass] == [(1, "100110091", "2024-01-01 08:00:00")]
+    assert bypass[0].route_flow == pytest.approx(43.907968, abs=1e-5)
