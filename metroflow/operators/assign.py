@@ -74,9 +74,16 @@ def demand_shares(demand: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
+_COUNTS: dict = {}
+
+
 def _maybe_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_PROFILE) -> DataFrame:
-    """Broadcast a network-sized table when its row count is proven under ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+    """Broadcast a network-sized table when its row count is proven under ``limit``; the count of a given plan
+    is taken once per session."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return F.broadcast(df) if _COUNTS[key] <= limit else df
 
 
 def profile(costed_with_shares: DataFrame, params: Params = DEFAULT) -> DataFrame:
