@@ -153,6 +153,13 @@ def timed_steps_arrival(shares: DataFrame, prof: DataFrame, minutes: int = 15) -
     )
 
 
+def starts_of(demand: DataFrame) -> DataFrame:
+    """The columns of demand that assignment needs. Entry times are exact seconds, so summing rows per start
+    first would merge almost nothing and cost a full shuffle of demand; flow tables expand each row map-side and
+    shuffle only their partial sums."""
+    return demand.select("origin", "dest", "in_time", "passengers")
+
+
 def pair_demand(demand: DataFrame) -> DataFrame:
     """Demand summed per pair and exact entry time: identical starts share every later step, so the expensive
     expansion over routes and edges runs once per distinct start, after a map-side partial aggregate."""
@@ -166,7 +173,7 @@ def section_flows_of(demand: DataFrame, prof: DataFrame, minutes: int = 15, timi
     offset = "mid_off" if timing == "midpoint" else "arr_off"
     keep = ~F.col("is_transfer") if timing == "midpoint" else F.col("arr_timed")
     p = prof.where(keep).select(*PAIR, "share", "section_id", "src", "dst", F.col(offset).alias("off"))
-    t = pair_demand(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
     start = floor_time(add_seconds(F.col("in_time"), F.col("off")), minutes)
     flow = F.col("share") * F.col("passengers")
     return section_totals(t.select(start.alias("bucket_start"), "section_id", "src", "dst", flow.alias("flow")), minutes)

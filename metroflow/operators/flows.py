@@ -1,8 +1,8 @@
 """Flow tables, OD attribution and loads, computed from demand and a route profile (see ``assign.profile``).
 
-Every table here is "demand aggregated per start, joined to the profile rows it needs, shifted in time, summed":
-the expansion over routes and edges happens inside one pipelined stage and only the grouped partial sums are
-shuffled.
+Every table here is "demand joined to the profile rows it needs (broadcast), shifted in time, summed": the
+expansion over routes and edges happens map-side inside one pipelined stage, and only the grouped partial sums
+are shuffled; demand itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.functions.time import add_seconds, floor_time, second_of_day
-from metroflow.operators.assign import PAIR, ROUTE, _maybe_broadcast, pair_demand
+from metroflow.operators.assign import PAIR, ROUTE, _maybe_broadcast, starts_of
 
 ENTRY, EXIT = "entry", "exit"
 
@@ -32,7 +32,7 @@ def _with_end(df: DataFrame, minutes: int, after: str = "bucket_start") -> DataF
 def ride_step_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
     """Flow per bucket, section and line over ride steps (the section determines the line)."""
     p = prof.where(~F.col("is_transfer")).select(*PAIR, "share", "section_id", "src", "dst", "line", "mid_off")
-    t = pair_demand(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
     flow = F.col("share") * F.col("passengers")
     return (
         t.select(_bucketed(t, "mid_off", minutes).alias("bucket_start"), "section_id", "src", "dst", "line", flow.alias("flow"))
@@ -80,7 +80,7 @@ def station_events(prof: DataFrame) -> DataFrame:
 def station_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
     """Entries, exits and their total per station and bucket."""
     ev = station_events(prof).select(*PAIR, "share", "station_id", "kind", "off")
-    t = pair_demand(demand).join(_maybe_broadcast(ev), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(ev), PAIR)
     w = F.col("share") * F.col("passengers")
     g = (
         t.select("station_id", _bucketed(t, "off", minutes).alias("bucket_start"), "kind", w.alias("w"))
@@ -98,7 +98,7 @@ def _transfer_steps(demand: DataFrame, prof: DataFrame, minutes: int) -> DataFra
     p = prof.where("is_transfer").select(
         *PAIR, "share", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off"
     )
-    t = pair_demand(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
     return t.select(
         _bucketed(t, "mid_off", minutes).alias("bucket_start"), "src", "dst", "prev_line", "next_line", "prev_dir",
         "next_dir", (F.col("share") * F.col("passengers")).alias("flow"),
@@ -194,7 +194,7 @@ def corridor_flows(demand: DataFrame, prof: DataFrame, corridor_secs: DataFrame,
         .join(full, ROUTE + ["corridor_id"])
         .select(*PAIR, "share", "corridor_id", "n_sections", "mid_off")
     )
-    t = pair_demand(demand).join(_maybe_broadcast(steps), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(steps), PAIR)
     return (
         t.groupBy(*PAIR, _bucketed(t, "mid_off", minutes).alias("bucket_start"), "corridor_id")
         .agg(
@@ -221,7 +221,7 @@ def corridor_bypass(
         .distinct()
     )
     listed = bypassing.join(touched, PAIR).join(route_ids, ROUTE).select(*PAIR, "share", "corridor_id", "route_id")
-    t = pair_demand(demand).join(_maybe_broadcast(listed), PAIR)
+    t = starts_of(demand).join(_maybe_broadcast(listed), PAIR)
     return (
         t.groupBy(*PAIR, floor_time(F.col("in_time"), minutes).alias("bucket_start"), "corridor_id", "route_id")
         .agg(F.sum(F.col("share") * F.col("passengers")).alias("route_flow"))
