@@ -62,9 +62,10 @@ def _nodes_of(steps: str) -> F.Column:
     return F.expr(f"concat(array({steps}[0].src), transform({steps}, s -> s.dst))")
 
 
-def legal_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
+def legal_routes(routes: DataFrame, edges: DataFrame, refund_leading: bool = True) -> DataFrame:
     """Drop leading transfers; reject a route with no ride or with two transfers in a row; drop one trailing
-    transfer. Each dropped edge takes its cost off. Routes of a pair that become identical merge, and ranks
+    transfer. Each dropped edge takes its cost off; with ``refund_leading=False`` dropped leading transfers keep
+    their penalty in the cost (the older costing). Routes of a pair that become identical merge, and ranks
     renumber from 0 by (cost_s, nodes)."""
     r = with_steps(routes, edges).withColumn(
         "first_ride", F.expr("array_position(transform(steps, s -> s.is_transfer), false)")
@@ -84,7 +85,10 @@ def legal_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
         "origin",
         "dest",
         _nodes_of("kept").alias("nodes"),
-        F.expr("aggregate(kept, 0L, (acc, s) -> acc + s.cost_s)").alias("cost_s"),
+        (
+            F.expr("aggregate(kept, 0L, (acc, s) -> acc + s.cost_s)")
+            + (F.lit(0) if refund_leading else F.expr("aggregate(slice(steps, 1, first_ride - 1), 0L, (acc, s) -> acc + s.cost_s)"))
+        ).alias("cost_s"),
         F.expr("size(filter(kept, s -> s.is_transfer))").alias("transfers"),
         F.expr("transform(kept, (s, i) -> struct(i AS step, s.src AS src, s.dst AS dst, s.section_id AS section_id,"
                " s.line AS line, s.direction AS direction, s.is_transfer AS is_transfer, s.run_s AS run_s,"

@@ -148,3 +148,14 @@ def test_corridor_flows_and_bypass(spark):
     bypass = FL.corridor_bypass(d, m.profile, corridors, ids).collect()
     assert [(r.corridor_id, r.route_id, str(r.bucket_start)) for r in bypass] == [(1, "100110091", "2024-01-01 08:00:00")]
     assert bypass[0].route_flow == pytest.approx(43.907968, abs=1e-5)
+
+
+def test_leading_transfer_penalty_kept_on_request(spark):
+    e = net.edges(spark)
+    pruned = R.prune_routes(R.legal_routes(R.k_routes(e, 3), e, refund_leading=False))
+    shares = A.logit_route_shares(A.route_costs(pruned, e), 3.0)
+    got = sorted(r.share for r in shares.where("origin = 2 AND dest = 7").collect())
+    assert got == pytest.approx([0.30838247, 0.69161753], abs=1e-8)
+    refunded = A.logit_route_shares(A.route_costs(R.prune_routes(R.legal_routes(R.k_routes(e, 3), e)), e), 3.0)
+    best = refunded.where("origin = 2 AND dest = 7").orderBy("rank").first()
+    assert list(best.nodes) == [6, 7] and best.share == pytest.approx(1.0, abs=1e-6)
