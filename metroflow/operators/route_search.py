@@ -189,6 +189,7 @@ def k_cheapest_routes(edges: DataFrame, k: int = 3, pairs: DataFrame | None = No
         )
     else:
         requests = pairs.select(F.col("dest").cast("int"), F.col("origin").cast("int")).distinct()
-    # Several groups per core keep the tasks even; each destination's work is independent.
-    n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    # Several groups per core keep the tasks even; each destination's work is independent and network-sized, so
+    # the task count follows the cluster's cores rather than the shuffle setting meant for fact tables.
+    n_groups = 4 * spark.sparkContext.defaultParallelism
     return requests.repartition(n_groups, "dest").groupBy("dest").applyInPandas(fn, ROUTE_SCHEMA)
