@@ -107,27 +107,31 @@ def _mapped_stream_demand(batch: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return N.demand_checks(as_stored, crosswalk)
 
 
-def assign_stream_outputs(model: StaticModel, crosswalk: DataFrame) -> dict:
-    """Per-batch outputs of live static assignment: section flows, station flow totals, transfer totals,
-    rejected rows with reason and the refresh notice."""
+def assign_stream_checks(model: StaticModel, crosswalk: DataFrame):
+    """Per-batch preparation for live static assignment: decoded demand mapped to platforms, with the first
+    reason, if any, that it cannot be assigned (the reasons of ``unassigned``, then ``no_route``)."""
+    routed = F.broadcast(model.routes.select(*A.PAIR).distinct().withColumn("routed", F.lit(True)))
 
-    def good(batch):
-        checked = _mapped_stream_demand(batch, crosswalk)
-        routed = F.broadcast(model.routes.select(*A.PAIR).distinct())
-        return checked.where(F.col("reason").isNull()).join(routed, A.PAIR).select(
-            "id", "origin", "dest", F.col("ts").alias("in_time"), "passengers"
-        )
-
-    def rejects(batch):
-        checked = _mapped_stream_demand(batch, crosswalk)
-        routed = F.broadcast(model.routes.select(*A.PAIR).distinct().withColumn("routed", F.lit(True)))
+    def prepare(batch: DataFrame) -> DataFrame:
         return (
-            checked.join(routed, A.PAIR, "left")
+            _mapped_stream_demand(batch, crosswalk)
+            .join(routed, A.PAIR, "left")
             .withColumn("reason", F.coalesce("reason", F.when(F.col("routed").isNull(), F.lit("no_route"))))
-            .where(F.col("reason").isNotNull())
-            .select("id", "in_number", "out_number", "in_time", "passengers", "reason")
         )
 
+    return prepare
+
+
+def assign_stream_outputs(model: StaticModel) -> dict:
+    """Per-batch outputs of live static assignment over the prepared batch: section flows, station flow totals,
+    transfer totals, rejected rows with reason and the refresh notice."""
+
+    def good(checked):
+        return checked.where(F.col("reason").isNull()).select("id", "origin", "dest", F.col("ts").alias("in_time"), "passengers")
+
+    def rejects(checked):
+        return checked.where(F.col("reason").isNotNull()).select("id", "in_number", "out_number", "in_time", "passengers", "reason")
+
     return {
         "section_flows": lambda b: FL.section_flows(FL.ride_step_flows(good(b), model.profile)),
         "station_flows": lambda b: FL.station_flows(good(b), model.profile),
@@ -144,7 +148,8 @@ def _totals(spark: SparkSession, path: str, keys: list[str], measures: list[str]
 
 def run_assign_stream(spark: SparkSession, source: str, glob: str | None, root: str, model: StaticModel, crosswalk) -> str:
     demand = feed.decode_demand(feed.read_topic(spark, source, glob))
-    _drain_batches(demand, L.idempotent_batch_writer(assign_stream_outputs(model, crosswalk), root), f"{root}/checkpoint")
+    writer = L.idempotent_batch_writer(assign_stream_outputs(model), root, assign_stream_checks(model, crosswalk))
+    _drain_batches(demand, writer, f"{root}/checkpoint")
     return root
 
 

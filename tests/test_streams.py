@@ -93,7 +93,7 @@ def test_assign_stream_equals_batch_and_replay_is_idempotent(spark, scratch):
     have = {(r.section_id, str(r.bucket_start)): r.flow for r in got.collect()}
     assert have == pytest.approx(want)
     # Replaying batch 0 overwrites its own deltas.
-    writer = L.idempotent_batch_writer(streams.assign_stream_outputs(model, net.crosswalk), root)
+    writer = L.idempotent_batch_writer(streams.assign_stream_outputs(model), root, streams.assign_stream_checks(model, net.crosswalk))
     writer(decoded, 0)
     replayed = {(r.section_id, str(r.bucket_start)): r.flow for r in streams.stream_section_flows(spark, root).collect()}
     assert replayed == pytest.approx(want)
