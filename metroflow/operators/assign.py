@@ -4,8 +4,8 @@ Under static assignment a route's share and the time offsets of its edges depend
 they are computed once per route table as a **profile**: one row per (pair, route, edge) with the share and the
 edge's entry, midpoint and exit offsets in seconds. Assigning demand is then one join of demand (aggregated per
 pair and entry time) with the profile, a timestamp addition and a grouped sum. The profile is a network-sized
-table; it is broadcast only when its row count is under ``MAX_BROADCAST_PROFILE``, otherwise the join shuffles on
-the pair and adaptive execution splits skewed pairs.
+table; it is broadcast only when its row count is proven small (``functions.broadcast``), otherwise the join
+shuffles on the pair and adaptive execution splits skewed pairs.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import add_seconds, floor_time, second_of_day
 from metroflow.operators.routes import with_steps
 from metroflow.params import DEFAULT, Params
 
-MAX_BROADCAST_PROFILE = 5_000_000
-
 PAIR = ["origin", "dest"]
 ROUTE = ["origin", "dest", "rank"]
 
@@ -40,7 +39,7 @@ def apply_surcharges(costed: DataFrame, surcharges: DataFrame) -> DataFrame:
     rides = costed.select(*ROUTE, F.explode("steps").alias("s")).where(~F.col("s.is_transfer")).select(
         *ROUTE, F.col("s.src").cast("string").alias("from_id"), F.col("s.dst").cast("string").alias("to_id")
     )
-    added = rides.join(F.broadcast(extra), ["from_id", "to_id"]).groupBy(*ROUTE).agg(F.sum("extra").alias("extra"))
+    added = rides.join(bounded_broadcast(extra), ["from_id", "to_id"]).groupBy(*ROUTE).agg(F.sum("extra").alias("extra"))
     return costed.join(added, ROUTE, "left").withColumn(
         "cost_min", F.col("cost_min") + F.coalesce(F.col("extra"), F.lit(0.0))
     ).drop("extra")
@@ -69,23 +68,11 @@ def logit_route_shares(costed: DataFrame, theta: float, relative: bool = True, d
 def demand_shares(demand: DataFrame, shares: DataFrame) -> DataFrame:
     """One row per demand row and route of its pair: share and flow = share * passengers."""
     s = shares.select(*ROUTE, "share")
-    return demand.join(_maybe_broadcast(s), PAIR).select(
+    return demand.join(bounded_broadcast(s), PAIR).select(
         "id", "origin", "dest", "in_time", "rank", "share", (F.col("share") * F.col("passengers")).alias("flow")
     )
 
 
-_COUNTS: dict = {}
-
-
-def _maybe_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_PROFILE) -> DataFrame:
-    """Broadcast a network-sized table when its row count is proven under ``limit``; the count of a given plan
-    is taken once per session."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return F.broadcast(df) if _COUNTS[key] <= limit else df
-
-
 def profile(costed_with_shares: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """One row per (pair, route, edge): edge columns, ``share``, and offsets from entry time. An edge lasts its
     run time (the transfer walk for a transfer); it is entered at ``enter_off``, booked at its midpoint
@@ -126,7 +113,7 @@ def timed_steps(shares: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFr
         *ROUTE, "step", "src", "dst", "section_id", "line", "direction", "is_transfer", "enter_off", "mid_off",
         "exit_off",
     )
-    t = shares.join(_maybe_broadcast(p), ROUTE)
+    t = shares.join(bounded_broadcast(p), ROUTE)
     start = floor_time(add_seconds(F.col("in_time"), F.col("mid_off")), minutes)
     return t.select(
         "id", "origin", "dest", "in_time", "rank", "step", "src", "dst", "section_id", "line", "direction",
@@ -142,7 +129,7 @@ def timed_steps(shares: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFr
 def timed_steps_arrival(shares: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
     """Older timing: only timed rides give rows, each booked at the end of its run; no dwell."""
     p = prof.where("arr_timed").select(*ROUTE, "step", "src", "dst", "section_id", "line", "arr_enter_off", "arr_off")
-    t = shares.join(_maybe_broadcast(p), ROUTE)
+    t = shares.join(bounded_broadcast(p), ROUTE)
     start = floor_time(add_seconds(F.col("in_time"), F.col("arr_off")), minutes)
     return t.select(
         "id", "origin", "dest", "in_time", "rank", "step", "src", "dst", "section_id", "line",
@@ -173,7 +160,7 @@ def section_flows_of(demand: DataFrame, prof: DataFrame, minutes: int = 15, timi
     offset = "mid_off" if timing == "midpoint" else "arr_off"
     keep = ~F.col("is_transfer") if timing == "midpoint" else F.col("arr_timed")
     p = prof.where(keep).select(*PAIR, "share", "section_id", "src", "dst", F.col(offset).alias("off"))
-    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(p), PAIR)
     start = floor_time(add_seconds(F.col("in_time"), F.col("off")), minutes)
     flow = F.col("share") * F.col("passengers")
     return section_totals(t.select(start.alias("bucket_start"), "section_id", "src", "dst", flow.alias("flow")), minutes)
@@ -201,7 +188,7 @@ def crowding_edge_costs(
     cap = capacity.groupBy("section_id").agg(F.min("seats").alias("seats"), F.min("max_capacity").alias("cap"))
     tod = F.floor(second_of_day(F.col("bucket_start")) / (minutes * 60)).cast("int")
     f = flows.select("bucket_start", "section_id", "src", "dst", "flow").withColumn("bucket", tod)
-    f = f.join(F.broadcast(frequency), ["src", "dst", "bucket"], "left").join(F.broadcast(cap), "section_id", "left")
+    f = f.join(bounded_broadcast(frequency), ["src", "dst", "bucket"], "left").join(bounded_broadcast(cap), "section_id", "left")
     x = F.col("flow") / F.col("trains")
     cost = F.when(
         (F.col("trains") > 0) & F.col("seats").isNotNull() & F.col("cap").isNotNull(),

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import add_seconds, floor_time, second_of_day
-from metroflow.operators.assign import PAIR, ROUTE, _maybe_broadcast, starts_of
+from metroflow.operators.assign import PAIR, ROUTE, starts_of
 
 ENTRY, EXIT = "entry", "exit"
 
@@ -32,7 +33,7 @@ def _with_end(df: DataFrame, minutes: int, after: str = "bucket_start") -> DataF
 def ride_step_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
     """Flow per bucket, section and line over ride steps (the section determines the line)."""
     p = prof.where(~F.col("is_transfer")).select(*PAIR, "share", "section_id", "src", "dst", "line", "mid_off")
-    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(p), PAIR)
     flow = F.col("share") * F.col("passengers")
     return (
         t.select(_bucketed(t, "mid_off", minutes).alias("bucket_start"), "section_id", "src", "dst", "line", flow.alias("flow"))
@@ -80,7 +81,7 @@ def station_events(prof: DataFrame) -> DataFrame:
 def station_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
     """Entries, exits and their total per station and bucket."""
     ev = station_events(prof).select(*PAIR, "share", "station_id", "kind", "off")
-    t = starts_of(demand).join(_maybe_broadcast(ev), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(ev), PAIR)
     w = F.col("share") * F.col("passengers")
     g = (
         t.select("station_id", _bucketed(t, "off", minutes).alias("bucket_start"), "kind", w.alias("w"))
@@ -98,7 +99,7 @@ def _transfer_steps(demand: DataFrame, prof: DataFrame, minutes: int) -> DataFra
     p = prof.where("is_transfer").select(
         *PAIR, "share", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off"
     )
-    t = starts_of(demand).join(_maybe_broadcast(p), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(p), PAIR)
     return t.select(
         _bucketed(t, "mid_off", minutes).alias("bucket_start"), "src", "dst", "prev_line", "next_line", "prev_dir",
         "next_dir", (F.col("share") * F.col("passengers")).alias("flow"),
@@ -154,7 +155,7 @@ def od_section_shares(demand: DataFrame, prof: DataFrame, minutes: int = 15, min
     """Each demand row's flow per section and bucket, summed over its routes; identical rows add up."""
     rows = demand.groupBy("id", "origin", "dest", "in_time").agg(F.sum("passengers").alias("passengers"))
     p = prof.where(~F.col("is_transfer")).select(*PAIR, "share", "section_id", "mid_off")
-    t = rows.join(_maybe_broadcast(p), PAIR)
+    t = rows.join(bounded_broadcast(p), PAIR)
     g = (
         t.groupBy("id", "origin", "dest", "in_time", "section_id", _bucketed(t, "mid_off", minutes).alias("bucket_start"))
         .agg(F.sum(F.col("share") * F.col("passengers")).alias("share_flow"), F.first("passengers").alias("passengers"))
@@ -167,14 +168,14 @@ def od_section_shares(demand: DataFrame, prof: DataFrame, minutes: int = 15, min
 
 def overload_sources(shares: DataFrame, overloaded: DataFrame) -> DataFrame:
     """Distinct demand rows using any section on the overload list, in any bucket."""
-    ids = F.broadcast(overloaded.select("section_id").distinct())
+    ids = bounded_broadcast(overloaded.select("section_id").distinct())
     return shares.join(ids, "section_id").select("id", "origin", "dest", "in_time", "section_id").distinct()
 
 
 def corridor_traversals(prof: DataFrame, corridor_secs: DataFrame) -> DataFrame:
     """(route, corridor) pairs where the route rides every section of the corridor."""
     rides = prof.where(~F.col("is_transfer")).select(*ROUTE, "section_id")
-    hit = rides.join(F.broadcast(corridor_secs.select("corridor_id", "section_id", "n_sections")), "section_id")
+    hit = rides.join(bounded_broadcast(corridor_secs.select("corridor_id", "section_id", "n_sections")), "section_id")
     return (
         hit.groupBy(*ROUTE, "corridor_id", "n_sections")
         .agg(F.count(F.lit(1)).alias("hits"))
@@ -194,7 +195,7 @@ def corridor_flows(demand: DataFrame, prof: DataFrame, corridor_secs: DataFrame,
         .join(full, ROUTE + ["corridor_id"])
         .select(*PAIR, "share", "corridor_id", "n_sections", "mid_off")
     )
-    t = starts_of(demand).join(_maybe_broadcast(steps), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(steps), PAIR)
     return (
         t.groupBy(*PAIR, _bucketed(t, "mid_off", minutes).alias("bucket_start"), "corridor_id")
         .agg(
@@ -216,12 +217,12 @@ def corridor_bypass(
     touched = (
         prof.where(~F.col("is_transfer"))
         .select(*PAIR, "section_id")
-        .join(F.broadcast(corridor_secs.select("corridor_id", "section_id")), "section_id")
+        .join(bounded_broadcast(corridor_secs.select("corridor_id", "section_id")), "section_id")
         .select(*PAIR, "corridor_id")
         .distinct()
     )
     listed = bypassing.join(touched, PAIR).join(route_ids, ROUTE).select(*PAIR, "share", "corridor_id", "route_id")
-    t = starts_of(demand).join(_maybe_broadcast(listed), PAIR)
+    t = starts_of(demand).join(bounded_broadcast(listed), PAIR)
     return (
         t.groupBy(*PAIR, floor_time(F.col("in_time"), minutes).alias("bucket_start"), "corridor_id", "route_id")
         .agg(F.sum(F.col("share") * F.col("passengers")).alias("route_flow"))
@@ -234,8 +235,8 @@ def section_load(flows: DataFrame, frequency: DataFrame, capacity: DataFrame, mi
     ``volume / (max_capacity * trains)`` (null without trains or capacity) per section and bucket."""
     cap = capacity.groupBy("section_id").agg(F.min("max_capacity").alias("max_capacity"))
     tod = F.floor(second_of_day(F.col("bucket_start")) / (minutes * 60)).cast("int")
-    f = flows.withColumn("bucket", tod).join(F.broadcast(frequency), ["src", "dst", "bucket"], "left")
-    f = f.join(F.broadcast(cap), "section_id", "left")
+    f = flows.withColumn("bucket", tod).join(bounded_broadcast(frequency), ["src", "dst", "bucket"], "left")
+    f = f.join(bounded_broadcast(cap), "section_id", "left")
     trains = F.coalesce(F.col("trains"), F.lit(0)).cast("bigint")
     so_far = Window.partitionBy("section_id", F.to_date("bucket_start")).orderBy("bucket_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import clock_seconds, strict_text_timestamp
 from metroflow.params import DEFAULT, Params
 
@@ -67,8 +68,8 @@ def demand_checks(demand: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ``unmapped``, ``same_station``, ``bad_passengers`` or ``bad_time``. The crosswalk is a fixed-size dimension
     and is broadcast, so demand is never shuffled here."""
     cw = crosswalk.select("gate_id", "station_id")
-    o = F.broadcast(cw.select(F.col("gate_id").alias("o_gate"), F.col("station_id").alias("origin")))
-    d = F.broadcast(cw.select(F.col("gate_id").alias("d_gate"), F.col("station_id").alias("dest")))
+    o = bounded_broadcast(cw.select(F.col("gate_id").alias("o_gate"), F.col("station_id").alias("origin")))
+    d = bounded_broadcast(cw.select(F.col("gate_id").alias("d_gate"), F.col("station_id").alias("dest")))
     ts = strict_text_timestamp(F.col("in_time"))
     p = F.col("passengers")
     reason = (

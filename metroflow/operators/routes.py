@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.operators.route_search import k_cheapest_routes
 
 ROUTE_COLUMNS = ["origin", "dest", "rank", "nodes", "cost_s", "transfers"]
@@ -39,7 +40,7 @@ def with_steps(routes: DataFrame, edges: DataFrame) -> DataFrame:
     the routes carry them already. The edge table is a network dimension and is broadcast."""
     if "steps" in routes.columns:
         return routes
-    e = F.broadcast(edges.select(*STEP_FIELDS))
+    e = bounded_broadcast(edges.select(*STEP_FIELDS))
     hops = routes.select(
         "origin", "dest", "rank",
         F.posexplode_outer(

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import compact_timestamp, compact_valid, floor_time, round_time, text_timestamp
 
 ENTRY, EXIT = 21, 22
@@ -135,8 +136,8 @@ def name_trips(trips: DataFrame, gates: DataFrame) -> DataFrame:
     """Station names of both ends; trips at a gate not in the gate table drop. The gate table is a fixed-size
     dimension, so both lookups are broadcast."""
     g = gates.select("gate_id", "station_name")
-    g_in = F.broadcast(g.withColumnRenamed("gate_id", "in_gate").withColumnRenamed("station_name", "in_name"))
-    g_out = F.broadcast(g.withColumnRenamed("gate_id", "out_gate").withColumnRenamed("station_name", "out_name"))
+    g_in = bounded_broadcast(g.withColumnRenamed("gate_id", "in_gate").withColumnRenamed("station_name", "in_name"))
+    g_out = bounded_broadcast(g.withColumnRenamed("gate_id", "out_gate").withColumnRenamed("station_name", "out_name"))
     return trips.join(g_in, "in_gate").join(g_out, "out_gate").select(
         "ticket_id", "ticket_type", "in_gate", "in_name", "in_time", "out_gate", "out_name", "out_time"
     )

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
@@ -61,7 +62,7 @@ def unassigned(raw_demand: DataFrame, crosswalk: DataFrame, routes: DataFrame) -
     """Demand rows that cannot be assigned, with the first reason: unmapped, same_station, bad_passengers,
     bad_time or no_route (no usable route for the mapped pair)."""
     checked = N.demand_checks(raw_demand, crosswalk)
-    pairs = F.broadcast(routes.select(*PAIR).distinct().withColumn("routed", F.lit(True)))
+    pairs = bounded_broadcast(routes.select(*PAIR).distinct().withColumn("routed", F.lit(True)))
     return (
         checked.join(pairs, PAIR, "left")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("routed").isNull(), F.lit("no_route"))))
@@ -137,7 +138,7 @@ def crowd_per_start(starts: DataFrame, prof: DataFrame, edge_costs: DataFrame, m
     """Crowding cost of each route for each distinct (pair, entry time): the sum of its ride edges' costs in the
     buckets where they are booked."""
     p = prof.where(~F.col("is_transfer")).select(*ROUTE, "section_id", "mid_off")
-    t = starts.select(*PAIR, "in_time").distinct().join(A._maybe_broadcast(p), PAIR)
+    t = starts.select(*PAIR, "in_time").distinct().join(bounded_broadcast(p), PAIR)
     t = t.withColumn("bucket_start", FL._bucketed(t, "mid_off", minutes))
     return (
         t.join(edge_costs, ["bucket_start", "section_id"], "left")
@@ -175,7 +176,7 @@ def assign_incremental_demand(
     rides = model.profile.where(~F.col("is_transfer")).select(*ROUTE, "section_id", "src", "dst", "mid_off")
     n_rides = rides.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n_rides"))
     costs = model.routes.select(*ROUTE, "cost_min", "min_cost_min").join(n_rides, ROUTE)
-    expanded = starts.join(A._maybe_broadcast(rides.join(costs, ROUTE)), PAIR)
+    expanded = starts.join(bounded_broadcast(rides.join(costs, ROUTE)), PAIR)
     expanded = (
         expanded.withColumn("bucket_start", FL._bucketed(expanded, "mid_off", minutes))
         .drop("mid_off")
@@ -195,7 +196,7 @@ def assign_incremental_demand(
             with_crowd = expanded.withColumn("crowd", F.lit(0.0))
         else:
             edge_costs = A.crowding_edge_costs(basis, frequency, capacity, params, minutes)
-            with_crowd = expanded.join(A._maybe_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
+            with_crowd = expanded.join(bounded_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
         x = -params.theta * (F.col("cost_min") + F.col("route_crowd")) / F.col("min_cost_min")
         r = (
             with_crowd.withColumn("route_crowd", F.sum(F.coalesce("crowd", F.lit(0.0))).over(route))
@@ -259,7 +260,7 @@ def assign_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     unit = model.profile.withColumn("share", F.lit(1.0))
     # Route-level tables: the profile restricted to each (start, route) with the passengers loaded on it.
     station = FL.station_events(unit).select(*PAIR, "rank", "station_id", "kind", "off")
-    ev = per_route.join(A._maybe_broadcast(station), ROUTE)
+    ev = per_route.join(bounded_broadcast(station), ROUTE)
     (
         ev.groupBy("station_id", FL._bucketed(ev, "off", 15).alias("bucket_start"))
         .agg(
@@ -282,7 +283,7 @@ def assign_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(f"{out}/line_flows")
     )
     walks = unit.where("is_transfer").select(*PAIR, "rank", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off")
-    tw = per_route.join(A._maybe_broadcast(walks), ROUTE)
+    tw = per_route.join(bounded_broadcast(walks), ROUTE)
     (
         tw.groupBy(FL._bucketed(tw, "mid_off", 15).alias("bucket_start"), F.col("dst").alias("station_id"),
                    F.col("prev_line").alias("from_line"), F.col("next_line").alias("to_line"))
@@ -449,8 +450,8 @@ def trips_as_demand(trips_df: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each trip as one passenger from its entry platform to its exit platform at its entry time; trips at
     unmapped gates or between platforms of one station drop."""
     cw = crosswalk.select("gate_id", "station_id")
-    o = F.broadcast(cw.select(F.col("gate_id").alias("in_gate"), F.col("station_id").alias("origin")))
-    e = F.broadcast(cw.select(F.col("gate_id").alias("out_gate"), F.col("station_id").alias("dest")))
+    o = bounded_broadcast(cw.select(F.col("gate_id").alias("in_gate"), F.col("station_id").alias("origin")))
+    e = bounded_broadcast(cw.select(F.col("gate_id").alias("out_gate"), F.col("station_id").alias("dest")))
     return (
         trips_df.join(o, "in_gate")
         .join(e, "out_gate")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
@@ -110,7 +111,7 @@ def _mapped_stream_demand(batch: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def assign_stream_checks(model: StaticModel, crosswalk: DataFrame):
     """Per-batch preparation for live static assignment: decoded demand mapped to platforms, with the first
     reason, if any, that it cannot be assigned (the reasons of ``unassigned``, then ``no_route``)."""
-    routed = F.broadcast(model.routes.select(*A.PAIR).distinct().withColumn("routed", F.lit(True)))
+    routed = bounded_broadcast(model.routes.select(*A.PAIR).distinct().withColumn("routed", F.lit(True)))
 
     def prepare(batch: DataFrame) -> DataFrame:
         return (
@@ -206,7 +207,7 @@ def run_incremental_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = _mapped_stream_demand(batch, net.crosswalk)
-        routed = F.broadcast(model.routes.select(*A.PAIR).distinct())
+        routed = bounded_broadcast(model.routes.select(*A.PAIR).distinct())
         demand = (
             checked.where(F.col("reason").isNull())
             .join(routed, A.PAIR)
@@ -221,7 +222,7 @@ def run_incremental_stream(
             earlier = (
                 spark.read.parquet(f"{root}/section_flows")
                 .where(F.col("batch_id") < batch_id)
-                .join(F.broadcast(days), F.to_date("bucket_start") == F.col("day"), "left_semi")
+                .join(bounded_broadcast(days), F.to_date("bucket_start") == F.col("day"), "left_semi")
                 .drop("batch_id")
             )
         except Exception:
@@ -288,7 +289,7 @@ def run_backfill(spark: SparkSession, requests: DataFrame, raw_taps: DataFrame,
         if lo is None or lo[0] is None:
             return
         taps = T.normalize_taps(raw_taps, lo[0], lo[1]).withColumn("day", F.to_date("ts"))
-        ranged = taps.join(F.broadcast(reqs), F.col("day").between(F.col("start_day"), F.col("end_day")))
+        ranged = taps.join(bounded_broadcast(reqs), F.col("day").between(F.col("start_day"), F.col("end_day")))
         trips = T.pair_next_exit(ranged, keys=("request_id",)).withColumn("day", F.to_date("in_time"))
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         trips.write.mode("overwrite").partitionBy("request_id", "day").parquet(f"{root}/trips")

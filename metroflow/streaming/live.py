@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import add_seconds, floor_time, week_period
 
 ENTRY, EXIT = 21, 22
@@ -111,7 +112,7 @@ def section_load_windows(loads: DataFrame, capacity: DataFrame, window_minutes:
                          delay_minutes: int = 360) -> DataFrame:
     """Sliding windows of section load: summed volume and trains, greatest carried passengers, and utilisation
     as volume over all capacity scheduled in the window (null when none). Works on a stream or a table."""
-    cap = F.broadcast(capacity.groupBy("section_id").agg(F.min("max_capacity").alias("max_capacity")))
+    cap = bounded_broadcast(capacity.groupBy("section_id").agg(F.min("max_capacity").alias("max_capacity")))
     w = (
         loads.withWatermark("bucket_start", f"{delay_minutes} minutes")
         .groupBy(F.window("bucket_start", f"{window_minutes} minutes", f"{slide_minutes} minutes"), "section_id", "src", "dst")
