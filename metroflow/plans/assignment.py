@@ -168,8 +168,9 @@ def assign_incremental_demand(
     passengers by the logit with the pair's static least cost as divisor, and loads them. Returns the summed
     section flows and the per-(start, route) weights (fraction of the start's passengers on the route).
 
-    The expansion of starts over route edges is built once, hash-partitioned by start and checkpointed, so each
-    round is a broadcast lookup of edge costs, window passes inside partitions and a small aggregate. ``prior``
+    The expansion of starts over route edges is built once, hash-partitioned by start and kept (memory and disk;
+    its lineage is one join of demand with the checkpointed profile), so each round is a broadcast lookup of edge
+    costs, window passes inside partitions and a small aggregate; each round's flows are checkpointed. ``prior``
     section flows (for example of earlier micro-batches) add to the crowding but not to the result."""
     spark = demand.sparkSession
     starts = A.pair_demand(demand)
@@ -181,8 +182,9 @@ def assign_incremental_demand(
         expanded.withColumn("bucket_start", FL._bucketed(expanded, "mid_off", minutes))
         .drop("mid_off")
         .repartition("origin", "dest", "in_time")
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    expanded.count()
     start = Window.partitionBy("origin", "dest", "in_time")
     route = Window.partitionBy("origin", "dest", "in_time", "rank")
     total = None
@@ -216,6 +218,7 @@ def assign_incremental_demand(
         weights = round_weights if weights is None else weights.unionByName(round_weights)
         weights = weights.groupBy(*ROUTE, "in_time").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
         r.unpersist()
+    expanded.unpersist()
     return total.select(*FLOW_COLUMNS), weights
 
 
