@@ -133,7 +133,7 @@ def decode_demand(messages: DataFrame) -> DataFrame:
 
 def as_messages(rows: DataFrame, topic: str, key: str | None = None) -> DataFrame:
     """Rows as messages: the value is a JSON object with one field per column, named as the column."""
-    cols = [c for c in rows.columns]
+    cols = list(rows.columns)
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("msg_key"),
@@ -149,7 +149,6 @@ def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = N
             **kafka_options
         ).save()
         return
-    spark = messages.sparkSession
     numbered = messages.select(
         "topic",
         F.lit(0).alias("msg_partition"),
@@ -159,4 +158,3 @@ def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = N
         "value",
     )
     numbered.write.mode("append").parquet(target)
-    del spark
