@@ -143,7 +143,7 @@ def as_messages(rows: DataFrame, topic: str, key: str | None = None) -> DataFram
 
 def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = None) -> None:
     """Publish a batch of messages: to Kafka with ``kafka_options``, otherwise appended to the message folder
-    ``target`` with dense offsets per write."""
+    ``target`` with increasing offsets."""
     if kafka_options is not None:
         messages.select("topic", F.col("msg_key").alias("key"), "value").write.format("kafka").options(
             **kafka_options

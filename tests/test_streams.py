@@ -116,3 +116,15 @@ def test_backfill_runs_each_request_once(spark, scratch):
     day5 = first.where("request_id = 1 AND day = DATE '2024-03-05'").count()
     assert counts[2] == day5  # overlapping requests repeat the trips of their common day
     assert run().count() == first.count()
+
+
+def test_topic_relay_round_trip(spark, scratch):
+    from metroflow.operators import trips as T
+    from metroflow.plans import trips
+
+    folder = compare.data_dir("sf0.01")
+    od = T.od_matrix(trips.trips(spark, folder), 15)
+    relayed = streams.run_topic_relay(od, os.path.join(scratch, "relay"))
+    parsed = relayed.select(F.from_json("value", od.schema, {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("r")).select("r.*")
+    assert relayed.count() == od.count()
+    assert parsed.exceptAll(od).isEmpty() and od.exceptAll(parsed).isEmpty()
