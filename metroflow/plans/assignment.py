@@ -77,18 +77,21 @@ def assign_static_demand(
 ) -> DataFrame:
     """Static assignment of mapped demand. Returns section flows; with ``out_path``, also stores section,
     station, transfer and line flows, the unassigned demand with reasons and, optionally, OD section shares."""
-    ride = FL.ride_step_flows(demand, model.profile)
-    sections = FL.section_flows(ride)
     if out_path is None:
-        return sections
-    sections.write.mode("overwrite").parquet(f"{out_path}/section_flows")
-    FL.station_flows(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/station_flows")
-    FL.transfer_flows(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/transfer_flows")
-    FL.line_flows(demand, model.routes).write.mode("overwrite").parquet(f"{out_path}/line_flows")
-    if raw_demand is not None and crosswalk is not None:
-        unassigned(raw_demand, crosswalk, model.routes).write.mode("overwrite").parquet(f"{out_path}/unassigned")
-    if od_shares:
-        FL.od_section_shares(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/od_section_shares")
+        return FL.section_flows(FL.ride_step_flows(demand, model.profile))
+    # Several tables are written from the same demand: read and map it once for the whole job.
+    demand = demand.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        FL.section_flows(FL.ride_step_flows(demand, model.profile)).write.mode("overwrite").parquet(f"{out_path}/section_flows")
+        FL.station_flows(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/station_flows")
+        FL.transfer_flows(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/transfer_flows")
+        FL.line_flows(demand, model.routes).write.mode("overwrite").parquet(f"{out_path}/line_flows")
+        if raw_demand is not None and crosswalk is not None:
+            unassigned(raw_demand, crosswalk, model.routes).write.mode("overwrite").parquet(f"{out_path}/unassigned")
+        if od_shares:
+            FL.od_section_shares(demand, model.profile).write.mode("overwrite").parquet(f"{out_path}/od_section_shares")
+    finally:
+        demand.unpersist()
     return demand.sparkSession.read.parquet(f"{out_path}/section_flows")
 
 

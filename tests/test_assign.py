@@ -159,3 +159,13 @@ def test_leading_transfer_penalty_kept_on_request(spark):
     refunded = A.logit_route_shares(A.route_costs(R.prune_routes(R.legal_routes(R.k_routes(e, 3), e)), e), 3.0)
     best = refunded.where("origin = 2 AND dest = 7").orderBy("rank").first()
     assert list(best.nodes) == [6, 7] and best.share == pytest.approx(1.0, abs=1e-6)
+
+
+def test_assign_static_job_returns_section_flows(spark):
+    folder = compare.data_dir("sf0.01")
+    job = assignment.assign_static(spark, folder)
+    direct = assignment.section_flows(spark, folder)
+    key = ["bucket_start", "section_id"]
+    got = {(str(r.bucket_start), r.section_id): r.flow for r in job.select(*key, "flow").collect()}
+    want = {(str(r.bucket_start), r.section_id): r.flow for r in direct.select(*key, "flow").collect()}
+    assert got == pytest.approx(want)
