@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_wall_clock(spark: SparkSession) -> None:
@@ -39,6 +39,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later steps read it instead of computing it again,
+    survive lost executors, and the planner knows its size."""
+    path = run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def prepare(spark: SparkSession) -> None:
     use_wall_clock(spark)
     checkpoint_root(spark)
