@@ -28,8 +28,10 @@ from metroflow.llm.shared_files import open_folder, share_file
 #: Ids per entry of the rank directory.
 STRIDE = 512
 MAGIC = b"DACIDS1\n"
-#: Distinct words a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED = 600_000
+#: Distinct words, and distinct stems of words, a worker remembers before it starts afresh; bounds its memory, not the
+#: result. Stems cost a call to the library, words are put together from them.
+REMEMBERED = 500_000
+REMEMBERED_STEMS = 1_500_000
 _SIMPLE_END = (".", ",", ";", ":", "!", "?")
 
 
@@ -123,7 +125,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit or 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known, self.stems = {}, {}
+            self.known = {}
+        if len(self.stems) > REMEMBERED_STEMS:
+            self.stems = {}
         split = [t.encode().split() for t in texts]
         new = {w: self._split(w) for w in set().union(*split) if w not in self.known}
         stems = list({part for pair in new.values() for part in pair if part and part not in self.stems})
