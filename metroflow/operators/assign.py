@@ -34,7 +34,7 @@ def route_costs(routes: DataFrame, edges: DataFrame, dwell: bool = False, params
 
 def apply_surcharges(costed: DataFrame, surcharges: DataFrame) -> DataFrame:
     """Add the extra minutes of every surcharge row naming a ride edge of the route (ids compared as text).
-    Routes are neither added nor removed; the pair's least cost is left as it was."""
+    Routes are neither added nor removed; the pair's least cost follows the new costs."""
     extra = surcharges.groupBy("from_id", "to_id").agg(F.sum(F.col("extra_cost").cast("double")).alias("extra"))
     rides = costed.select(*ROUTE, F.explode("steps").alias("s")).where(~F.col("s.is_transfer")).select(
         *ROUTE, F.col("s.src").cast("string").alias("from_id"), F.col("s.dst").cast("string").alias("to_id")
@@ -42,7 +42,7 @@ def apply_surcharges(costed: DataFrame, surcharges: DataFrame) -> DataFrame:
     added = rides.join(bounded_broadcast(extra), ["from_id", "to_id"]).groupBy(*ROUTE).agg(F.sum("extra").alias("extra"))
     return costed.join(added, ROUTE, "left").withColumn(
         "cost_min", F.col("cost_min") + F.coalesce(F.col("extra"), F.lit(0.0))
-    ).drop("extra")
+    ).withColumn("min_cost_min", F.min("cost_min").over(Window.partitionBy(*PAIR))).drop("extra")
 
 
 def generalized_costs(routes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-# Largest edge list shipped to every search task.
-MAX_EDGES = 2_000_000
 
 STEP_SCHEMA = StructType(
     [
@@ -178,9 +176,6 @@ def k_cheapest_routes(edges: DataFrame, k: int = 3, pairs: DataFrame | None = No
     transfers on its cheapest route. Each route carries ``steps``, its edges in travel order, so that later
     stages never have to look edges up again."""
     spark = edges.sparkSession
-    n_edges = edges.count()
-    if n_edges > MAX_EDGES:
-        raise ValueError(f"{n_edges} edges exceed the {MAX_EDGES} that route search ships to each task")
     edge_rows = [r.asDict() for r in edges.select(*EDGE_FIELDS).collect()]
     fn = _search_fn(edge_rows, k, adaptive)
     if pairs is None:

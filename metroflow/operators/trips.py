@@ -24,21 +24,20 @@ def _day(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def normalize_taps(raw: DataFrame, start_day="2024-03-04", end_day="2024-03-31") -> DataFrame:
-    """Typed taps of an inclusive day range from raw fare-gate rows.
+def normalize_taps(raw: DataFrame, start_day=None, end_day=None) -> DataFrame:
+    """Typed taps from raw fare-gate rows, of an inclusive day range if one is given.
 
     The ticket loses leading and trailing ASCII spaces, date and time combine into one wall-clock timestamp
     (``HHmm`` takes seconds 00), the transaction code becomes an integer. Rows with an unparseable time or code, or
     outside the range, drop; repeats stay. Validity and the day range are decided on the text (a valid
     timestamp's date is its date text), so the filters reach the scan and the timestamp is built once per kept
     row."""
-    start, end = _day(start_day), _day(end_day)
     d, t = F.col("txn_date"), F.col("txn_time")
-    return raw.where(
-        d.between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
-        & compact_valid(d, t)
-        & F.col("trans_code").try_cast("int").isNotNull()
-    ).select(
+    if start_day is not None:
+        raw = raw.where(d >= _day(start_day).strftime("%Y%m%d"))
+    if end_day is not None:
+        raw = raw.where(d <= _day(end_day).strftime("%Y%m%d"))
+    return raw.where(compact_valid(d, t) & F.col("trans_code").try_cast("int").isNotNull()).select(
         F.expr("trim(BOTH ' ' FROM ticket_id)").alias("ticket_id"),
         F.col("ticket_type"),
         compact_timestamp(d, t).alias("ts"),
@@ -216,3 +215,24 @@ def reconcile_window(taps: DataFrame, trips: DataFrame, start, end) -> DataFrame
     return tap_side.unionByName(trip_side).agg(
         F.count_if("is_entry").alias("entries"), F.count_if("is_exit").alias("exits"), F.count_if("is_trip").alias("trips")
     )
+
+
+def unpaired_taps(raw: DataFrame) -> DataFrame:
+    """Every entry and exit row of ``raw`` that takes part in no trip, with the reason: ``bad_time``, ``no_exit`` or
+    ``no_entry``. Repeats of a tap that a trip uses are used too; null gates and ticket types equal null."""
+    d, t = F.col("txn_date"), F.col("txn_time")
+    taps = raw.select(
+        F.expr("trim(BOTH ' ' FROM ticket_id)").alias("ticket_id"), "ticket_type", "txn_date", "txn_time",
+        F.col("txn_station_id").alias("gate_id"), F.col("trans_code").try_cast("int").alias("code"),
+        F.when(compact_valid(d, t), compact_timestamp(d, t)).alias("ts"),
+    ).where(F.col("code").isin(ENTRY, EXIT))
+    trips = pair_next_exit(normalize_taps(raw))
+    entries = trips.select(F.lit(ENTRY).alias("_code"), F.col("ticket_id").alias("_ticket"), F.col("ticket_type").alias("_type"), F.col("in_gate").alias("_gate"), F.col("in_time").alias("_ts"))
+    exits = trips.select(F.lit(EXIT), "ticket_id", F.lit(None).cast("string"), "out_gate", "out_time")
+    used = entries.union(exits)
+    same = (
+        (F.col("code") == F.col("_code")) & (F.col("ticket_id") == F.col("_ticket")) & (F.col("ts") == F.col("_ts"))
+        & F.col("gate_id").eqNullSafe(F.col("_gate")) & F.when(F.col("code") == ENTRY, F.col("ticket_type")).eqNullSafe(F.col("_type"))
+    )
+    reason = F.when(F.col("ts").isNull(), "bad_time").when(F.col("code") == ENTRY, "no_exit").otherwise("no_entry")
+    return taps.join(used, same, "left_anti").select("ticket_id", "ticket_type", "txn_date", "txn_time", "gate_id", "code", reason.alias("reason"))

@@ -311,6 +311,8 @@ def simple_model(spark: SparkSession, data_dir: str, generalized: bool = False,
         trimmed = R.trim_routes(raw_routes(spark, data_dir, params), net.edges)
         if generalized:
             costed = A.generalized_costs(trimmed, net.edges).withColumn("cost_min", F.col("gen_cost"))
+            # A pair within one interchange may ride nothing; its divisor then counts as one edge.
+            costed = costed.withColumn("divisor", F.greatest("divisor", F.lit(1.0)))
             return A.logit_route_shares(costed, params.simple_theta, divisor="divisor")
         costed = A.route_costs(trimmed, net.edges, False, params)
         return A.logit_route_shares(costed, params.simple_theta)

@@ -218,15 +218,14 @@ def run_incremental_stream(
             demand.unpersist()
             return
         days = demand.select(F.to_date("in_time").alias("day")).distinct()
-        try:
+        earlier = None
+        if batch_id > 0:  # every batch before has stored its flows
             earlier = (
                 spark.read.parquet(f"{root}/section_flows")
                 .where(F.col("batch_id") < batch_id)
                 .join(bounded_broadcast(days), F.to_date("bucket_start") == F.col("day"), "left_semi")
                 .drop("batch_id")
             )
-        except Exception:
-            earlier = None
         flows, _ = assign_incremental_demand(demand, model, net.frequency, net.capacity, prior=earlier)
         flows.write.mode("overwrite").parquet(f"{root}/section_flows/batch_id={batch_id}")
         L.refresh_notice(demand).write.mode("overwrite").parquet(f"{root}/notices/batch_id={batch_id}")

@@ -11,20 +11,23 @@ from metroflow.session import prepare, run_dir
 from metroflow.sources.files import write_by_day, write_by_period
 from metroflow.sources.tables import read_table
 
+# Days that the range jobs cover unless they are given others.
 SPAN = ("2024-03-04", "2024-03-31")
 
 
-def typed_taps(spark: SparkSession, data_dir: str, start_day=SPAN[0], end_day=SPAN[1]) -> DataFrame:
+def typed_taps(spark: SparkSession, data_dir: str, start_day=None, end_day=None) -> DataFrame:
+    """Typed taps of all days, or of an inclusive range."""
     prepare(spark)
     return T.normalize_taps(read_table(spark, data_dir, "fare_taps"), start_day, end_day)
 
 
-def trips(spark: SparkSession, data_dir: str, start_day=SPAN[0], end_day=SPAN[1]) -> DataFrame:
+def trips(spark: SparkSession, data_dir: str, start_day=None, end_day=None) -> DataFrame:
+    """Trips of all days, or of an inclusive range; a trip never crosses midnight, so a range needs its own taps only."""
     return T.pair_next_exit(typed_taps(spark, data_dir, start_day, end_day))
 
 
-def normalize_taps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_taps(spark, data_dir)
+def normalize_taps(spark: SparkSession, data_dir: str, start_day=SPAN[0], end_day=SPAN[1]) -> DataFrame:
+    return typed_taps(spark, data_dir, start_day, end_day)
 
 
 def normalize_legacy_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def name_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_trips(spark: SparkSession, data_dir: str, day: str = "2024-03-11") -> DataFrame:
-    return T.slice_trips(trips(spark, data_dir), day)
+    return T.slice_trips(trips(spark, data_dir, day, day), day)
 
 
 def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,12 @@ def od_matrix_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.od_matrix_both_ends(trips(spark, data_dir), 15, snap="nearest")
 
 
+def unpaired_taps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and exits that end up in no trip, with the reason."""
+    prepare(spark)
+    return T.unpaired_taps(read_table(spark, data_dir, "fare_taps"))
+
+
 def origin_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return T.origin_stations(read_table(spark, data_dir, "od_demand"))
@@ -77,7 +86,8 @@ def reconcile_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_window(
     spark: SparkSession, data_dir: str, start="2024-03-11 00:00:00", end="2024-03-11 06:00:00"
 ) -> DataFrame:
-    return T.reconcile_window(typed_taps(spark, data_dir), trips(spark, data_dir), start, end)
+    days = start[:10], end[:10]
+    return T.reconcile_window(typed_taps(spark, data_dir, *days), trips(spark, data_dir, *days), start, end)
 
 
 def clean_taps_to_trips(raw: DataFrame, out_path: str, start_day=SPAN[0], end_day=SPAN[1]) -> DataFrame:
@@ -155,6 +165,7 @@ REFERENCE_SQL = {
     "taps_to_daily_trips": "DAILY_TRIPS_SQL",
     "legacy_taps_to_trips": "LEGACY_TRIPS_SQL",
     "taps_to_od_table": "OD_TABLE_SQL",
-    "write_trips_by_day": "DAILY_TRIPS_SQL",
+    "write_trips_by_day": "TRIPS_BY_DAY_SQL",
     "read_demand_period": "DEMAND_PERIOD_SQL",
+    "unpaired_taps": "UNPAIRED_TAPS_SQL",
 }

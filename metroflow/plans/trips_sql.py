@@ -14,8 +14,7 @@ typed_taps AS (
       TRY_CAST(trans_code AS INTEGER) AS code,
       txn_station_id AS gate_id
     FROM fare_taps)
-  WHERE ts IS NOT NULL AND code IS NOT NULL
-    AND CAST(ts AS DATE) BETWEEN DATE '2024-03-04' AND DATE '2024-03-31')
+  WHERE ts IS NOT NULL AND code IS NOT NULL)
 """
 
 TRIPS_CTE = """
@@ -32,7 +31,10 @@ trips AS (
 
 WITH_TRIPS = "WITH " + TYPED_TAPS_CTE + ", " + TRIPS_CTE
 
-TYPED_TAPS_SQL = "WITH " + TYPED_TAPS_CTE + " SELECT ticket_id, ticket_type, ts, code, gate_id FROM typed_taps"
+TYPED_TAPS_SQL = "WITH " + TYPED_TAPS_CTE + """
+SELECT ticket_id, ticket_type, ts, code, gate_id FROM typed_taps
+WHERE CAST(ts AS DATE) BETWEEN DATE '2024-03-04' AND DATE '2024-03-31'
+"""
 
 LEGACY_TAPS_SQL = """
 SELECT * FROM (
@@ -116,7 +118,28 @@ SELECT
      WHERE in_time BETWEEN TIMESTAMP '2024-03-11 00:00:00' AND TIMESTAMP '2024-03-11 06:00:00') AS trips
 """
 
-DAILY_TRIPS_SQL = WITH_TRIPS + " SELECT *, CAST(in_time AS DATE) AS day FROM trips"
+TRIPS_BY_DAY_SQL = WITH_TRIPS + " SELECT *, CAST(in_time AS DATE) AS day FROM trips"
+
+DAILY_TRIPS_SQL = TRIPS_BY_DAY_SQL + " WHERE CAST(in_time AS DATE) BETWEEN DATE '2024-03-04' AND DATE '2024-03-31'"
+
+UNPAIRED_TAPS_SQL = WITH_TRIPS + """,
+taps AS (
+  SELECT trim(ticket_id, ' ') AS ticket_id, ticket_type, txn_date, txn_time, txn_station_id AS gate_id,
+    TRY_CAST(trans_code AS INTEGER) AS code,
+    CASE WHEN regexp_full_match(txn_date, '[0-9]{8}') AND regexp_full_match(txn_time, '[0-9]{6}')
+           THEN try_strptime(txn_date || txn_time, '%Y%m%d%H%M%S')
+         WHEN regexp_full_match(txn_date, '[0-9]{8}') AND regexp_full_match(txn_time, '[0-9]{4}')
+           THEN try_strptime(txn_date || txn_time || '00', '%Y%m%d%H%M%S') END AS ts
+  FROM fare_taps)
+SELECT ticket_id, ticket_type, txn_date, txn_time, gate_id, code,
+  CASE WHEN ts IS NULL THEN 'bad_time' WHEN code = 21 THEN 'no_exit' ELSE 'no_entry' END AS reason
+FROM taps a
+WHERE code IN (21, 22)
+  AND NOT EXISTS (SELECT 1 FROM trips t WHERE a.code = 21 AND t.ticket_id = a.ticket_id AND t.in_time = a.ts
+    AND t.in_gate IS NOT DISTINCT FROM a.gate_id AND t.ticket_type IS NOT DISTINCT FROM a.ticket_type)
+  AND NOT EXISTS (SELECT 1 FROM trips t WHERE a.code = 22 AND t.ticket_id = a.ticket_id AND t.out_time = a.ts
+    AND t.out_gate IS NOT DISTINCT FROM a.gate_id)
+"""
 
 LEGACY_TRIPS_SQL = (
     "WITH typed_taps AS (" + LEGACY_TAPS_SQL + "), " + TRIPS_CTE

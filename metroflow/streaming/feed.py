@@ -137,7 +137,7 @@ def as_messages(rows: DataFrame, topic: str, key: str | None = None) -> DataFram
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("msg_key"),
-        F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("value"),
+        F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}).alias("value"),
     )
 
 
