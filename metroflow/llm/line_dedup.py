@@ -79,7 +79,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = stored(spark, texts, "line_texts")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
-    close = both.withColumn("most", most).filter("abs(length(x) - length(y)) <= most and levenshtein(x, y, most) >= 0")
+    # Most pairs differ in little, which a narrow search confirms at a fraction of the cost.
+    close = both.withColumn("most", most).filter(
+        "abs(length(x) - length(y)) <= most and (levenshtein(x, y, cast(most / 8 as int)) >= 0 or levenshtein(x, y, most) >= 0)"
+    )
     groups = components(close.select("a", "b")).toDF("key", "group")
 
     grouped = kinds.select("key", "first", "n").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
