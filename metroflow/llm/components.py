@@ -17,15 +17,18 @@ def components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     # hi > lo throughout
     now = links.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    now, before = stored(spark, now, "links"), None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
-            return now.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(now.select("lo", "lo").distinct())
-        before = state
+    now = stored(spark, now, "links")
+    while not _are_stars(now):
         both = now.union(now.select("lo", "hi"))
         least = both.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("low")).select("of", F.least("of", "low").alias("low"))
-        large = both.join(least, both["hi"] == least["of"]).filter("lo > hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo")).distinct()
+        large = both.join(least, both["hi"] == least["of"]).filter("lo > hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         low = large.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("low"))
         small = large.join(low, large["hi"] == low["of"]).select(F.explode(F.array(F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")), F.struct("hi", F.col("low").alias("lo")))).alias("x")).select("x.*")
         now = stored(spark, small.filter("hi <> lo").distinct(), "links")
+    return now.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(now.select("lo", "lo").distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id links to one smaller id at most, and none that does has larger ones."""
+    ends = links.select("hi", F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("lo", F.lit(0), F.lit(1)))
+    return ends.groupBy("hi").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1").isEmpty()

@@ -1,9 +1,10 @@
 """Drop lines that repeat across a corpus, word for word or nearly so.
 
-Lines are normalised first: case, digits and marks do not count. Equal lines are one kind. Each kind has a SimHash,
-and kinds that agree in one of its blocks are compared: by the pigeonhole principle these include all whose SimHashes
-differ in fewer bits than there are blocks. A pair links if the edit similarity of the lines reaches the threshold,
-and of each group of linked kinds one occurrence stays, in the document with the smallest id.
+Lines are normalised first: case, digits and marks do not count. Equal lines are one kind. Each kind has a SimHash in
+blocks, and every word votes in just one block of each level, chosen by the word's hash. A changed word thus touches two
+blocks of a level at most, and by the pigeonhole principle lines that differ in few words agree in the rest. Kinds that
+share a block are compared: a pair links if the edit similarity of the lines reaches the threshold, and of each group
+of linked kinds one occurrence stays, in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -21,12 +22,36 @@ from metroflow.session import stored
 
 #: Lines with fewer words are left alone: headings, list marks and the like repeat for good reason.
 LEAST_WORDS = 4
-#: Blocks of 32 bits in a SimHash.
-BLOCKS = 4
+#: Blocks of 32 bits at each level of a SimHash, the finest first; each number divides the one before.
+LEVELS = (8, 2, 1)
+BLOCKS = sum(LEVELS)
+#: A block that fewer words vote in says too little; it is 0 and never compared.
+LEAST_VOTERS = 3
 BATCH = 500
 _FACTOR = 0x9FB21C651E98DF25
 
 
+def _line_blocks(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
+    """SimHash blocks of each line, from the hashes of its words; ``line`` tells whose they are."""
+    spread = mix(words + np.uint64(1))
+    cell = line * LEVELS[0] + (spread >> np.uint64(32)).astype(np.int64) % LEVELS[0]
+    order = np.argsort(cell, kind="stable")
+    cells, starts = np.unique(cell[order], return_index=True)
+    bits = np.unpackbits(spread[order].astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
+    votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+    voters = np.diff(np.append(starts, len(order)))
+    out, at = np.zeros((n_lines, BLOCKS), np.uint32), 0
+    for k, blocks in enumerate(LEVELS):
+        if k:
+            cells, starts = np.unique(cells // (LEVELS[k - 1] // blocks), return_index=True)
+            votes, voters = np.add.reduceat(votes, starts, axis=0), np.add.reduceat(voters, starts)
+        full = voters >= LEAST_VOTERS
+        majority = np.packbits(2 * votes[full] > voters[full][:, None], axis=1).view(np.uint32)[:, 0]
+        out[cells[full] // blocks, at + cells[full] % blocks] = majority
+        at += blocks
+    return out
+
+
 def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
     """For each line of all texts in turn: number of words, hash of the normalised line, place in its text, SimHash blocks."""
     split = [t.split("\n") for t in texts]
@@ -42,10 +67,7 @@ def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndar
         rank = np.arange(len(words)) - np.repeat(starts, counts[filled])
         keys[filled] = mix(np.add.reduceat(mix(words + rank.astype(np.uint64) * np.uint64(_FACTOR)), starts))
         if fingerprints:
-            for k in range(BLOCKS // 2):
-                bits = np.unpackbits(mix(words + np.uint64(k + 1)).view(np.uint8).reshape(-1, 8), axis=1)
-                votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-                prints[filled, 2 * k : 2 * k + 2] = np.packbits(2 * votes > counts[filled][:, None], axis=1).view(np.uint32)
+            prints[:] = _line_blocks(words, np.repeat(np.arange(len(lines)), counts), len(lines))
     return counts, keys.astype(np.int64), place, prints
 
 
@@ -59,23 +81,26 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 rows = frame.iloc[at : at + BATCH]
                 counts, keys, place, prints = describe_lines([t or "" for t in rows["text"]])
                 owner = rows["id"].to_numpy()[np.cumsum(place == 0) - 1]
-                out = pd.DataFrame({"id": owner, "key": keys, "line": place} | {f"b{k}": prints[:, k].view(np.int32) for k in range(BLOCKS)})
+                out = pd.DataFrame({"id": owner, "key": keys, "line": place, "size": counts} | {f"b{k}": prints[:, k].view(np.int32) for k in range(BLOCKS)})
                 yield out[counts >= LEAST_WORDS].drop_duplicates(["id", "key"])
 
     blocks = [f"b{k}" for k in range(BLOCKS)]
-    lines = stored(spark, docs.select("id", "text").mapInPandas(describe, "id long, key long, line int, " + ", ".join(f"{b} int" for b in blocks)), "lines")
-    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), *[F.min(b).alias(b) for b in blocks])
+    lines = stored(spark, docs.select("id", "text").mapInPandas(describe, "id long, key long, line int, size int, " + ", ".join(f"{b} int" for b in blocks)), "lines")
+    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.min("size").alias("size"), *[F.min(b).alias(b) for b in blocks])
     kinds = stored(spark, kinds, "line_kinds")
 
-    # Kinds that share a block meet the first of them and their neighbour in order.
-    shared = kinds.select("key", F.posexplode(F.array(*blocks)).alias("block", "bits"))
-    same = Window.partitionBy("block", "bits").orderBy("key")
+    # Kinds that share a block meet the first of them and their neighbour in order of length.
+    shared = kinds.select("key", "size", F.posexplode(F.array(*blocks)).alias("block", "bits")).filter("bits <> 0")
+    same = Window.partitionBy("block", "bits").orderBy("size", "key")
     shared = shared.select("key", F.first("key").over(same).alias("head"), F.lag("key").over(same).alias("before")).filter("before is not null")
     pairs = shared.select(F.col("key").alias("a"), F.explode(F.array("head", "before")).alias("b")).distinct()
     pairs = stored(spark, pairs, "line_pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(kinds.select("key", "first"), "key")
     places = wanted.join(lines.select("id", "key", "line"), (F.col("first") == F.col("id")) & (wanted["key"] == lines["key"])).select("id", wanted["key"], "line")
-    texts = docs.select("id", "text").join(places, "id").select("key", F.lower(F.element_at(F.split("text", "\n"), F.col("line") + 1)).alias("line"))
+    # Each text is split once, however many of its lines are wanted.
+    places = places.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("places"))
+    texts = docs.select("id", F.split("text", "\n").alias("lines")).join(places, "id").select("lines", F.explode("places").alias("place"))
+    texts = texts.select("place.key", F.lower(F.element_at("lines", F.col("place.line") + 1)).alias("line"))
     texts = stored(spark, texts, "line_texts")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")

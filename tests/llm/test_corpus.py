@@ -82,6 +82,15 @@ def test_repeated_lines_go_once(spark):
     assert [rows[i].n_dropped for i in range(5)] == [0, 1, 0, 2, 0]
 
 
+def test_lines_with_a_few_other_words_are_one(spark):
+    line = _words(4, 40)
+    changed = [" ".join(line[:k] + ["other", "words"] + line[k + 2 :]) for k in range(0, 38, 4)]
+    own = [" ".join(_words(seed, 40)) for seed in range(20, 30)]
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(_docs(spark, [" ".join(line), *changed, *own])).collect()}
+    assert [i for i, r in rows.items() if not r.n_dropped and i <= len(changed)] == [0]
+    assert all(rows[i].text == text for i, text in enumerate(own, len(changed) + 1))
+
+
 def test_quality_counts(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
