@@ -26,7 +26,7 @@ LEAST_WORDS = 4
 LEVELS = (8, 2, 1)
 BLOCKS = sum(LEVELS)
 #: A block that fewer words vote in says too little; it is 0 and never compared.
-LEAST_VOTERS = 3
+LEAST_VOTERS = 4
 BATCH = 500
 _FACTOR = 0x9FB21C651E98DF25
 
@@ -34,12 +34,13 @@ _FACTOR = 0x9FB21C651E98DF25
 def _line_blocks(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
     """SimHash blocks of each line, from the hashes of its words; ``line`` tells whose they are."""
     spread = mix(words + np.uint64(1))
-    cell = line * LEVELS[0] + (spread >> np.uint64(32)).astype(np.int64) % LEVELS[0]
-    order = np.argsort(cell, kind="stable")
-    cells, starts = np.unique(cell[order], return_index=True)
-    bits = np.unpackbits(spread[order].astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
+    cell = line.astype(np.uint64) * np.uint64(LEVELS[0]) + (spread >> np.uint64(32)) % np.uint64(LEVELS[0])
+    # A word votes once, or the most common words would decide alone.
+    voting = np.unique((cell << np.uint64(32)) | (spread & np.uint64(0xFFFFFFFF)))
+    cells, starts = np.unique((voting >> np.uint64(32)).astype(np.int64), return_index=True)
+    bits = np.unpackbits(voting.astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
     votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    voters = np.diff(np.append(starts, len(order)))
+    voters = np.diff(np.append(starts, len(voting)))
     out, at = np.zeros((n_lines, BLOCKS), np.uint32), 0
     for k, blocks in enumerate(LEVELS):
         if k:
