@@ -3,8 +3,8 @@
 Lines are normalised first: case, digits and marks do not count. Equal lines are one kind. Each kind has a SimHash in
 blocks, and every word votes in just one block of each level, chosen by the word's hash. A changed word thus touches two
 blocks of a level at most, and by the pigeonhole principle lines that differ in few words agree in the rest. Kinds that
-share a block are compared: a pair links if the edit similarity of the lines reaches the threshold, and of each group
-of linked kinds one occurrence stays, in the document with the smallest id.
+share a block and most bits of the whole SimHash are compared: a pair links if the edit similarity of the lines reaches
+the threshold, and of each group of linked kinds one occurrence stays, in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.llm.components import components
+from metroflow.llm.edits import within
 from metroflow.llm.hashing import mix, word_hashes
 from metroflow.session import stored
 
@@ -27,28 +28,42 @@ LEVELS = (8, 2, 1)
 BLOCKS = sum(LEVELS)
 #: A block that fewer words vote in says too little; it is 0 and never compared.
 LEAST_VOTERS = 4
-BATCH = 500
+#: Kinds that share a block are compared with this many before them in order of their whole SimHash.
+NEIGHBOURS = 15
+#: Bits, of 32, in which the whole SimHashes of compared lines may differ; lines with few words in common differ in 16.
+MOST_BITS = 12
+BATCH = 100
 _FACTOR = 0x9FB21C651E98DF25
+#: The bits of each byte, one in each byte of a number.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
 def _line_blocks(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
     """SimHash blocks of each line, from the hashes of its words; ``line`` tells whose they are."""
     spread = mix(words + np.uint64(1))
     cell = line.astype(np.uint64) * np.uint64(LEVELS[0]) + (spread >> np.uint64(32)) % np.uint64(LEVELS[0])
+    voting = np.sort((cell << np.uint64(32)) | (spread & np.uint64(0xFFFFFFFF)))
     # A word votes once, or the most common words would decide alone.
-    voting = np.unique((cell << np.uint64(32)) | (spread & np.uint64(0xFFFFFFFF)))
-    cells, starts = np.unique((voting >> np.uint64(32)).astype(np.int64), return_index=True)
-    bits = np.unpackbits(voting.astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
-    votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    voters = np.diff(np.append(starts, len(voting)))
+    voting = voting[_runs(voting)]
+    cells = (voting >> np.uint64(32)).astype(np.int64)
+    # Eight bits are summed at a time, one in each byte of a number, so no sum may have more than 255 voters.
+    starts = np.union1d(_runs(cells), np.arange(0, len(cells), 255))
+    parts = voting.astype(np.uint32).view(np.uint8).reshape(-1, 4)
+    votes = np.stack([np.add.reduceat(_BITS[parts[:, k]], starts) for k in range(4)], axis=1).view(np.uint8).astype(np.int32)
+    voters, cells = np.diff(np.append(starts, len(voting))), cells[starts]
     out, at = np.zeros((n_lines, BLOCKS), np.uint32), 0
-    for k, blocks in enumerate(LEVELS):
-        if k:
-            cells, starts = np.unique(cells // (LEVELS[k - 1] // blocks), return_index=True)
-            votes, voters = np.add.reduceat(votes, starts, axis=0), np.add.reduceat(voters, starts)
+    for blocks in LEVELS:
+        own = cells // (LEVELS[0] // blocks)
+        starts = _runs(own)
+        votes, voters, cells, own = np.add.reduceat(votes, starts, axis=0), np.add.reduceat(voters, starts), cells[starts], own[starts]
         full = voters >= LEAST_VOTERS
         majority = np.packbits(2 * votes[full] > voters[full][:, None], axis=1).view(np.uint32)[:, 0]
-        out[cells[full] // blocks, at + cells[full] % blocks] = majority
+        out[own[full] // blocks, at + own[full] % blocks] = majority
         at += blocks
     return out
 
@@ -75,6 +90,7 @@ def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndar
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``id`` and ``keys``, the kinds of lines to drop from that document. ``docs`` has ``id`` and ``text``."""
     spark = docs.sparkSession
+    blocks = [f"b{k}" for k in range(BLOCKS)]
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -82,20 +98,22 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 rows = frame.iloc[at : at + BATCH]
                 counts, keys, place, prints = describe_lines([t or "" for t in rows["text"]])
                 owner = rows["id"].to_numpy()[np.cumsum(place == 0) - 1]
-                out = pd.DataFrame({"id": owner, "key": keys, "line": place, "size": counts} | {f"b{k}": prints[:, k].view(np.int32) for k in range(BLOCKS)})
+                out = pd.DataFrame({"id": owner, "key": keys, "line": place} | {b: prints[:, k].view(np.int32) for k, b in enumerate(blocks)})
                 yield out[counts >= LEAST_WORDS].drop_duplicates(["id", "key"])
 
-    blocks = [f"b{k}" for k in range(BLOCKS)]
-    lines = stored(spark, docs.select("id", "text").mapInPandas(describe, "id long, key long, line int, size int, " + ", ".join(f"{b} int" for b in blocks)), "lines")
-    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.min("size").alias("size"), *[F.min(b).alias(b) for b in blocks])
+    schema = "id long, key long, line int, " + ", ".join(f"{b} int" for b in blocks)
+    lines = stored(spark, docs.select("id", "text").mapInPandas(describe, schema), "lines")
+    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), *[F.min(b).alias(b) for b in blocks])
     kinds = stored(spark, kinds, "line_kinds")
 
-    # Kinds that share a block meet the first of them and their neighbour in order of length.
-    shared = kinds.select("key", "size", F.posexplode(F.array(*blocks)).alias("block", "bits")).filter("bits <> 0")
-    same = Window.partitionBy("block", "bits").orderBy("size", "key")
-    shared = shared.select("key", F.first("key").over(same).alias("head"), F.lag("key").over(same).alias("before")).filter("before is not null")
-    pairs = shared.select(F.col("key").alias("a"), F.explode(F.array("head", "before")).alias("b")).distinct()
-    pairs = stored(spark, pairs, "line_pairs")
+    shared = kinds.select("key", F.col(blocks[-1]).alias("whole"), F.posexplode(F.array(*blocks)).alias("block", "bits")).filter("bits <> 0")
+    before = Window.partitionBy("block", "bits").orderBy("whole", "key").rowsBetween(-NEIGHBOURS, -1)
+    shared = shared.select("key", "whole", F.collect_list(F.struct("key", "whole")).over(before).alias("before")).filter("size(before) > 0")
+    pairs = shared.select(F.col("key").alias("a"), "whole", F.explode("before").alias("b"))
+    # Counted without the sign, which bit_count would repeat 32 times.
+    other = F.col("whole").bitwiseXOR(F.col("b.whole")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    pairs = pairs.filter(F.bit_count(other) <= MOST_BITS)
+    pairs = stored(spark, pairs.select(F.greatest("a", "b.key").alias("a"), F.least("a", "b.key").alias("b")).distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(kinds.select("key", "first"), "key")
     places = wanted.join(lines.select("id", "key", "line"), (F.col("first") == F.col("id")) & (wanted["key"] == lines["key"])).select("id", wanted["key"], "line")
     # Each text is split once, however many of its lines are wanted.
@@ -103,12 +121,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = docs.select("id", F.split("text", "\n").alias("lines")).join(places, "id").select("lines", F.explode("places").alias("place"))
     texts = texts.select("place.key", F.lower(F.element_at("lines", F.col("place.line") + 1)).alias("line"))
     texts = stored(spark, texts, "line_texts")
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
-    # Most pairs differ in little, which a narrow search confirms at a fraction of the cost.
-    close = both.withColumn("most", most).filter(
-        "abs(length(x) - length(y)) <= most and (levenshtein(x, y, cast(most / 8 as int)) >= 0 or levenshtein(x, y, most) >= 0)"
-    )
+
+    @F.pandas_udf("boolean")
+    def near(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([within(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)) for a, b in zip(x, y)], dtype=bool)
+
+    close = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(near("x", "y"))
     groups = components(close.select("a", "b")).toDF("key", "group")
 
     grouped = kinds.select("key", "first", "n").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))

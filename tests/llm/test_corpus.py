@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from metroflow.llm import jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_counts, token_files, vector_dedup
+from metroflow.llm import edits, jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_counts, token_files, vector_dedup
 from metroflow.llm.components import components
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -126,6 +126,23 @@ def test_tokens_fall_to_the_section_that_holds_most():
     assert token_counts.attribute(np.array([2, 6]), np.array([4, 6])).tolist() == [2, 0]
 
 
+def _distance(x: str, y: str) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        new = [i]
+        for j, b in enumerate(y, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (a != b)))
+        row = new
+    return row[-1]
+
+
+def test_edit_distance_equals_the_full_table():
+    draw = random.Random(3)
+    for _ in range(2000):
+        x, y = ("".join(draw.choices("ab ", k=draw.randint(0, 12))) for _ in range(2))
+        assert [edits.within(x, y, most) for most in range(13)] == [_distance(x, y) <= most for most in range(13)]
+
+
 def test_line_tokens_add_up(spark):
     for r in token_counts.count_tokens(_docs(spark, ODD), f"{VOCABULARIES}/byte_bpe_50k.tiktoken").collect():
         assert sum(r.line_tokens) == r.n_tokens
