@@ -141,9 +141,18 @@ def as_messages(rows: DataFrame, topic: str, key: str | None = None) -> DataFram
     )
 
 
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    """One more than the last offset in a message folder; 0 for a new folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    last = spark.read.schema("msg_offset long").parquet(folder).agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = None) -> None:
     """Publish a batch of messages: to Kafka with ``kafka_options``, otherwise appended to the message folder
-    ``target`` with increasing offsets."""
+    ``target`` with offsets that increase from one append to the next. A folder takes one writer at a time."""
     if kafka_options is not None:
         messages.select("topic", F.col("msg_key").alias("key"), "value").write.format("kafka").options(
             **kafka_options
@@ -152,7 +161,7 @@ def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = N
     numbered = messages.select(
         "topic",
         F.lit(0).alias("msg_partition"),
-        (F.monotonically_increasing_id()).alias("msg_offset"),
+        (F.monotonically_increasing_id() + F.lit(_next_offset(messages.sparkSession, target))).alias("msg_offset"),
         F.current_timestamp().alias("msg_ts"),
         "msg_key",
         "value",

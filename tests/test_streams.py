@@ -128,3 +128,13 @@ def test_topic_relay_round_trip(spark, scratch):
     parsed = relayed.select(F.from_json("value", od.schema, {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("r")).select("r.*")
     assert relayed.count() == od.count()
     assert parsed.exceptAll(od).isEmpty() and od.exceptAll(parsed).isEmpty()
+
+
+def test_appends_to_a_topic_share_no_offset(spark, scratch):
+    folder = os.path.join(scratch, "appended")
+    rows = spark.createDataFrame([("a", None), ("b", 2), ("c", 3)], "gate string, trips int")
+    for _ in range(2):
+        feed.write_topic(feed.as_messages(rows, "results"), folder)
+    written = spark.read.parquet(folder)
+    assert written.count() == written.select("msg_offset").distinct().count() == 6
+    assert written.filter("value = '{\"gate\":\"a\",\"trips\":null}'").count() == 2
