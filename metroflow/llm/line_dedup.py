@@ -1,10 +1,11 @@
 """Drop lines that repeat across a corpus, word for word or nearly so.
 
-Lines are normalised first: case, digits and marks do not count. Equal lines are one kind. Each kind has a SimHash in
-blocks, and every word votes in just one block of each level, chosen by the word's hash. A changed word thus touches two
-blocks of a level at most, and by the pigeonhole principle lines that differ in few words agree in the rest. Kinds that
-share a block and most bits of the whole SimHash are compared: a pair links if the edit similarity of the lines reaches
-the threshold, and of each group of linked kinds one occurrence stays, in the document with the smallest id.
+Lines that are equal but for case and white space are one kind. Digits and marks count, or all rows of a table would be
+one. Each kind has a SimHash in blocks, made from its words without digits and marks, and every word votes in just one
+block of each level, chosen by the word's hash. A changed word thus touches two blocks of a level at most, and by the
+pigeonhole principle lines that differ in few words agree in the rest. Kinds that share a block and most bits of the
+whole SimHash are compared: a pair links if the edit similarity of the lines reaches the threshold, and of each group of
+linked kinds one occurrence stays, in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -69,10 +70,10 @@ def _line_blocks(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarra
 
 
 def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
-    """For each line of all texts in turn: number of words, hash of the normalised line, place in its text, SimHash blocks."""
+    """For each line of all texts in turn: number of words, hash of the line but for case and white space, place in its text, SimHash blocks."""
     split = [t.split("\n") for t in texts]
     lines = [line for own in split for line in own]
-    words, at = word_hashes(lines, letters_only=True)
+    words, at = word_hashes(lines)
     counts = np.diff(at)
     place = np.concatenate([np.arange(len(own)) for own in split]) if split else np.zeros(0, int)
     keys = np.zeros(len(lines), np.uint64)
@@ -83,7 +84,7 @@ def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndar
         rank = np.arange(len(words)) - np.repeat(starts, counts[filled])
         keys[filled] = mix(np.add.reduceat(mix(words + rank.astype(np.uint64) * np.uint64(_FACTOR)), starts))
         if fingerprints:
-            prints[:] = _line_blocks(words, np.repeat(np.arange(len(lines)), counts), len(lines))
+            prints[:] = _line_blocks(word_hashes(lines, letters_only=True)[0], np.repeat(np.arange(len(lines)), counts), len(lines))
     return counts, keys.astype(np.int64), place, prints
 
 

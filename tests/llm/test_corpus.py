@@ -82,6 +82,12 @@ def test_repeated_lines_go_once(spark):
     assert [rows[i].n_dropped for i in range(5)] == [0, 1, 0, 2, 0]
 
 
+def test_lines_that_differ_in_numbers_and_marks_stay(spark):
+    texts = ["1 2 3 4\n50 60 70 80\n1 2 3 4\n( 1 + 2 ) * 3", "50 60 70 80\n9 9 9 9\n( 8 - 2 ) / 3"]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
+    assert rows == {0: "1 2 3 4\n50 60 70 80\n( 1 + 2 ) * 3", 1: "9 9 9 9\n( 8 - 2 ) / 3"}
+
+
 def test_lines_with_a_few_other_words_are_one(spark):
     line = _words(4, 40)
     changed = [" ".join(line[:k] + ["other", "words"] + line[k + 2 :]) for k in range(0, 38, 4)]
