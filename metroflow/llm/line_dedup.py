@@ -4,7 +4,11 @@ Lines that are equal but for case and white space are one kind. Digits and marks
 one. Each kind has a SimHash in blocks, made from its words without digits and marks, and every word votes in just one
 block of each level, chosen by the word's hash. A changed word thus touches two blocks of a level at most, and by the
 pigeonhole principle lines that differ in few words agree in the rest. Kinds that share a block and most bits of the
-whole SimHash are compared: a pair links if the edit similarity of the lines reaches the threshold, and of each group of
+whole SimHash are compared.
+
+A SimHash of few words says little, so lines with few words, which also are those of scripts without spaces, have further
+blocks: runs of letters, the least by two or three orderings at random in each (MinHash). An edit changes few of the runs,
+so lines that are nearly equal have several of these blocks in common. They are compared in the same way: a pair links if the edit similarity of the lines reaches the threshold, and of each group of
 linked kinds one occurrence stays, in the document with the smallest id.
 """
 
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.llm.components import components
@@ -29,12 +33,23 @@ LEVELS = (8, 2, 1)
 BLOCKS = sum(LEVELS)
 #: A block that fewer words vote in says too little; it is 0 and never compared.
 LEAST_VOTERS = 4
+#: Lines with fewer words also have blocks of runs of letters: of three runs each, and the shortest lines also of two.
+FEW_WORDS, FEWEST_WORDS = 40, 12
+#: Bytes in a run of letters, and the least number of runs; what is shorter has to be equal to be one.
+RUN = 5
+LEAST_RUNS = 6
+ORDERINGS = 48
+#: Bits, one for each ordering, in which compared lines may differ; lines without common runs differ in 24.
+MOST_RUN_BITS = 18
+RUN_BLOCKS = ORDERINGS // 3 + ORDERINGS // 2
 #: Kinds that share a block are compared with this many before them in order of their whole SimHash.
 NEIGHBOURS = 15
 #: Bits, of 32, in which the whole SimHashes of compared lines may differ; lines with few words in common differ in 16.
 MOST_BITS = 12
 BATCH = 100
 _FACTOR = 0x9FB21C651E98DF25
+#: Odd factors, each of which puts hashes in another order.
+_ORDERS = mix(np.arange(1, ORDERINGS + 1, dtype=np.uint64)) | np.uint64(1)
 #: The bits of each byte, one in each byte of a number.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
@@ -69,6 +84,35 @@ def _line_blocks(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarra
     return out
 
 
+def _run_blocks(lines: list[str], n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of each line from its runs of letters, and a bit for each ordering. Other characters count as a space."""
+    parts = [(line + " ").encode() for line in lines]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    line = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    data = np.where((data >= 65) & (data <= 90), data + 32, data)
+    letter = ((data >= 97) & (data <= 122)) | (data >= 128)
+    kept = letter | np.concatenate([[False], letter[:-1]])
+    data, line = np.where(letter, data, 32)[kept].astype(np.uint64), line[kept]
+    n = max(0, len(data) - RUN + 1)
+    inside = line[:n] == line[RUN - 1 :]
+    runs = np.zeros(n, np.uint64)
+    for k in range(RUN):
+        runs = (runs << np.uint64(8)) | data[k : k + n]
+    runs, line = mix(runs[inside]), line[:n][inside]
+    out, bits = np.zeros((len(lines), RUN_BLOCKS), np.uint32), np.zeros((len(lines), 8), np.uint8)
+    starts = _runs(line)
+    enough = np.diff(np.append(starts, len(line))) >= LEAST_RUNS
+    if enough.any():
+        least = np.stack([np.minimum.reduceat(runs * f, starts) for f in _ORDERS], axis=1)[enough]
+        own, at = line[starts][enough], 0
+        bits[own, : ORDERINGS // 8] = np.packbits((least >> np.uint64(32)).astype(np.uint8) & 1, axis=1)
+        for width, most in ((3, FEW_WORDS), (2, FEWEST_WORDS)):
+            blocks = mix((least.reshape(len(own), -1, width) * _ORDERS[:width]).sum(axis=2, dtype=np.uint64)) >> np.uint64(32)
+            out[own, at : at + blocks.shape[1]] = np.where((n_words[own] < most)[:, None], blocks, 0)
+            at += blocks.shape[1]
+    return out, bits.view(np.int64)[:, 0]
+
+
 def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
     """For each line of all texts in turn: number of words, hash of the line but for case and white space, place in its text, SimHash blocks."""
     split = [t.split("\n") for t in texts]
@@ -91,7 +135,7 @@ def describe_lines(texts: list[str], fingerprints: bool = True) -> tuple[np.ndar
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``id`` and ``keys``, the kinds of lines to drop from that document. ``docs`` has ``id`` and ``text``."""
     spark = docs.sparkSession
-    blocks = [f"b{k}" for k in range(BLOCKS)]
+    blocks = [f"b{k}" for k in range(BLOCKS + RUN_BLOCKS)]
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -99,21 +143,30 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 rows = frame.iloc[at : at + BATCH]
                 counts, keys, place, prints = describe_lines([t or "" for t in rows["text"]])
                 owner = rows["id"].to_numpy()[np.cumsum(place == 0) - 1]
-                out = pd.DataFrame({"id": owner, "key": keys, "line": place} | {b: prints[:, k].view(np.int32) for k, b in enumerate(blocks)})
+                all_lines = [line for t in rows["text"] for line in (t or "").split("\n")]
+                few, runs, run_bits = np.flatnonzero((counts >= LEAST_WORDS) & (counts < FEW_WORDS)), np.zeros((len(keys), RUN_BLOCKS), np.uint32), np.zeros(len(keys), np.int64)
+                runs[few], run_bits[few] = _run_blocks([all_lines[k] for k in few], counts[few])
+                prints = np.concatenate([prints, runs], axis=1).view(np.int32)
+                out = pd.DataFrame({"id": owner, "key": keys, "line": place, "run_bits": run_bits} | {b: prints[:, k] for k, b in enumerate(blocks)})
                 yield out[counts >= LEAST_WORDS].drop_duplicates(["id", "key"])
 
-    schema = "id long, key long, line int, " + ", ".join(f"{b} int" for b in blocks)
+    schema = "id long, key long, line int, run_bits long, " + ", ".join(f"{b} int" for b in blocks)
     lines = stored(spark, docs.select("id", "text").mapInPandas(describe, schema), "lines")
-    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), *[F.min(b).alias(b) for b in blocks])
+    kinds = lines.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), *[F.min(b).alias(b) for b in ("run_bits", *blocks)])
     kinds = stored(spark, kinds, "line_kinds")
 
-    shared = kinds.select("key", F.col(blocks[-1]).alias("whole"), F.posexplode(F.array(*blocks)).alias("block", "bits")).filter("bits <> 0")
+    shared = kinds.select("key", "run_bits", F.col(f"b{BLOCKS - 1}").alias("whole"), F.posexplode(F.array(*blocks)).alias("block", "bits")).filter("bits <> 0")
+    # Without the sign, which bit_count would repeat 32 times.
+    whole = F.when(F.col("block") < BLOCKS, F.col("whole").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.col("run_bits"))
+    shared = shared.select("key", "block", "bits", whole.alias("whole"))
+
+    def alike(block: Column, x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y)) <= F.when(block < BLOCKS, MOST_BITS).otherwise(MOST_RUN_BITS)
+
     before = Window.partitionBy("block", "bits").orderBy("whole", "key").rowsBetween(-NEIGHBOURS, -1)
-    shared = shared.select("key", "whole", F.collect_list(F.struct("key", "whole")).over(before).alias("before")).filter("size(before) > 0")
-    pairs = shared.select(F.col("key").alias("a"), "whole", F.explode("before").alias("b"))
-    # Counted without the sign, which bit_count would repeat 32 times.
-    other = F.col("whole").bitwiseXOR(F.col("b.whole")).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    pairs = pairs.filter(F.bit_count(other) <= MOST_BITS)
+    near_by = shared.select("key", "block", "whole", F.collect_list(F.struct("key", "whole")).over(before).alias("before")).filter("size(before) > 0")
+    pairs = near_by.select(F.col("key").alias("a"), "block", "whole", F.explode("before").alias("b"))
+    pairs = pairs.filter(alike(F.col("block"), F.col("whole"), F.col("b.whole")))
     pairs = stored(spark, pairs.select(F.greatest("a", "b.key").alias("a"), F.least("a", "b.key").alias("b")).distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(kinds.select("key", "first"), "key")
     places = wanted.join(lines.select("id", "key", "line"), (F.col("first") == F.col("id")) & (wanted["key"] == lines["key"])).select("id", wanted["key"], "line")

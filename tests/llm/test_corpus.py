@@ -97,6 +97,13 @@ def test_lines_with_a_few_other_words_are_one(spark):
     assert all(rows[i].text == text for i, text in enumerate(own, len(changed) + 1))
 
 
+def test_short_lines_with_a_misspelt_word_are_one(spark):
+    lines = ["please read these terms carefully", "subscribe to our weekly newsletter", "posted in travel and leisure today", "click here to see more photos"]
+    texts = ["\n".join(lines), "\n".join(x.replace("re", "er").replace("ee", "e").replace("wsl", "wls") for x in lines), "nothing like the others here"]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_quality_counts(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
