@@ -42,7 +42,8 @@ ORDERINGS = 48
 #: Bits, one for each ordering, in which compared lines may differ; lines without common runs differ in 24.
 MOST_RUN_BITS = 18
 RUN_BLOCKS = ORDERINGS // 3 + ORDERINGS // 2
-#: Kinds that share a block are compared with this many before them in order of their whole SimHash.
+#: Kinds that share a block are first compared with this many before them in order of their whole SimHash, and then with all
+#: others that are not in their group by then.
 NEIGHBOURS = 15
 #: Bits, of 32, in which the whole SimHashes of compared lines may differ; lines with few words in common differ in 16.
 MOST_BITS = 12
@@ -163,28 +164,42 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def alike(block: Column, x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= F.when(block < BLOCKS, MOST_BITS).otherwise(MOST_RUN_BITS)
 
-    before = Window.partitionBy("block", "bits").orderBy("whole", "key").rowsBetween(-NEIGHBOURS, -1)
-    near_by = shared.select("key", "block", "whole", F.collect_list(F.struct("key", "whole")).over(before).alias("before")).filter("size(before) > 0")
-    pairs = near_by.select(F.col("key").alias("a"), "block", "whole", F.explode("before").alias("b"))
-    pairs = pairs.filter(alike(F.col("block"), F.col("whole"), F.col("b.whole")))
-    pairs = stored(spark, pairs.select(F.greatest("a", "b.key").alias("a"), F.least("a", "b.key").alias("b")).distinct(), "line_pairs")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(kinds.select("key", "first"), "key")
-    places = wanted.join(lines.select("id", "key", "line"), (F.col("first") == F.col("id")) & (wanted["key"] == lines["key"])).select("id", wanted["key"], "line")
-    # Each text is split once, however many of its lines are wanted.
-    places = places.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("places"))
-    texts = docs.select("id", F.split("text", "\n").alias("lines")).join(places, "id").select("lines", F.explode("places").alias("place"))
-    texts = texts.select("place.key", F.lower(F.element_at("lines", F.col("place.line") + 1)).alias("line"))
-    texts = stored(spark, texts, "line_texts")
-
     @F.pandas_udf("boolean")
     def near(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([within(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)) for a, b in zip(x, y)], dtype=bool)
 
-    close = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(near("x", "y"))
-    groups = components(close.select("a", "b")).toDF("key", "group")
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a`` and ``b`` whose lines are similar enough."""
+        pairs = stored(spark, pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line_pairs")
+        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(kinds.select("key", "first"), "key")
+        places = wanted.join(lines.select("id", "key", "line"), (F.col("first") == F.col("id")) & (wanted["key"] == lines["key"])).select("id", wanted["key"], "line")
+        # Each text is split once, however many of its lines are wanted.
+        places = places.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("places"))
+        texts = docs.select("id", F.split("text", "\n").alias("lines")).join(places, "id").select("lines", F.explode("places").alias("place"))
+        texts = texts.select("place.key", F.lower(F.element_at("lines", F.col("place.line") + 1)).alias("line"))
+        texts = stored(spark, texts, "line_texts")
+        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(near("x", "y")).select("a", "b")
 
-    grouped = kinds.select("key", "first", "n").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    members = grouped.join(groups.select("group").distinct().withColumn("many", F.lit(True)), "group", "left").filter("n > 1 or many")
+    before = Window.partitionBy("block", "bits").orderBy("whole", "key").rowsBetween(-NEIGHBOURS, -1)
+    near_by = shared.select("key", "block", "whole", F.collect_list(F.struct("key", "whole")).over(before).alias("before")).filter("size(before) > 0")
+    pairs = near_by.select(F.col("key").alias("a"), "block", "whole", F.explode("before").alias("b"))
+    pairs = pairs.filter(alike(F.col("block"), F.col("whole"), F.col("b.whole")))
+    groups = components(linked(pairs.select("a", F.col("b.key").alias("b")))).toDF("key", "group")
+    grouped = kinds.select("key", "first", "n").join(groups, "key", "left").withColumn("linked", F.col("group").isNotNull())
+    grouped = stored(spark, grouped.withColumn("group", F.coalesce("group", "key")), "line_groups")
+
+    # In blocks with more kinds than that, all pairs from different groups. Each side of the join can be split among tasks.
+    full = shared.groupBy("block", "bits").count().filter(F.col("count") > NEIGHBOURS + 1).drop("count")
+    crowd = stored(spark, shared.join(full, ["block", "bits"]).join(grouped.select("key", "group"), "key"), "crowded_blocks")
+    x, y = crowd.alias("x"), crowd.alias("y")
+    apart = (F.col("x.key") > F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & alike(F.col("x.block"), F.col("x.whole"), F.col("y.whole"))
+    rest = x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.bits") == F.col("y.bits")) & apart)
+    more = linked(rest.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
+    own = grouped.select("key", "group")
+    more = more.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = components(more).toDF("group", "merged")
+    grouped = grouped.join(merged, "group", "left").withColumn("linked", F.col("linked") | F.col("merged").isNotNull())
+    members = grouped.withColumn("group", F.coalesce("merged", "group")).filter("n > 1 or linked")
     best = members.groupBy("group").agg(F.min("first").alias("keeper"))
     winner = members.join(best, "group").filter("first = keeper").groupBy("group", "keeper").agg(F.min("key").alias("winner"))
     # The kind that stays does so in one document; the others of its group go everywhere.

@@ -104,6 +104,19 @@ def test_short_lines_with_a_misspelt_word_are_one(spark):
     assert rows == {0: texts[0], 1: "", 2: texts[2]}
 
 
+def test_every_line_of_a_crowded_block_is_compared(spark):
+    r = random.Random(5)
+    short, long = (lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=2))), (lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=20)))
+    base = [long() for _ in range(16)] + [short() for _ in range(60)]
+    # All are near the first line, and hardly any near another.
+    texts = [" ".join(base)]
+    for _ in range(200):
+        changed = r.sample(range(16), 4)
+        texts.append(" ".join(long() if k in changed else w for k, w in enumerate(base)))
+    rows = line_dedup.dedup_lines(_docs(spark, texts)).collect()
+    assert [r.doc_id for r in rows if not r.n_dropped] == [0]
+
+
 def test_quality_counts(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
