@@ -26,8 +26,6 @@ from metroflow.llm.edits import within
 from metroflow.llm.hashing import mix, word_hashes
 from metroflow.session import stored
 
-#: Lines with fewer words are left alone: headings, list marks and the like repeat for good reason.
-LEAST_WORDS = 4
 #: Blocks of 32 bits at each level of a SimHash, the finest first; each number divides the one before.
 LEVELS = (8, 2, 1)
 BLOCKS = sum(LEVELS)
@@ -145,11 +143,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 counts, keys, place, prints = describe_lines([t or "" for t in rows["text"]])
                 owner = rows["id"].to_numpy()[np.cumsum(place == 0) - 1]
                 all_lines = [line for t in rows["text"] for line in (t or "").split("\n")]
-                few, runs, run_bits = np.flatnonzero((counts >= LEAST_WORDS) & (counts < FEW_WORDS)), np.zeros((len(keys), RUN_BLOCKS), np.uint32), np.zeros(len(keys), np.int64)
+                few, runs, run_bits = np.flatnonzero((counts > 0) & (counts < FEW_WORDS)), np.zeros((len(keys), RUN_BLOCKS), np.uint32), np.zeros(len(keys), np.int64)
                 runs[few], run_bits[few] = _run_blocks([all_lines[k] for k in few], counts[few])
                 prints = np.concatenate([prints, runs], axis=1).view(np.int32)
                 out = pd.DataFrame({"id": owner, "key": keys, "line": place, "run_bits": run_bits} | {b: prints[:, k] for k, b in enumerate(blocks)})
-                yield out[counts >= LEAST_WORDS].drop_duplicates(["id", "key"])
+                yield out[counts > 0].drop_duplicates(["id", "key"])
 
     schema = "id long, key long, line int, run_bits long, " + ", ".join(f"{b} int" for b in blocks)
     lines = stored(spark, docs.select("id", "text").mapInPandas(describe, schema), "lines")
@@ -211,7 +209,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with repeated lines gone from ``text``, and ``n_lines`` and ``n_dropped`` added.
 
-    Ids must be unique. A null text stays null and has no lines; blank lines and lines under ``LEAST_WORDS`` words stay.
+    Ids must be unique. A null text stays null and has no lines; blank lines stay.
     Columns that ``docs`` already has under the added names are replaced."""
     kept = docs.drop("n_lines", "n_dropped", "_keys")
     dropped = repeated_lines(docs.select(F.col(id_column).cast("long").alias("id"), "text"), similarity)
@@ -229,7 +227,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_
                 mine, drop = keys[part], dropped.iloc[at + k]
                 again = np.ones(len(mine), bool)
                 again[np.unique(mine, return_index=True)[1]] = False
-                gone = (counts[part] >= LEAST_WORDS) & (again if drop is None else again | np.isin(mine, drop))
+                gone = (counts[part] > 0) & (again if drop is None else again | np.isin(mine, drop))
                 lines = text.split("\n") if gone.any() else []
                 left = "\n".join(x for x, g in zip(lines, gone) if not g) if gone.any() else texts.iloc[at + k]
                 out.append((left, 0 if texts.iloc[at + k] is None else len(mine), int(gone.sum())))

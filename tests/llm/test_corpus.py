@@ -78,8 +78,8 @@ def test_repeated_lines_go_once(spark):
     same, near = "one two three four five six", "One two three: four five six!"
     docs = _docs(spark, [f"{same}\nshort\nfirst of its own kind here", f"{near}\nshort", None, f"{same}\n{same}", ""])
     rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
-    assert [rows[i].text for i in range(5)] == ["one two three four five six\nshort\nfirst of its own kind here", "short", None, "", ""]
-    assert [rows[i].n_dropped for i in range(5)] == [0, 1, 0, 2, 0]
+    assert [rows[i].text for i in range(5)] == ["one two three four five six\nshort\nfirst of its own kind here", "", None, "", ""]
+    assert [rows[i].n_dropped for i in range(5)] == [0, 2, 0, 2, 0]
 
 
 def test_lines_that_differ_in_numbers_and_marks_stay(spark):
@@ -117,6 +117,12 @@ def test_every_line_of_a_crowded_block_is_compared(spark):
     assert [r.doc_id for r in rows if not r.n_dropped] == [0]
 
 
+def test_lines_of_few_words_go_too(spark):
+    texts = ["版权所有,未经许可不得转载本网站的任何内容\n\nAll rights reserved.\nPage 1", "版权所有,未经许可不得转载本网站的所有内容\n\nAll rights reserved.\nPage 2"]
+    rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "\nPage 2"}
+
+
 def test_quality_counts(spark):
     text = "a b c a b c\nx # y\nx # y\n\n"
     labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
