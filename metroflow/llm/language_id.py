@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from metroflow.session import stored
 
 BUCKETS = 1 << 14
-MOST_LANGUAGES = 40
 #: Triples overlap and depend on each other; each counts for this share of an independent one.
 SHARE = 1 / 3
 #: Imagined pages by which a host's or a site's own counts are smoothed.
@@ -40,30 +39,32 @@ def _triples(text: str | None) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each bucket in each. ``labelled`` has ``text`` and ``lang``."""
+    """All languages and the log probability of each bucket in each, 128 KB a language. ``labelled`` has ``text`` and ``lang``."""
     labelled = labelled.filter("lang is not null")
-    languages = sorted(r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect())
+    languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
+    places = {lang: k for k, lang in enumerate(languages)}
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(languages), BUCKETS), np.int64)
+        sums: dict[int, np.ndarray] = {}
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
-                if lang in languages:
-                    sums[languages.index(lang)] += np.bincount(_triples(text), minlength=BUCKETS)
-        lang, bucket = np.nonzero(sums)
-        yield pd.DataFrame({"lang": lang, "bucket": bucket, "n": sums[lang, bucket]})
+                own = sums.setdefault(places[lang], np.zeros(BUCKETS, np.int64))
+                own += np.bincount(_triples(text), minlength=BUCKETS)
+        for k, own in sums.items():
+            bucket = np.flatnonzero(own)
+            yield pd.DataFrame({"lang": k, "bucket": bucket, "n": own[bucket]})
 
     totals = np.full((len(languages), BUCKETS), 0.5)
     counts = labelled.select("text", "lang").mapInPandas(count, "lang int, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    for row in counts.toPandas().itertuples():  # one row for each language and bucket at most
-        totals[row.lang, row.bucket] += row.n
+    found = counts.toPandas()  # one row for each language and bucket at most
+    totals[found["lang"], found["bucket"]] += found["n"]
     return languages, np.log(totals / totals.sum(axis=1, keepdims=True)) if languages else totals
 
 
 def _shares(counts: Column, prior: Column) -> Column:
-    """Counts as shares, smoothed by prior shares."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(counts, prior, lambda n, p: (n + SMOOTHING * p) / (total + SMOOTHING))
+    """Counts by language, or null for none, as shares, smoothed by prior shares."""
+    total = F.coalesce(F.aggregate(F.map_values(counts), F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+    return F.transform(prior, lambda p, k: (F.coalesce(F.try_element_at(counts, k), F.lit(0.0)) + SMOOTHING * p) / (total + SMOOTHING))
 
 
 def identify(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
@@ -87,19 +88,19 @@ def identify(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
 
     rated = stored(spark, texts.withColumn("r", rate("text")).select(*keys, *evidence, "r.*"), "text_languages")
     sure = rated.filter(F.col("triples") >= LEAST_TRIPLES)
-    tally = F.array(*[F.sum((F.col("best") == k).cast("double")) for k in range(len(languages))])
-    overall = sure.agg(tally.alias("n")).first()["n"]
-    overall = np.array([x or 0.0 for x in overall]) + 1
+    overall = np.ones(len(languages))
+    for row in sure.groupBy("best").agg(F.count("*").alias("n")).collect():
+        overall[row.best] += row.n
     shares = F.array(*[F.lit(float(x)) for x in overall / overall.sum()])
     joined = rated
     for c in evidence:
-        counts = sure.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias(f"_{c}")).agg(tally.alias(f"n_{c}"))
+        counts = sure.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias(f"_{c}"), "best").agg(F.count("*").cast("double").alias("n"))
+        counts = counts.groupBy(f"_{c}").agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias(f"n_{c}"))
         joined = joined.join(counts, F.col(c) == F.col(f"_{c}"), "left").drop(f"_{c}")
-    none = F.array(*[F.lit(0.0)] * len(languages))
-    joined = joined.withColumn("by_site", _shares(F.coalesce("n_site", none), shares))
-    joined = joined.withColumn("prior", _shares(F.coalesce("n_host", none), F.col("by_site")))
+    joined = joined.withColumn("by_site", _shares(F.col("n_site"), shares))
+    joined = joined.withColumn("prior", _shares(F.col("n_host"), F.col("by_site")))
     for c in ("declared", "suffix"):  # how much likelier than usual each language is with this value
-        joined = joined.withColumn(f"by_{c}", F.zip_with(_shares(F.coalesce(f"n_{c}", none), shares), shares, lambda a, b: a / b))
+        joined = joined.withColumn(f"by_{c}", F.zip_with(_shares(F.col(f"n_{c}"), shares), shares, lambda a, b: a / b))
     total = F.expr("transform(scores, (s, k) -> s + ln(prior[k]) + ln(by_declared[k]) + ln(by_suffix[k]))")
     joined = joined.withColumn("total", total).withColumn("top", F.array_max("total"))
     joined = joined.withColumn("probability", 1 / F.aggregate("total", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("top"))))

@@ -203,6 +203,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[a].component_id == found[b].component_id for a, b in zip(*np.nonzero(links)))
 
 
+def test_rare_languages_are_told_too(spark):
+    # Made-up languages, each with words of its own; the last has the fewest texts.
+    r = random.Random(3)
+    words = [["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for _ in range(45)]
+    texts = [(" ".join(own), f"l{k:02}") for k, own in enumerate(words) for _ in range(1 if k == 44 else 2)]
+    model = language_id.train(spark.createDataFrame(texts, "text string, lang string"))
+    rows = [(k, " ".join(words[k][::-1]), None, None, "x.org", "x.org") for k in (0, 20, 44)]
+    found = language_id.identify(spark.createDataFrame(rows, "doc_id long, text string, declared string, suffix string, host string, site string"), model)
+    assert {r.doc_id: (r.language, r.accepted) for r in found.collect()} == {k: (f"l{k:02}", True) for k in (0, 20, 44)}
+
+
 @pytest.mark.parametrize("job", ["near", "lines", "mix", "quality"])
 def test_empty_tables(spark, job):
     docs = _docs(spark, ["x"]).limit(0)
