@@ -5,9 +5,6 @@ model, which gives every string a probability: a lattice of vocabulary pieces, w
 and which a forward recursion in log space sums up. The vocabulary is given and its scores set the first weights; two
 rounds of expectation maximisation fit them to the distinct training words.
 
-A text's language is a hidden choice: each common language has word frequencies of its own, discounted in the same way
-in favour of the general model, and the text's probability sums over the languages.
-
 Work is done once per distinct word, not per occurrence. Documents are dealt into slabs; a slab meets the scores of
 its own distinct words in one task, so neither all words nor all scores gather anywhere.
 """
@@ -28,8 +25,6 @@ from metroflow.session import stored
 SLAB = 4000
 DISCOUNT = 0.75
 ROUNDS = 2
-#: Languages with word frequencies of their own, the most common first; texts in others train the general model.
-LANGUAGES = 4
 #: Stands for the end of a text among the words' hashes.
 END = -1
 _BASE = np.uint64(0x100000001B3)
@@ -124,16 +119,12 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
 
     Tokens are words, A-Z in lower case, and one end per text; a null text is empty and has its end only. One document
     in ten, by checksum of the id, is held out of training. ``base_score`` comes from word counts with 0.1 added;
-    ``score`` is the model's. ``docs`` may name each text's language in ``lang``; it is used in training only. Without
-    any training document all is scored by the pieces alone."""
+    ``score`` is the model's. Without any training document all is scored
+    by the pieces alone."""
     spark = docs.sparkSession
     slabs = max(1, -(-docs.count() // SLAB))
     held_out = F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(10)) == 0
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    dealt = docs.select(F.col(id_column).alias("id"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"), lang.alias("lang"))
-    common = dealt.filter("not held_out and lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages, texts = [r["lang"] for r in common], np.array([r["count"] for r in common], float)
-    per_language = [f"n{k}" for k in range(len(languages))]
+    dealt = docs.select(F.col(id_column).alias("id"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     dealt = dealt.withColumn("slab", F.pmod(F.xxhash64("id"), F.lit(slabs)).cast("int")).repartition(slabs, "slab")
 
     def list_words(frame: pd.DataFrame) -> pd.DataFrame:
@@ -143,22 +134,16 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
             rows = frame.iloc[at : at + 1000]
             hashes, begins = word_hashes(list(rows["text"]))
             trains = ~rows["held_out"].to_numpy()
-            weights = {"n": trains} | {c: trains & (rows["lang"] == name).to_numpy() for c, name in zip(per_language, languages)}
             own, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
             words = np.array(" ".join(rows["text"]).encode().split(), object)[first]
-            counts = {c: np.bincount(inverse, np.repeat(w, np.diff(begins)), len(own)).astype(np.int64) for c, w in weights.items()}
-            ends = {c: [int(w.sum())] for c, w in weights.items()}
-            out += [pd.DataFrame({"hash": own.astype(np.int64), "word": words} | counts), pd.DataFrame({"hash": [END], "word": [b""]} | ends)]
-        return pd.concat(out).groupby("hash", as_index=False).agg({"word": "first"} | dict.fromkeys(weights, "sum")).assign(slab=frame["slab"].iloc[0])
-
-    counted = ["n", *per_language]
-    schema = "hash long, word binary, " + ", ".join(f"{c} long" for c in counted) + ", slab int"
-    listed = stored(spark, dealt.groupBy("slab").applyInPandas(list_words, schema), "slab_words")
-    counts = stored(spark, listed.groupBy("hash").agg(F.first("word").alias("word"), *[F.sum(c).alias(c) for c in counted]), "word_counts")
-    # Tokens and distinct tokens in training, over all and by language.
-    sums = counts.agg(*[f(c) for c in counted for f in (lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda c: F.count(F.when(F.col(c) > 0, 1)))]).first()
-    totals, kinds = np.array(sums[::2], float), np.array(sums[1::2], float)
-    total, distinct = int(sums[0]), int(sums[1])
+            n = np.bincount(inverse, np.repeat(trains, np.diff(begins)), len(own)).astype(np.int64)
+            out += [pd.DataFrame({"hash": own.astype(np.int64), "word": words, "n": n}), pd.DataFrame({"hash": [END], "word": [b""], "n": [int(trains.sum())]})]
+        return pd.concat(out).groupby("hash", as_index=False).agg({"word": "first", "n": "sum"}).assign(slab=frame["slab"].iloc[0])
+
+    listed = stored(spark, dealt.groupBy("slab").applyInPandas(list_words, "hash long, word binary, n long, slab int"), "slab_words")
+    counts = stored(spark, listed.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "word_counts")
+    # Tokens and distinct tokens in training.
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
 
     pieces, weights = read_vocabulary(model_file)
 
@@ -181,26 +166,22 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
             fitted[row.piece] += row.n
         weights = np.log(fitted / fitted.sum())
     lattice = Lattice(pieces, weights)
-    shares = texts / texts.sum() if len(texts) else np.ones(0)
 
     def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield frame.drop(columns="word").assign(pieced=lattice.log_probabilities(lower(frame["word"])))
 
-    weighed = counts.mapInPandas(weigh, "hash long, " + ", ".join(f"{c} long" for c in counted) + ", pieced double")
+    weighed = counts.mapInPandas(weigh, "hash long, n long, pieced double")
     scores = listed.select("hash", "slab").join(weighed, "hash")
 
     def rate(scores: pd.DataFrame) -> np.ndarray:
-        """Columns: known, base, and the model in general and for each language, as log10."""
-        n = scores[counted].to_numpy(float)
-        model = [scores["pieced"].to_numpy()]
+        """Columns: known, base and the model, as log10."""
+        n = scores["n"].to_numpy(float)
         with np.errstate(divide="ignore"):
-            for k in range(len(counted)):
-                seen = np.log(np.maximum(n[:, k] - DISCOUNT, 0) / max(totals[k], 1))
-                spared = np.log(DISCOUNT * kinds[k] / totals[k]) if totals[k] else 0.0
-                model.append(np.logaddexp(seen, spared + model[min(k, 1)]))
-        base = np.log10((n[:, 0] + 0.1) / (total + 0.1 * (distinct + 1)))
-        return np.stack([n[:, 0] > 0, base, *(m / np.log(10) for m in model[1:])], axis=1)
+            seen = np.log(np.maximum(n - DISCOUNT, 0) / max(total, 1))
+        model = np.logaddexp(seen, (np.log(DISCOUNT * distinct / total) if total else 0.0) + scores["pieced"].to_numpy())
+        base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+        return np.stack([n > 0, base, model / np.log(10)], axis=1)
 
     def add_up(rows: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
         scores = scores.sort_values("hash")
@@ -211,10 +192,7 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
             hashes, begins = word_hashes(list(part["text"]))
             own = columns[np.searchsorted(known_hashes, hashes.astype(np.int64))]
             sums = np.stack([np.add.reduce(own[a:b], axis=0) for a, b in zip(begins[:-1], begins[1:])]) + end
-            # The general model takes a hundredth of the texts, the languages share the rest.
-            choices = np.log10(np.concatenate([[0.01], 0.99 * shares]) if len(shares) else np.ones(1))
-            model = np.logaddexp.reduce((sums[:, 2:] + choices) * np.log(10), axis=1) / np.log(10)
-            out.append(pd.DataFrame({"id": part["id"], "held_out": part["held_out"], "n_tokens": np.diff(begins) + 1, "n_known": sums[:, 0].astype(np.int64), "base": sums[:, 1], "model": model}))
+            out.append(pd.DataFrame({"id": part["id"], "held_out": part["held_out"], "n_tokens": np.diff(begins) + 1, "n_known": sums[:, 0].astype(np.int64), "base": sums[:, 1], "model": sums[:, 2]}))
         return pd.concat(out)
 
     added = dealt.groupBy("slab").cogroup(scores.groupBy("slab")).applyInPandas(

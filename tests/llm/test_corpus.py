@@ -180,6 +180,13 @@ def test_line_tokens_add_up(spark):
         assert sum(r.line_tokens) == r.n_tokens
 
 
+def test_scores_do_not_depend_on_named_languages(spark):
+    docs = spark.createDataFrame([(i, " ".join(_words(i, 20)), f"l{i % 6}", "s", 0) for i in range(60)], DOCS)
+    file = f"{VOCABULARIES}/piece_bpe_32k.model"
+    named, bare = ({r.doc_id: r.score for r in lattice_lm.score(d, file).collect()} for d in (docs, docs.drop("lang")))
+    assert named.keys() == bare.keys() and all(np.isclose(named[k], bare[k]) for k in named)
+
+
 def test_language_from_text_and_evidence(spark):
     texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20
     model = language_id.train(spark.createDataFrame(texts, "text string, lang string"))
