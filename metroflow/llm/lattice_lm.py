@@ -1,9 +1,8 @@
 """Score documents by the probability of their words, each word summed over all ways to cut it into pieces.
 
-Words seen in training keep most of their relative frequency. What a fixed discount takes off them goes to a subword
-model, which gives every string a probability: a lattice of vocabulary pieces, whose scores weight all segmentations
-and which a forward recursion in log space sums up. The vocabulary is given and its scores set the first weights; two
-rounds of expectation maximisation fit them to the distinct training words.
+A lattice of vocabulary pieces holds all segmentations of a word. The pieces' probabilities weight them, and a forward
+recursion in log space sums them up, so every string has a probability. The vocabulary is given and its scores set the
+first weights; two rounds of expectation maximisation fit them to the training words, each as often as it occurs.
 
 Work is done once per distinct word, not per occurrence. Documents are dealt into slabs; a slab meets the scores of
 its own distinct words in one task, so neither all words nor all scores gather anywhere.
@@ -23,10 +22,9 @@ from metroflow.session import stored
 
 #: Documents in a slab, on average.
 SLAB = 4000
-DISCOUNT = 0.75
 ROUNDS = 2
-#: Stands for the end of a text among the words' hashes.
-END = -1
+#: Stands for the end of a text among the words' hashes, and among the pieces as a byte that no word has.
+END, END_PIECE = -1, b"\n"
 _BASE = np.uint64(0x100000001B3)
 _CELLS = 1 << 20
 
@@ -76,8 +74,9 @@ class Lattice:
             yield picked, np.frombuffer(b"".join(words[k].ljust(width, b"\0") for k in picked), np.uint8).reshape(-1, width), sizes[picked]
             at += len(picked)
 
-    def log_probabilities(self, words: list[bytes], expected: np.ndarray | None = None) -> np.ndarray:
-        """Natural log of each word's probability; adds the expected uses of each piece to ``expected``."""
+    def log_probabilities(self, words: list[bytes], expected: np.ndarray | None = None, times: np.ndarray | None = None) -> np.ndarray:
+        """Natural log of each word's probability; adds the expected uses of each piece to ``expected``,
+        for words that occur so many ``times``, or else once."""
         out = np.full(len(words), -np.inf)
         for picked, text, lengths in self._blocks(words):
             forward = np.full((text.shape[1] + 1, len(text)), -np.inf)
@@ -94,7 +93,8 @@ class Lattice:
                 for i, j, rows, pieces in reversed(arcs):
                     through = self.weights[pieces] + backward[j, rows]
                     backward[i, rows] = np.logaddexp(backward[i, rows], through)
-                    expected += np.bincount(pieces, np.exp(forward[i, rows] + through - total[rows]), len(expected))
+                    uses = np.exp(forward[i, rows] + through - total[rows])
+                    expected += np.bincount(pieces, uses if times is None else uses * times[picked][rows], len(expected))
         return out
 
 
@@ -119,8 +119,7 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
 
     Tokens are words, A-Z in lower case, and one end per text; a null text is empty and has its end only. One document
     in ten, by checksum of the id, is held out of training. ``base_score`` comes from word counts with 0.1 added;
-    ``score`` is the model's. Without any training document all is scored
-    by the pieces alone."""
+    ``score`` sums over all segmentations. Without any training document the vocabulary's own scores weight the pieces."""
     spark = docs.sparkSession
     slabs = max(1, -(-docs.count() // SLAB))
     held_out = F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(10)) == 0
@@ -137,7 +136,7 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
             own, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
             words = np.array(" ".join(rows["text"]).encode().split(), object)[first]
             n = np.bincount(inverse, np.repeat(trains, np.diff(begins)), len(own)).astype(np.int64)
-            out += [pd.DataFrame({"hash": own.astype(np.int64), "word": words, "n": n}), pd.DataFrame({"hash": [END], "word": [b""], "n": [int(trains.sum())]})]
+            out += [pd.DataFrame({"hash": own.astype(np.int64), "word": words, "n": n}), pd.DataFrame({"hash": [END], "word": [END_PIECE], "n": [int(trains.sum())]})]
         return pd.concat(out).groupby("hash", as_index=False).agg({"word": "first", "n": "sum"}).assign(slab=frame["slab"].iloc[0])
 
     listed = stored(spark, dealt.groupBy("slab").applyInPandas(list_words, "hash long, word binary, n long, slab int"), "slab_words")
@@ -148,7 +147,7 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
     pieces, weights = read_vocabulary(model_file)
 
     def lower(words: pd.Series) -> list[bytes]:
-        return [b" " + w.lower() for w in words]
+        return [w if w == END_PIECE else b" " + w.lower() for w in words]
 
     for _ in range(ROUNDS if distinct > 1 else 0):
         lattice = Lattice(pieces, weights)
@@ -156,11 +155,11 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
         def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             expected = np.zeros(len(pieces))
             for frame in frames:
-                lattice.log_probabilities(lower(frame["word"]), expected)
+                lattice.log_probabilities(lower(frame["word"]), expected, frame["n"].to_numpy(float))
             used = np.flatnonzero(expected)
             yield pd.DataFrame({"piece": used, "n": expected[used]})
 
-        trained = counts.filter(f"n > 0 and hash <> {END}").select("word")
+        trained = counts.filter("n > 0").select("word", "n")
         fitted = np.full(len(pieces), 0.01)
         for row in trained.mapInPandas(expect, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect():  # a row per piece
             fitted[row.piece] += row.n
@@ -177,11 +176,8 @@ def score(docs: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFr
     def rate(scores: pd.DataFrame) -> np.ndarray:
         """Columns: known, base and the model, as log10."""
         n = scores["n"].to_numpy(float)
-        with np.errstate(divide="ignore"):
-            seen = np.log(np.maximum(n - DISCOUNT, 0) / max(total, 1))
-        model = np.logaddexp(seen, (np.log(DISCOUNT * distinct / total) if total else 0.0) + scores["pieced"].to_numpy())
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        return np.stack([n > 0, base, model / np.log(10)], axis=1)
+        return np.stack([n > 0, base, scores["pieced"] / np.log(10)], axis=1)
 
     def add_up(rows: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
         scores = scores.sort_values("hash")

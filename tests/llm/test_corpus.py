@@ -187,6 +187,14 @@ def test_scores_do_not_depend_on_named_languages(spark):
     assert named.keys() == bare.keys() and all(np.isclose(named[k], bare[k]) for k in named)
 
 
+def test_scores_are_those_of_the_lattice(spark):
+    # A word that is most of the corpus scores no better than the pieces it is made of.
+    docs = _docs(spark, ["qzxj"] * 40 + ["qzxj qzxj", "", "jxzq"])
+    rows = {r.doc_id: r.score for r in lattice_lm.score(docs, f"{VOCABULARIES}/piece_bpe_32k.model").collect()}
+    word = rows[0] - rows[41]
+    assert np.isclose(rows[40] - rows[41], 2 * word) and word < np.log10(0.05)
+
+
 def test_language_from_text_and_evidence(spark):
     texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20
     model = language_id.train(spark.createDataFrame(texts, "text string, lang string"))
