@@ -98,6 +98,7 @@ def test_lines_with_a_few_other_words_are_one(spark):
 
 
 def test_short_lines_with_a_misspelt_word_are_one(spark):
+    # Made up for the test, misspelt on purpose.
     lines = ["please read these terms carefully", "subscribe to our weekly newsletter", "posted in travel and leisure today", "click here to see more photos"]
     texts = ["\n".join(lines), "\n".join(x.replace("re", "er").replace("ee", "e").replace("wsl", "wls") for x in lines), "nothing like the others here"]
     rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
@@ -118,6 +119,7 @@ def test_every_line_of_a_crowded_block_is_compared(spark):
 
 
 def test_lines_of_few_words_go_too(spark):
+    # Made up for the test.
     texts = ["版权所有,未经许可不得转载本网站的任何内容\n\nAll rights reserved.\nPage 1", "版权所有,未经许可不得转载本网站的所有内容\n\nAll rights reserved.\nPage 2"]
     rows = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
     assert rows == {0: texts[0], 1: "\nPage 2"}
