@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_counts, token_files, vector_dedup
+from metroflow.llm import factor_machine, jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_counts, token_files, vector_dedup
 from metroflow.session import run_dir, stored
 from metroflow.sources.tables import read_table
 
@@ -75,3 +75,16 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = language_id.document_evidence(docs).unionByName(language_id.page_evidence(read_table(spark, sf_dir, "pages")), allowMissingColumns=True)
     found = language_id.identify(texts, language_id.train(docs))
     return found.withColumnRenamed("accepted", "kept")
+
+
+#: Least probability of being good for a text to count as good.
+GOOD = 0.3
+
+
+def rate_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is good, learnt from four fifths of the labels; the rest can test it."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = factor_machine.train(docs, read_table(spark, sf_dir, "labels").filter(~held_out), "quality")
+    scored = factor_machine.score_texts(docs, machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
