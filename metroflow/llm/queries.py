@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import factor_machine, jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_counts, token_files, vector_dedup
+from metroflow.llm import factor_machine, jaccard_join, language_id, lattice_lm, line_dedup, piece_codec, quality_rules, source_mix, token_alignment, token_counts, token_files, vector_dedup
 from metroflow.session import run_dir, stored
 from metroflow.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def rate_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     machine = factor_machine.train(docs, read_table(spark, sf_dir, "labels").filter(~held_out), "quality")
     scored = factor_machine.score_texts(docs, machine)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def align_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    return token_alignment.align_documents(read_table(spark, sf_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
