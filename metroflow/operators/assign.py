@@ -140,11 +140,11 @@ def timed_steps_arrival(shares: DataFrame, prof: DataFrame, minutes: int = 15) -
     )
 
 
-def starts_of(demand: DataFrame) -> DataFrame:
+def starts_of(demand: DataFrame, on: list[str] = PAIR) -> DataFrame:
     """The columns of demand that assignment needs. Entry times are exact seconds, so summing rows per start
     first would merge almost nothing and cost a full shuffle of demand; flow tables expand each row map-side and
     shuffle only their partial sums."""
-    return demand.select("origin", "dest", "in_time", "passengers")
+    return demand.select(*on, "in_time", "passengers")
 
 
 def pair_demand(demand: DataFrame) -> DataFrame:
@@ -153,6 +153,22 @@ def pair_demand(demand: DataFrame) -> DataFrame:
     return demand.groupBy("origin", "dest", "in_time").agg(F.sum("passengers").alias("passengers"))
 
 
+def entry_classes(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
+    """Demand summed over entry times that no flow table can tell apart.
+
+    A pair's riders pass their sections and stations at fixed offsets from entry. Between two entry times that reach the next
+    bucket somewhere, all riders share every bucket, so they count as one start at the first of these times. However often
+    demand repeats, a pair has no more starts in a bucket than its routes have offsets."""
+    width = minutes * 60
+    offsets = prof.select(*PAIR, F.explode(F.array(F.lit(0), "mid_off", "exit_off")).alias("off"))
+    cuts = offsets.groupBy(*PAIR).agg(F.sort_array(F.collect_set(F.pmod(-F.col("off"), F.lit(width)).cast("int"))).alias("cuts"))
+    second = F.unix_seconds("in_time")
+    timed = demand.join(bounded_broadcast(cuts), PAIR).withColumn("within", F.pmod(second, F.lit(width)).cast("int"))
+    first = F.array_max(F.filter("cuts", lambda c: c <= F.col("within")))
+    start = F.timestamp_seconds(second - F.col("within") + first)
+    return timed.groupBy(*PAIR, start.alias("in_time")).agg(F.sum("passengers").alias("passengers"))
+
+
 def section_flows_of(demand: DataFrame, prof: DataFrame, minutes: int = 15, timing: str = "midpoint") -> DataFrame:
     """Passengers per bucket and directed section, straight from demand: aggregate demand per start, join the
     profile of its pair, shift by each ride edge's offset and sum. Only the small (bucket, section) partial

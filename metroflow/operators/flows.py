@@ -78,10 +78,10 @@ def station_events(prof: DataFrame) -> DataFrame:
     return ends.unionByName(walks).select(*ROUTE, "share", "e.*")
 
 
-def station_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
-    """Entries, exits and their total per station and bucket."""
-    ev = station_events(prof).select(*PAIR, "share", "station_id", "kind", "off")
-    t = starts_of(demand).join(bounded_broadcast(ev), PAIR)
+def station_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15, on: list[str] = PAIR) -> DataFrame:
+    """Entries, exits and their total per station and bucket. With ``on=ROUTE``, demand is given per route."""
+    ev = station_events(prof).select(*on, "share", "station_id", "kind", "off")
+    t = starts_of(demand, on).join(bounded_broadcast(ev), on)
     w = F.col("share") * F.col("passengers")
     g = (
         t.select("station_id", _bucketed(t, "off", minutes).alias("bucket_start"), "kind", w.alias("w"))
@@ -95,20 +95,21 @@ def station_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> Data
     return _with_end(g, minutes)
 
 
-def _transfer_steps(demand: DataFrame, prof: DataFrame, minutes: int) -> DataFrame:
+def _transfer_steps(demand: DataFrame, prof: DataFrame, minutes: int, on: list[str] = PAIR) -> DataFrame:
     p = prof.where("is_transfer").select(
-        *PAIR, "share", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off"
+        *on, "share", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off"
     )
-    t = starts_of(demand).join(bounded_broadcast(p), PAIR)
+    t = starts_of(demand, on).join(bounded_broadcast(p), on)
     return t.select(
         _bucketed(t, "mid_off", minutes).alias("bucket_start"), "src", "dst", "prev_line", "next_line", "prev_dir",
         "next_dir", (F.col("share") * F.col("passengers")).alias("flow"),
     )
 
 
-def transfer_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> DataFrame:
-    """Transfer flow per bucket, to-node and line pair, split by the directions ridden before and after."""
-    t = _transfer_steps(demand, prof, minutes)
+def transfer_flows(demand: DataFrame, prof: DataFrame, minutes: int = 15, on: list[str] = PAIR) -> DataFrame:
+    """Transfer flow per bucket, to-node and line pair, split by the directions ridden before and after. With ``on=ROUTE``,
+    demand is given per route."""
+    t = _transfer_steps(demand, prof, minutes, on)
 
     def dirs(a: int, b: int) -> F.Column:
         hit = (F.col("prev_dir") == a) & (F.col("next_dir") == b)
@@ -136,16 +137,16 @@ def transfer_totals(demand: DataFrame, prof: DataFrame, minutes: int = 15) -> Da
     return _with_end(g, minutes)
 
 
-def line_flows(demand: DataFrame, routes_with_shares: DataFrame) -> DataFrame:
+def line_flows(demand: DataFrame, routes_with_shares: DataFrame, on: list[str] = PAIR) -> DataFrame:
     """Riders per line: each route adds its flow once to every distinct line it rides. Demand is summed per pair
-    first, so the join is pair-sized."""
-    per_pair = demand.groupBy(*PAIR).agg(F.sum("passengers").alias("passengers"))
+    first, so the join is pair-sized. With ``on=ROUTE``, demand is given per route."""
+    per_pair = demand.groupBy(*on).agg(F.sum("passengers").alias("passengers"))
     lines = routes_with_shares.select(
-        *PAIR, "share",
+        *on, "share",
         F.explode(F.expr("array_distinct(transform(filter(steps, s -> NOT s.is_transfer), s -> s.line))")).alias("line_name"),
     )
     return (
-        per_pair.join(lines, PAIR)
+        per_pair.join(lines, on)
         .groupBy("line_name")
         .agg(F.sum(F.col("share") * F.col("passengers")).alias("passengers"))
     )

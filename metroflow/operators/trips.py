@@ -24,20 +24,21 @@ def _day(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def normalize_taps(raw: DataFrame, start_day=None, end_day=None) -> DataFrame:
+def normalize_taps(raw: DataFrame, start_day=None, end_day=None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Typed taps from raw fare-gate rows, of an inclusive day range if one is given.
 
     The ticket loses leading and trailing ASCII spaces, date and time combine into one wall-clock timestamp
     (``HHmm`` takes seconds 00), the transaction code becomes an integer. Rows with an unparseable time or code, or
     outside the range, drop; repeats stay. Validity and the day range are decided on the text (a valid
     timestamp's date is its date text), so the filters reach the scan and the timestamp is built once per kept
-    row."""
+    row. Columns named in ``keys`` are kept."""
     d, t = F.col("txn_date"), F.col("txn_time")
     if start_day is not None:
         raw = raw.where(d >= _day(start_day).strftime("%Y%m%d"))
     if end_day is not None:
         raw = raw.where(d <= _day(end_day).strftime("%Y%m%d"))
     return raw.where(compact_valid(d, t) & F.col("trans_code").try_cast("int").isNotNull()).select(
+        *keys,
         F.expr("trim(BOTH ' ' FROM ticket_id)").alias("ticket_id"),
         F.col("ticket_type"),
         compact_timestamp(d, t).alias("ts"),
@@ -178,6 +179,27 @@ def od_matrix_both_ends(trips: DataFrame, minutes: int = 15, snap: str = "floor"
     ).agg(F.count(F.lit(1)).alias("passengers"))
 
 
+def station_trips(trips: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Trips with ``origin`` and ``dest`` stations added; those at an unmapped gate or within one station drop."""
+    g = crosswalk.select("gate_id", "station_id")
+    o = bounded_broadcast(g.withColumnsRenamed({"gate_id": "in_gate", "station_id": "origin"}))
+    d = bounded_broadcast(g.withColumnsRenamed({"gate_id": "out_gate", "station_id": "dest"}))
+    return trips.join(o, "in_gate").join(d, "out_gate").where(F.col("origin") != F.col("dest"))
+
+
+def demand_snapshot(trips: DataFrame, crosswalk: DataFrame, start: dt.datetime, minutes: int = 15) -> DataFrame:
+    """Trips between stations whose entry time is nearest to the bucket boundary ``start``, counted by exit bucket; a time
+    halfway between two boundaries goes to the later one."""
+    half = dt.timedelta(minutes=minutes / 2)
+    first, here, after = (F.lit(str(t)).cast("timestamp") for t in (start - half, start, start + half))
+    inside = trips.where((F.col("in_time") >= first) & (F.col("in_time") < after))
+    return (
+        station_trips(inside, crosswalk)
+        .groupBy("origin", "dest", here.alias("in_bucket"), round_time(F.col("out_time"), minutes).alias("out_bucket"))
+        .agg(F.count(F.lit(1)).alias("passengers"))
+    )
+
+
 def origin_stations(demand: DataFrame) -> DataFrame:
     """Sorted distinct origins of stored demand."""
     return (

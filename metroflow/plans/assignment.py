@@ -17,10 +17,11 @@ from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
 from metroflow.operators import routes as R
+from metroflow.operators import trips as T
 from metroflow.params import DEFAULT, Params
 from metroflow.plans.network import _once, catalogued_routes, load_network, pruned_routes, raw_routes
 from metroflow.plans.trips import demand_period, trips as trip_table
-from metroflow.session import prepare, run_dir
+from metroflow.session import prepare, run_dir, stored
 from metroflow.sources.tables import read_table
 
 PAIR, ROUTE = A.PAIR, A.ROUTE
@@ -173,13 +174,14 @@ def assign_incremental_demand(
 
     The expansion of starts over route edges is built once, hash-partitioned by start and kept (memory and disk;
     its lineage is one join of demand with the checkpointed profile), so each round is a broadcast lookup of edge
-    costs, window passes inside partitions and a small aggregate; each round's flows are checkpointed. ``prior``
+    costs, window passes inside partitions and a small aggregate; each round's flows are checkpointed. Demand summed by
+    ``entry_classes`` keeps the expansion from growing with it. ``prior``
     section flows (for example of earlier micro-batches) add to the crowding but not to the result."""
     spark = demand.sparkSession
     starts = A.pair_demand(demand)
     rides = model.profile.where(~F.col("is_transfer")).select(*ROUTE, "section_id", "src", "dst", "mid_off")
     n_rides = rides.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n_rides"))
-    costs = model.routes.select(*ROUTE, "cost_min", "min_cost_min").join(n_rides, ROUTE)
+    costs = model.routes.select(*ROUTE, "cost_min", "min_cost_min", F.col("share").alias("open_share")).join(n_rides, ROUTE)
     expanded = starts.join(bounded_broadcast(rides.join(costs, ROUTE)), PAIR)
     expanded = (
         expanded.withColumn("bucket_start", FL._bucketed(expanded, "mid_off", minutes))
@@ -197,18 +199,18 @@ def assign_incremental_demand(
         if prior is not None:
             p = prior.select(*FLOW_COLUMNS)
             basis = p if total is None else A.section_totals(p.unionByName(total), minutes)
-        if basis is None:
-            with_crowd = expanded.withColumn("crowd", F.lit(0.0))
+        if basis is None:  # no crowding yet: the static shares hold
+            r = expanded.withColumn("share", F.col("open_share"))
         else:
             edge_costs = A.crowding_edge_costs(basis, frequency, capacity, params, minutes)
-            with_crowd = expanded.join(bounded_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
-        x = -params.theta * (F.col("cost_min") + F.col("route_crowd")) / F.col("min_cost_min")
-        r = (
-            with_crowd.withColumn("route_crowd", F.sum(F.coalesce("crowd", F.lit(0.0))).over(route))
-            .withColumn("_x", x)
-            .withColumn("_e", F.exp(F.col("_x") - F.max("_x").over(start)))
-            .withColumn("share", F.col("_e") / F.sum(F.col("_e") / F.col("n_rides")).over(start))
-        )
+            crowded = expanded.join(bounded_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
+            x = -params.theta * (F.col("cost_min") + F.col("route_crowd")) / F.col("min_cost_min")
+            r = (
+                crowded.withColumn("route_crowd", F.sum(F.coalesce("crowd", F.lit(0.0))).over(route))
+                .withColumn("_x", x)
+                .withColumn("_e", F.exp(F.col("_x") - F.max("_x").over(start)))
+                .withColumn("share", F.col("_e") / F.sum(F.col("_e") / F.col("n_rides")).over(start))
+            )
         r = r.select("origin", "dest", "in_time", "rank", "bucket_start", "section_id", "src", "dst", "passengers", "share")
         r = r.persist(StorageLevel.MEMORY_AND_DISK)
         loaded = r.select(
@@ -233,13 +235,24 @@ def incremental_demand_view(demand: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def assign_static(spark: SparkSession, data_dir: str, surcharges: bool = False) -> DataFrame:
+def route_level_flows(per_route: DataFrame, model: StaticModel) -> dict[str, DataFrame]:
+    """Station, transfer and line flows of demand that is given per route."""
+    unit = model.profile.withColumn("share", F.lit(1.0))
+    return {
+        "station_flows": FL.station_flows(per_route, unit, on=ROUTE),
+        "transfer_flows": FL.transfer_flows(per_route, unit, on=ROUTE),
+        "line_flows": FL.line_flows(per_route, model.routes.withColumn("share", F.lit(1.0)), on=ROUTE),
+    }
+
+
+def assign_static(spark: SparkSession, data_dir: str, surcharges: bool = False, od_shares: bool = False) -> DataFrame:
+    """Whole static assignment. ``od_shares`` also stores what each demand row adds to each section, the job's largest table."""
     prepare(spark)
     net = load_network(spark, data_dir)
     model = static_model(spark, data_dir, surcharges=surcharges)
     raw = read_table(spark, data_dir, "od_demand")
     return assign_static_demand(
-        N.map_demand(raw, net.crosswalk), model, run_dir(spark, "assign_static"), raw, net.crosswalk, od_shares=True
+        N.map_demand(raw, net.crosswalk), model, run_dir(spark, "assign_static"), raw, net.crosswalk, od_shares
     )
 
 
@@ -258,46 +271,12 @@ def assign_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     net = load_network(spark, data_dir)
     model = static_model(spark, data_dir)
     raw = read_table(spark, data_dir, "od_demand")
-    demand = N.map_demand(raw, net.crosswalk)
+    demand = stored(spark, A.entry_classes(N.map_demand(raw, net.crosswalk), model.profile), "entry_classes")
     flows, weights = assign_incremental_demand(demand, model, net.frequency, net.capacity)
     out = run_dir(spark, "assign_incremental")
     flows.write.mode("overwrite").parquet(f"{out}/section_flows")
-    per_route = incremental_demand_view(demand, weights)
-    unit = model.profile.withColumn("share", F.lit(1.0))
-    # Route-level tables: the profile restricted to each (start, route) with the passengers loaded on it.
-    station = FL.station_events(unit).select(*PAIR, "rank", "station_id", "kind", "off")
-    ev = per_route.join(bounded_broadcast(station), ROUTE)
-    (
-        ev.groupBy("station_id", FL._bucketed(ev, "off", 15).alias("bucket_start"))
-        .agg(
-            F.sum(F.when(F.col("kind") == FL.ENTRY, F.col("passengers")).otherwise(0.0)).alias("entries"),
-            F.sum(F.when(F.col("kind") == FL.EXIT, F.col("passengers")).otherwise(0.0)).alias("exits"),
-        )
-        .withColumn("total", F.col("entries") + F.col("exits"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/station_flows")
-    )
-    lines = model.routes.select(
-        *ROUTE, F.explode(F.expr("array_distinct(transform(filter(steps, s -> NOT s.is_transfer), s -> s.line))")).alias("line_name")
-    )
-    (
-        per_route.groupBy(*ROUTE).agg(F.sum("passengers").alias("passengers"))
-        .join(lines, ROUTE)
-        .groupBy("line_name")
-        .agg(F.sum("passengers").alias("passengers"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/line_flows")
-    )
-    walks = unit.where("is_transfer").select(*PAIR, "rank", "src", "dst", "prev_line", "next_line", "prev_dir", "next_dir", "mid_off")
-    tw = per_route.join(bounded_broadcast(walks), ROUTE)
-    (
-        tw.groupBy(FL._bucketed(tw, "mid_off", 15).alias("bucket_start"), F.col("dst").alias("station_id"),
-                   F.col("prev_line").alias("from_line"), F.col("next_line").alias("to_line"))
-        .agg(*[F.sum(F.when((F.col("prev_dir") == a) & (F.col("next_dir") == b), F.col("passengers")).otherwise(0.0)).alias(f"dir_{a}{b}")
-               for a, b in [(1, 1), (1, 2), (2, 1), (2, 2)]])
-        .write.mode("overwrite")
-        .parquet(f"{out}/transfer_flows")
-    )
+    for name, table in route_level_flows(incremental_demand_view(demand, weights), model).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
     unassigned(raw, net.crosswalk, model.routes).write.mode("overwrite").parquet(f"{out}/unassigned")
     return spark.read.parquet(f"{out}/section_flows")
 
@@ -457,14 +436,8 @@ def disruption_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_as_demand(trips_df: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each trip as one passenger from its entry platform to its exit platform at its entry time; trips at
     unmapped gates or between platforms of one station drop."""
-    cw = crosswalk.select("gate_id", "station_id")
-    o = bounded_broadcast(cw.select(F.col("gate_id").alias("in_gate"), F.col("station_id").alias("origin")))
-    e = bounded_broadcast(cw.select(F.col("gate_id").alias("out_gate"), F.col("station_id").alias("dest")))
-    return (
-        trips_df.join(o, "in_gate")
-        .join(e, "out_gate")
-        .where(F.col("origin") != F.col("dest"))
-        .select(F.lit(0).cast("bigint").alias("id"), "origin", "dest", "in_time", F.lit(1.0).alias("passengers"))
+    return T.station_trips(trips_df, crosswalk).select(
+        F.lit(0).cast("bigint").alias("id"), "origin", "dest", "in_time", F.lit(1.0).alias("passengers")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metroflow.operators import network as N
 from metroflow.operators import routes as R
 from metroflow.params import DEFAULT, Params
-from metroflow.session import prepare, run_dir
+from metroflow.session import exists, prepare, run_dir, stored
 from metroflow.sources.tables import read_table
 
 _BUILT: dict = {}
@@ -197,6 +197,33 @@ def build_route_table(
     return spark.read.parquet(f"{out_path}/routes")
 
 
+def extend_route_table(pairs: DataFrame, edges: DataFrame, path: str, params: Params = DEFAULT) -> DataFrame:
+    """Add the routes of ``pairs`` to the route table stored at ``path``, and return those of ``pairs`` from it.
+
+    Only pairs that the table has not seen are searched. One without a route is stored too, with a null rank, so that it is
+    not searched again. The table belongs to one network and parameter set; after a change, start another."""
+    spark = pairs.sparkSession
+    pairs = stored(spark, pairs.select("origin", "dest").distinct(), "wanted_pairs")
+    schema = "origin int, dest int, rank int, route_id string, cost_s bigint, transfers int, lines array<string>, path string"
+    new = pairs
+    if exists(spark, path):
+        new = pairs.join(spark.read.schema(schema).parquet(path).select("origin", "dest").distinct(), ["origin", "dest"], "left_anti")
+        new = stored(spark, new, "unseen_pairs")
+    if not new.isEmpty():
+        legal = R.legal_routes(R.k_routes(edges, params.k, new), edges)
+        kept = R.prune_routes(legal, params.prune_factor, params.prune_slack_s, params.prune_extra_transfers)
+        found = R.route_catalog(kept, edges).select(*CATALOG_COLUMNS)
+        new.join(found, ["origin", "dest"], "left").write.mode("append").parquet(path)
+    table = spark.read.schema(schema).parquet(path).where(F.col("rank").isNotNull())
+    return table.join(pairs, ["origin", "dest"], "left_semi")
+
+
+def route_table_for_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole route job for networks too large to route every pair: the stored table of the pairs that demand asks for."""
+    edges = load_network(spark, data_dir).edges
+    return extend_route_table(map_demand(spark, data_dir), edges, f"{run_dir(spark, 'route_table_for_demand')}/routes")
+
+
 def route_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return build_route_table(

@@ -14,14 +14,16 @@ from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
 from metroflow.operators import trips as T
-from metroflow.plans.assignment import StaticModel, assign_incremental_demand, static_model
+from metroflow.plans.assignment import StaticModel, assign_incremental_demand, incremental_demand_view, route_level_flows, static_model
 from metroflow.plans.network import load_network
-from metroflow.session import prepare, run_dir
+from metroflow.session import exists, prepare, run_dir, stored
 from metroflow.sources.tables import read_table
 from metroflow.streaming import feed
 from metroflow.streaming import live as L
 
 FEED = "feed_messages.parquet"
+NOTICES = "refresh_notices"
+FLOW_SCHEMA = "bucket_start timestamp, bucket_end timestamp, section_id int, src int, dst int, flow double"
 
 
 def _drain(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
@@ -123,12 +125,14 @@ def assign_stream_checks(model: StaticModel, crosswalk: DataFrame):
     return prepare
 
 
+def assigned_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select("id", "origin", "dest", F.col("ts").alias("in_time"), "passengers")
+
+
 def assign_stream_outputs(model: StaticModel) -> dict:
     """Per-batch outputs of live static assignment over the prepared batch: section flows, station flow totals,
-    transfer totals, rejected rows with reason and the refresh notice."""
-
-    def good(checked):
-        return checked.where(F.col("reason").isNull()).select("id", "origin", "dest", F.col("ts").alias("in_time"), "passengers")
+    transfer totals and rejected rows with reason."""
+    good = assigned_rows
 
     def rejects(checked):
         return checked.where(F.col("reason").isNotNull()).select("id", "in_number", "out_number", "in_time", "passengers", "reason")
@@ -138,7 +142,6 @@ def assign_stream_outputs(model: StaticModel) -> dict:
         "station_flows": lambda b: FL.station_flows(good(b), model.profile),
         "transfer_totals": lambda b: FL.transfer_totals(good(b), model.profile),
         "rejects": rejects,
-        "notices": lambda b: L.refresh_notice(good(b)),
     }
 
 
@@ -149,7 +152,8 @@ def _totals(spark: SparkSession, path: str, keys: list[str], measures: list[str]
 
 def run_assign_stream(spark: SparkSession, source: str, glob: str | None, root: str, model: StaticModel, crosswalk) -> str:
     demand = feed.decode_demand(feed.read_topic(spark, source, glob))
-    writer = L.idempotent_batch_writer(assign_stream_outputs(model), root, assign_stream_checks(model, crosswalk))
+    notify = lambda checked, batch_id: publish_notice(assigned_rows(checked), root, batch_id)
+    writer = L.idempotent_batch_writer(assign_stream_outputs(model), root, assign_stream_checks(model, crosswalk), notify)
     _drain_batches(demand, writer, f"{root}/checkpoint")
     return root
 
@@ -193,46 +197,55 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_snapshots(FL.station_load(stream_station_flows(spark, root)), section)
 
 
+def publish_notice(assigned: DataFrame, root: str, batch_id: int) -> None:
+    """Send the refresh notice of one batch to the notice topic; an empty batch sends none."""
+    notice = L.refresh_notice(assigned)
+    message = notice.select(F.lit(NOTICES).alias("topic"), F.lit(None).cast("string").alias("msg_key"), F.col("message").alias("value"))
+    feed.write_topic_batch(message, f"{root}/{NOTICES}", batch_id)
+
+
 def refresh_notice(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _assigned_root(spark, data_dir)
-    return spark.read.parquet(f"{root}/notices").select("start_time", "message")
+    """Notices of live static assignment, as read from their topic."""
+    sent = feed.read_messages(spark, f"{_assigned_root(spark, data_dir)}/{NOTICES}")
+    started = F.from_json("value", "startTime string")["startTime"]
+    return sent.select(started.cast("timestamp").alias("start_time"), F.col("value").alias("message"))
+
 
+def incremental_batches(model: StaticModel, net, root: str):
+    """A ``foreachBatch`` function that assigns each micro-batch of decoded demand in rounds, against the section flows
+    that earlier batches stored for the same service days.
 
-def run_incremental_stream(
-    spark: SparkSession, source: str, glob: str | None, root: str, model: StaticModel, net
-) -> str:
-    """Live crowding-aware assignment. Each micro-batch is loaded in rounds against the section flows that
-    earlier batches stored for the same service days (flows reset each day), and its own flows are stored under
-    its batch id, so a replayed batch replaces itself."""
+    Flows are stored by batch and day, so a batch reads only the days that it touches, and each day starts from nothing. A
+    replayed batch replaces itself. An empty batch stores empty flows."""
+    spark = model.profile.sparkSession
+    routed = bounded_broadcast(model.routes.select(*A.PAIR).distinct())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = _mapped_stream_demand(batch, net.crosswalk)
-        routed = bounded_broadcast(model.routes.select(*A.PAIR).distinct())
-        demand = (
-            checked.where(F.col("reason").isNull())
-            .join(routed, A.PAIR)
-            .select("id", "origin", "dest", F.col("ts").alias("in_time"), "passengers")
-            .persist()
-        )
-        if demand.isEmpty():
-            demand.unpersist()
-            return
-        days = demand.select(F.to_date("in_time").alias("day")).distinct()
+        good = _mapped_stream_demand(batch, net.crosswalk).where(F.col("reason").isNull()).join(routed, A.PAIR)
+        good = good.select(*A.PAIR, F.col("ts").alias("in_time"), "passengers")
+        demand = stored(spark, A.entry_classes(good, model.profile), "batch_demand")
+        offset = F.timestamp_seconds(F.unix_seconds("in_time") + F.col("exit_off"))
+        ends = demand.join(bounded_broadcast(model.profile.groupBy(*A.PAIR).agg(F.max("exit_off").alias("exit_off"))), A.PAIR)
+        touched = ends.select(F.explode(F.array(F.to_date("in_time"), F.to_date(offset))).alias("day")).distinct()
+        days = [r.day for r in touched.collect()]  # a few calendar days
         earlier = None
-        if batch_id > 0:  # every batch before has stored its flows
-            earlier = (
-                spark.read.parquet(f"{root}/section_flows")
-                .where(F.col("batch_id") < batch_id)
-                .join(bounded_broadcast(days), F.to_date("bucket_start") == F.col("day"), "left_semi")
-                .drop("batch_id")
-            )
-        flows, _ = assign_incremental_demand(demand, model, net.frequency, net.capacity, prior=earlier)
-        flows.write.mode("overwrite").parquet(f"{root}/section_flows/batch_id={batch_id}")
-        L.refresh_notice(demand).write.mode("overwrite").parquet(f"{root}/notices/batch_id={batch_id}")
-        demand.unpersist()
-
-    demand = feed.decode_demand(feed.read_topic(spark, source, glob))
-    _drain_batches(demand, process, f"{root}/checkpoint")
+        if batch_id > 0 and days and exists(spark, f"{root}/section_flows"):
+            kept = spark.read.schema(f"{FLOW_SCHEMA}, batch_id long, day date").parquet(f"{root}/section_flows")
+            kept = kept.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            earlier = stored(spark, A.section_totals(kept), "earlier_flows")
+        flows, weights = assign_incremental_demand(demand, model, net.frequency, net.capacity, prior=earlier)
+        dated = flows.withColumn("day", F.to_date("bucket_start"))
+        dated.write.mode("overwrite").partitionBy("day").parquet(f"{root}/section_flows/batch_id={batch_id}")
+        station = route_level_flows(incremental_demand_view(demand, weights), model)["station_flows"]
+        station.write.mode("overwrite").parquet(f"{root}/station_flows/batch_id={batch_id}")
+        publish_notice(good, root, batch_id)
+
+    return process
+
+
+def run_incremental_stream(spark: SparkSession, source: str, glob: str | None, root: str, model: StaticModel, net) -> str:
+    """Live crowding-aware assignment of everything that the topic has."""
+    _drain_batches(feed.decode_demand(feed.read_topic(spark, source, glob)), incremental_batches(model, net, root), f"{root}/checkpoint")
     return root
 
 
@@ -245,18 +258,42 @@ def assign_stream_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole live load job: crowding-aware live assignment, then sliding-window section loads (returned) and
-    the refresh notices stored beside them."""
+    """Whole live load job: crowding-aware live assignment with refresh notices sent to their topic, then sliding windows
+    of section loads (returned) and of station loads, both stored."""
     prepare(spark)
     net = load_network(spark, data_dir)
     root = run_incremental_stream(spark, data_dir, FEED, run_dir(spark, "network_load_stream"),
                                   static_model(spark, data_dir), net)
-    flows = stream_section_flows(spark, root)
-    windows = L.section_load_windows(FL.section_load(flows, net.frequency, net.capacity), net.capacity)
-    windows.write.mode("overwrite").parquet(f"{root}/section_load_windows")
+    section = FL.section_load(stream_section_flows(spark, root), net.frequency, net.capacity)
+    L.section_load_windows(section, net.capacity).write.mode("overwrite").parquet(f"{root}/section_load_windows")
+    station = FL.station_load(stream_station_flows(spark, root))
+    L.station_load_windows(station).write.mode("overwrite").parquet(f"{root}/station_load_windows")
     return spark.read.parquet(f"{root}/section_load_windows")
 
 
+def run_relay(spark: SparkSession, source: str, glob: str | None, root: str, topic: str = "relay", shown: int = 20) -> DataFrame:
+    """Pass every message of the subscribed topics on to ``topic`` as a JSON object of its key and value, and print the
+    first ``shown`` of each micro-batch. Started again with the same ``root``, the relay goes on where it stopped, without
+    losing or repeating a message. Returns what the topic holds."""
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        source_place = F.concat_ws("-", "topic", "msg_partition", "msg_offset").alias("place")
+        pairs = batch.select(source_place, F.col("msg_key").alias("key"), "value")
+        value = F.to_json(F.struct("key", "value"), {"ignoreNullFields": "false"})
+        sent = pairs.select(F.lit(topic).alias("topic"), F.col("place").alias("msg_key"), value.alias("value"))
+        feed.write_topic_batch(sent, f"{root}/{topic}", batch_id)
+        sent.select("value").write.format("console").option("numRows", shown).option("truncate", "false").mode("append").save()
+
+    _drain_batches(feed.read_topic(spark, source, glob), relay, f"{root}/checkpoint")
+    message = F.from_json("value", "key string, value string").alias("m")
+    return feed.read_messages(spark, f"{root}/{topic}").select(message).select(F.col("m.key").alias("msg_key"), "m.value")
+
+
+def relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return run_relay(spark, data_dir, FEED, run_dir(spark, "relay_stream"))
+
+
 def run_topic_relay(rows: DataFrame, root: str, key: str | None = None) -> DataFrame:
     """Publish rows as JSON messages to one topic, relay that topic into a second one with a stream, and return
     the relayed messages' values."""
@@ -278,20 +315,18 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_backfill(spark: SparkSession, requests: DataFrame, raw_taps: DataFrame, root: str) -> DataFrame:
     """Trip backfills driven by a stream of requests ``(request_id, start_day, end_day)``: each micro-batch of
-    requests is range-joined (broadcast; a micro-batch of requests is small) to the taps of their days, typed
+    requests is expanded to days and joined to the taps of these (broadcast; a micro-batch of requests is small), typed
     and paired per request, and stored under ``request_id=N/day=D``, overwriting, so a request replayed after
     a restart replaces its own trips. The stream's checkpoint makes each request run once."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", F.col("start_day").cast("date"), F.col("end_day").cast("date"))
-        lo = reqs.agg(F.min("start_day"), F.max("end_day")).first()
-        if lo is None or lo[0] is None:
-            return
-        taps = T.normalize_taps(raw_taps, lo[0], lo[1]).withColumn("day", F.to_date("ts"))
-        ranged = taps.join(bounded_broadcast(reqs), F.col("day").between(F.col("start_day"), F.col("end_day")))
+        wanted = reqs.select("request_id", F.explode(F.sequence("start_day", "end_day")).alias("day")).where("day is not null")
+        text = bounded_broadcast(wanted.select("request_id", F.date_format("day", "yyyyMMdd").alias("_day")))
+        ranged = T.normalize_taps(raw_taps.join(text, F.col("txn_date") == F.col("_day")).drop("_day"), keys=("request_id",))
         trips = T.pair_next_exit(ranged, keys=("request_id",)).withColumn("day", F.to_date("in_time"))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        trips.write.mode("overwrite").partitionBy("request_id", "day").parquet(f"{root}/trips")
+        writer = trips.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("request_id", "day").parquet(f"{root}/trips")
 
     _drain_batches(requests, process, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/trips").select(*T.TRIP_COLUMNS, F.col("day").cast("date"), F.col("request_id").cast("bigint"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.functions.time import strict_text_timestamp, week_period
 from metroflow.operators import trips as T
+from metroflow.operators.network import gate_crosswalk
 from metroflow.session import prepare, run_dir
 from metroflow.sources.files import write_by_day, write_by_period
 from metroflow.sources.tables import read_table
@@ -67,6 +70,17 @@ def od_matrix_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.od_matrix_both_ends(trips(spark, data_dir), 15, snap="nearest")
 
 
+def demand_snapshot(spark: SparkSession, data_dir: str, start: str = "2024-03-11 08:00:00") -> DataFrame:
+    """Demand between stations of the one quarter hour that begins at ``start``, from raw taps. Only the taps of the days
+    that its entries can fall on are read."""
+    prepare(spark)
+    middle = dt.datetime.fromisoformat(start)
+    half = dt.timedelta(minutes=7.5)
+    crosswalk = gate_crosswalk(read_table(spark, data_dir, "gates"), read_table(spark, data_dir, "stations"))
+    found = trips(spark, data_dir, (middle - half).date(), (middle + half).date())
+    return T.demand_snapshot(found, crosswalk, middle)
+
+
 def unpaired_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and exits that end up in no trip, with the reason."""
     prepare(spark)
@@ -94,7 +108,7 @@ def clean_taps_to_trips(raw: DataFrame, out_path: str, start_day=SPAN[0], end_da
     """Cleaning job: type the taps of a day range, pair them, and store the trips in one folder per entry day.
     A rerun over the same range replaces those days; other days stay. Returns the stored trips."""
     trips_df = T.pair_next_exit(T.normalize_taps(raw, start_day, end_day)).withColumn("day", F.to_date("in_time"))
-    write_by_day(trips_df, out_path, mode="replace")
+    write_by_day(trips_df, out_path, mode="replace", days=(start_day, end_day))
     spark = raw.sparkSession
     return spark.read.parquet(out_path).where(F.col("day").between(F.lit(start_day), F.lit(end_day))).select(
         *T.TRIP_COLUMNS, F.col("day").cast("date")

@@ -47,6 +47,12 @@ def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def prepare(spark: SparkSession) -> None:
     use_wall_clock(spark)
     checkpoint_root(spark)

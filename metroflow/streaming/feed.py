@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from metroflow.functions.time import strict_text_timestamp
+from metroflow.session import exists
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -80,7 +81,7 @@ def read_topic(spark: SparkSession, source: str, glob: str | None = None, kafka_
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source)
+    return reader.parquet(source).select(*MESSAGE_SCHEMA.names)
 
 
 def _elements(messages: DataFrame, topic: str, list_schema: StructType, field: str) -> DataFrame:
@@ -143,8 +144,7 @@ def as_messages(rows: DataFrame, topic: str, key: str | None = None) -> DataFram
 
 def _next_offset(spark: SparkSession, folder: str) -> int:
     """One more than the last offset in a message folder; 0 for a new folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, folder):
         return 0
     last = spark.read.schema("msg_offset long").parquet(folder).agg(F.max("msg_offset")).first()[0]
     return 0 if last is None else last + 1
@@ -167,3 +167,27 @@ def write_topic(messages: DataFrame, target: str, kafka_options: dict | None = N
         "value",
     )
     numbered.write.mode("append").parquet(target)
+
+
+ROW_BITS = 33
+
+
+def write_topic_batch(messages: DataFrame, target: str, batch_id: int, kafka_options: dict | None = None) -> None:
+    """Publish one micro-batch of a stream. In a message folder each batch has a folder of its own, so a batch that runs
+    again after a stop replaces itself, and nothing is lost or sent twice. Offsets rise with the batch and are unique within a
+    partition. Kafka itself may get a repeated batch twice; readers can tell repeats by the message key."""
+    if kafka_options is not None:
+        write_topic(messages, target, kafka_options)
+        return
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    messages.select(
+        "topic", F.spark_partition_id().alias("msg_partition"), (row + F.lit(batch_id << ROW_BITS)).alias("msg_offset"),
+        F.current_timestamp().alias("msg_ts"), "msg_key", "value",
+    ).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of a message folder as a table; none if nothing was published yet."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(folder).select(*MESSAGE_SCHEMA.names)

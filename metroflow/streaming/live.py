@@ -80,18 +80,21 @@ def od_matrix_stream(trips: DataFrame, minutes: int = 15, delay_minutes: int = 3
 
 
 def idempotent_batch_writer(
-    outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
+    then: Callable[[DataFrame, int], None] | None = None,
 ):
     """A ``foreachBatch`` function that derives several tables from each micro-batch and stores each under
     ``{root}/{name}/batch_id=N``, overwriting that folder, so a replayed batch is not counted twice. ``prepare``
-    derives the shared input of all outputs once per batch (kept for the batch's duration). Readers total the
-    deltas over all batch folders."""
+    derives the shared input of all outputs once per batch (kept for the batch's duration); ``then`` gets it, with the
+    batch's number, once all are stored. Readers total the deltas over all batch folders."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         shared = (prepare(batch) if prepare else batch).persist()
         try:
             for name, derive in outputs.items():
                 derive(shared).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+            if then:
+                then(shared, batch_id)
         finally:
             shared.unpersist()
 
