@@ -152,13 +152,17 @@ def line_flows(demand: DataFrame, routes_with_shares: DataFrame, on: list[str] =
     )
 
 
-def od_section_shares(demand: DataFrame, prof: DataFrame, minutes: int = 15, min_flow: float = 0.0001) -> DataFrame:
-    """Each demand row's flow per section and bucket, summed over its routes; identical rows add up."""
+def od_section_shares(
+    demand: DataFrame, prof: DataFrame, minutes: int = 15, min_flow: float = 0.0001, timing: str = "midpoint"
+) -> DataFrame:
+    """Each demand row's flow per section and bucket, summed over its routes; identical rows add up. ``timing="arrival"``
+    books timed rides at the end of their run."""
     rows = demand.groupBy("id", "origin", "dest", "in_time").agg(F.sum("passengers").alias("passengers"))
-    p = prof.where(~F.col("is_transfer")).select(*PAIR, "share", "section_id", "mid_off")
+    kept, offset = (~F.col("is_transfer"), "mid_off") if timing == "midpoint" else (F.col("arr_timed"), "arr_off")
+    p = prof.where(kept).select(*PAIR, "share", "section_id", offset)
     t = rows.join(bounded_broadcast(p), PAIR)
     g = (
-        t.groupBy("id", "origin", "dest", "in_time", "section_id", _bucketed(t, "mid_off", minutes).alias("bucket_start"))
+        t.groupBy("id", "origin", "dest", "in_time", "section_id", _bucketed(t, offset, minutes).alias("bucket_start"))
         .agg(F.sum(F.col("share") * F.col("passengers")).alias("share_flow"), F.first("passengers").alias("passengers"))
         .where(F.col("share_flow") > min_flow)
     )

@@ -281,23 +281,22 @@ def assign_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/section_flows")
 
 
-def simple_model(spark: SparkSession, data_dir: str, generalized: bool = False, params: Params = DEFAULT) -> StaticModel:
-    """Older assignment model: K routes trimmed of end transfers, no legality check or pruning, and a logit with
-    the fixed theta 3.5 on ride-plus-penalty minutes (or on the generalized cost with its own divisor)."""
-    net = load_network(spark, data_dir, params)
+def simple_route_shares(raw: DataFrame, edges: DataFrame, generalized: bool = False, params: Params = DEFAULT) -> DataFrame:
+    """Searched routes trimmed of end transfers, with the shares of a logit with a fixed theta on ride-plus-penalty minutes,
+    or on the generalized cost with its own divisor. A pair within one interchange may ride nothing; its divisor then
+    counts as 1."""
+    trimmed = R.trim_routes(raw, edges)
+    if generalized:
+        costed = A.generalized_costs(trimmed, edges).withColumn("cost_min", F.col("gen_cost"))
+        return A.logit_route_shares(costed.withColumn("divisor", F.greatest("divisor", F.lit(1.0))), params.simple_theta, divisor="divisor")
+    return A.logit_route_shares(A.route_costs(trimmed, edges, False, params), params.simple_theta)
 
-    def build_routes():
-        trimmed = R.trim_routes(raw_routes(spark, data_dir, params), net.edges)
-        if generalized:
-            costed = A.generalized_costs(trimmed, net.edges).withColumn("cost_min", F.col("gen_cost"))
-            # A pair within one interchange may ride nothing; its divisor then counts as one edge.
-            costed = costed.withColumn("divisor", F.greatest("divisor", F.lit(1.0)))
-            return A.logit_route_shares(costed, params.simple_theta, divisor="divisor")
-        costed = A.route_costs(trimmed, net.edges, False, params)
-        return A.logit_route_shares(costed, params.simple_theta)
 
+def simple_model(spark: SparkSession, data_dir: str, generalized: bool = False, params: Params = DEFAULT) -> StaticModel:
+    """Older assignment model: K routes trimmed of end transfers, without legality check or pruning."""
+    edges = load_network(spark, data_dir, params).edges
     key = (data_dir, "simple", params, generalized)
-    routes = _once(spark, key + ("routes",), build_routes)
+    routes = _once(spark, key + ("routes",), lambda: simple_route_shares(raw_routes(spark, data_dir, params), edges, generalized, params))
     prof = _once(spark, key + ("profile",), lambda: A.profile(routes, params))
     return StaticModel(routes, prof)
 
@@ -312,14 +311,7 @@ def assign_simple(spark: SparkSession, data_dir: str, generalized: bool = False)
     flows = A.section_flows_of(demand, model.profile, timing="arrival")
     flows.write.mode("overwrite").parquet(f"{out}/section_flows")
     FL.line_flows(demand, model.routes).write.mode("overwrite").parquet(f"{out}/line_flows")
-    shares = A.timed_steps_arrival(A.demand_shares(demand, model.routes), model.profile)
-    (
-        shares.groupBy("id", "origin", "dest", "in_time", "section_id", "bucket_start", "bucket_end")
-        .agg(F.sum("flow").alias("share_flow"))
-        .where(F.col("share_flow") > 0.001)
-        .write.mode("overwrite")
-        .parquet(f"{out}/od_section_shares")
-    )
+    FL.od_section_shares(demand, model.profile, min_flow=0.001, timing="arrival").write.mode("overwrite").parquet(f"{out}/od_section_shares")
     unassigned(raw, net.crosswalk, model.routes).write.mode("overwrite").parquet(f"{out}/unassigned")
     return spark.read.parquet(f"{out}/section_flows").select(*FLOW_COLUMNS)
 

@@ -14,6 +14,7 @@ from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
 from metroflow.operators import trips as T
+from metroflow.params import DEFAULT, Params
 from metroflow.plans.assignment import StaticModel, assign_incremental_demand, incremental_demand_view, route_level_flows, static_model
 from metroflow.plans.network import load_network
 from metroflow.session import exists, prepare, run_dir, stored
@@ -24,6 +25,7 @@ from metroflow.streaming import live as L
 FEED = "feed_messages.parquet"
 NOTICES = "refresh_notices"
 FLOW_SCHEMA = "bucket_start timestamp, bucket_end timestamp, section_id int, src int, dst int, flow double"
+STATION_SCHEMA = "station_id int, bucket_start timestamp, bucket_end timestamp, entries double, exits double, total double"
 
 
 def _drain(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
@@ -145,9 +147,11 @@ def assign_stream_outputs(model: StaticModel) -> dict:
     }
 
 
-def _totals(spark: SparkSession, path: str, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sum the per-batch deltas stored under ``path``."""
-    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+def _totals(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """Sum the per-batch deltas stored under ``path``; no rows if nothing has come yet."""
+    deltas = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+    columns = spark.createDataFrame([], schema).columns
+    return deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns if c not in keys]).select(*columns)
 
 
 def run_assign_stream(spark: SparkSession, source: str, glob: str | None, root: str, model: StaticModel, crosswalk) -> str:
@@ -166,13 +170,11 @@ def _assigned_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_section_flows(spark: SparkSession, root: str) -> DataFrame:
-    t = _totals(spark, f"{root}/section_flows", ["bucket_start", "bucket_end", "section_id", "src", "dst"], ["flow"])
-    return t.select("bucket_start", "bucket_end", "section_id", "src", "dst", "flow")
+    return _totals(spark, f"{root}/section_flows", FLOW_SCHEMA, ["bucket_start", "bucket_end", "section_id", "src", "dst"])
 
 
 def stream_station_flows(spark: SparkSession, root: str) -> DataFrame:
-    t = _totals(spark, f"{root}/station_flows", ["station_id", "bucket_start", "bucket_end"], ["entries", "exits", "total"])
-    return t
+    return _totals(spark, f"{root}/station_flows", STATION_SCHEMA, ["station_id", "bucket_start", "bucket_end"])
 
 
 def assign_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +213,7 @@ def refresh_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select(started.cast("timestamp").alias("start_time"), F.col("value").alias("message"))
 
 
-def incremental_batches(model: StaticModel, net, root: str):
+def incremental_batches(model: StaticModel, net, root: str, params: Params = DEFAULT):
     """A ``foreachBatch`` function that assigns each micro-batch of decoded demand in rounds, against the section flows
     that earlier batches stored for the same service days.
 
@@ -233,7 +235,7 @@ def incremental_batches(model: StaticModel, net, root: str):
             kept = spark.read.schema(f"{FLOW_SCHEMA}, batch_id long, day date").parquet(f"{root}/section_flows")
             kept = kept.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
             earlier = stored(spark, A.section_totals(kept), "earlier_flows")
-        flows, weights = assign_incremental_demand(demand, model, net.frequency, net.capacity, prior=earlier)
+        flows, weights = assign_incremental_demand(demand, model, net.frequency, net.capacity, params, prior=earlier)
         dated = flows.withColumn("day", F.to_date("bucket_start"))
         dated.write.mode("overwrite").partitionBy("day").parquet(f"{root}/section_flows/batch_id={batch_id}")
         station = route_level_flows(incremental_demand_view(demand, weights), model)["station_flows"]

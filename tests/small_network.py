@@ -11,6 +11,12 @@ form one interchange, 4 and 8 another. A third line C (11-12-13) meets line B at
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from metroflow.operators import assign as A
+from metroflow.operators import routes as R
+from metroflow.plans.assignment import StaticModel
+
 RIDES = [
     # (src, dst, section_id, line, run_s) for direction 1; direction 2 is added reversed.
     (1, 2, 12, "A", 120), (2, 3, 23, "A", 180), (3, 4, 34, "A", 240), (4, 5, 45, "A", 120),
@@ -63,3 +69,12 @@ def all_simple_paths(rows):
     for key in out:
         out[key].sort()
     return out
+
+
+@lru_cache(maxsize=4)
+def model(spark, dwell=False) -> StaticModel:
+    """Routes with shares, and their profile, searched once for all tests."""
+    e = edges(spark)
+    pruned = R.prune_routes(R.legal_routes(R.k_routes(e, 3), e))
+    shares = A.logit_route_shares(A.route_costs(pruned, e, dwell), 3.0).coalesce(1).checkpoint()
+    return StaticModel(shares, A.profile(shares).coalesce(1).checkpoint())

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 import compare
 import small_network as net
+from small_network import model
 from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
 from metroflow.operators import routes as R
 from metroflow.plans import assignment
-from metroflow.plans.assignment import StaticModel, assign_incremental_demand
-
-
-def model(spark, dwell=False):
-    e = net.edges(spark)
-    pruned = R.prune_routes(R.legal_routes(R.k_routes(e, 3), e))
-    shares = A.logit_route_shares(A.route_costs(pruned, e, dwell), 3.0).cache()
-    return StaticModel(shares, A.profile(shares).cache())
+from metroflow.plans.assignment import assign_incremental_demand
 
 
 def demand(spark, rows=((1, 1, 9, "2024-01-01 08:05:00", 100.0),)):
@@ -50,8 +44,14 @@ def test_timed_steps_and_section_flows(spark):
     flows = {(r.section_id, str(r.bucket_start)): r.flow for r in FL.section_flows(FL.ride_step_flows(d, m.profile)).collect()}
     assert flows[(12, "2024-01-01 08:00:00")] == pytest.approx(100.0)
     assert flows[(89, "2024-01-01 08:15:00")] == pytest.approx(100.0)
-    arrival = A.timed_steps_arrival(A.demand_shares(d, m.routes), m.profile)
-    assert arrival.where("is_transfer").count() == 0 if "is_transfer" in arrival.columns else True
+
+
+def test_arrival_timing_books_rides_at_their_end(spark):
+    m = model(spark)
+    rows = A.timed_steps_arrival(A.demand_shares(demand(spark), m.routes), m.profile).where("rank = 0").collect()
+    found = {r.section_id: (str(r.enter_ts)[11:], str(r.bucket_start)[11:16]) for r in rows}
+    # Rides end after 2, 9, 11 and 14 minutes; the walk between takes 5 and gives no row.
+    assert found == {12: ("08:05:00", "08:00"), 67: ("08:12:00", "08:00"), 78: ("08:14:00", "08:15"), 89: ("08:16:00", "08:15")}
 
 
 def test_station_line_and_transfer_flows(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import compare
 from metroflow.operators import flows as FL
 from metroflow.operators import network as N
+from metroflow.params import Params
 from metroflow.plans import streams
 from metroflow.plans.assignment import static_model
 from metroflow.plans.network import load_network
@@ -97,8 +98,8 @@ def test_assign_stream_equals_batch_and_replay_is_idempotent(spark, scratch):
     writer(decoded, 0)
     replayed = {(r.section_id, str(r.bucket_start)): r.flow for r in streams.stream_section_flows(spark, root).collect()}
     assert replayed == pytest.approx(want)
-    notices = spark.read.parquet(f"{root}/notices").collect()
-    assert len(notices) == 1 and json.loads(notices[0].message)["startTime"] == str(notices[0].start_time)
+    (notice,) = feed.read_messages(spark, f"{root}/{streams.NOTICES}").collect()
+    assert json.loads(notice.value) == {"startTime": str(demand.agg(F.min("in_time")).first()[0])}
 
 
 def test_backfill_runs_each_request_once(spark, scratch):
@@ -138,3 +139,67 @@ def test_appends_to_a_topic_share_no_offset(spark, scratch):
     written = spark.read.parquet(folder)
     assert written.count() == written.select("msg_offset").distinct().count() == 6
     assert written.filter("value = '{\"gate\":\"a\",\"trips\":null}'").count() == 2
+
+
+def test_relay_goes_on_where_it_stopped(spark, scratch, monkeypatch):
+    source, root = os.path.join(scratch, "relay_in"), os.path.join(scratch, "relay_out")
+    # Made-up messages for the test, including broken ones.
+    first = [("a", 0, 0, None, "k", '{"broken'), ("a", 0, 1, None, None, None), ("b", 0, 0, None, "键", " 中\n\t\"文 ")]
+    second = [("a", 0, 2, None, "k", '{"broken'), ("b", 1, 0, None, "", "")]
+    _messages(spark, first).write.parquet(source)
+    found = lambda: sorted(map(repr, streams.run_relay(spark, source, None, root).collect()))
+    expected = lambda rows: sorted(repr(r) for r in _messages(spark, rows).select("msg_key", "value").collect())
+    assert found() == found() == expected(first)
+    _messages(spark, second).write.mode("append").parquet(source)
+    publish = feed.write_topic_batch
+
+    def stops_after_sending(*args):
+        publish(*args)
+        raise RuntimeError("stopped before the batch was noted")
+
+    monkeypatch.setattr(feed, "write_topic_batch", stops_after_sending)
+    with pytest.raises(Exception):
+        streams.run_relay(spark, source, None, root)
+    monkeypatch.setattr(feed, "write_topic_batch", publish)
+    assert found() == expected(first + second)
+    sent = feed.read_messages(spark, f"{root}/relay")
+    assert sent.count() == sent.select("msg_partition", "msg_offset").distinct().count() == 5
+
+
+def test_live_crowding_carries_over_within_a_day(spark, scratch):
+    import small_network as small
+    from types import SimpleNamespace
+
+    from metroflow.plans.assignment import assign_incremental_demand
+
+    model = small.model(spark)
+    net = SimpleNamespace(
+        crosswalk=spark.createDataFrame([("1", 1), ("9", 9)], "gate_id string, station_id int"),
+        frequency=spark.createDataFrame([(6, 7, 32, 1)], "src int, dst int, bucket int, trains bigint"),
+        capacity=spark.createDataFrame([(67, 6, 7, "B", 10, 100)], "section_id int, src int, dst int, line_name string, seats int, max_capacity int"),
+    )
+    root = os.path.join(scratch, "live_crowding")
+    process = streams.incremental_batches(model, net, root, Params(rounds=2))
+
+    def batch(*rows):
+        schema = "msg_partition int, msg_offset long, pos int, origin_gate string, dest_gate string, in_time string, passengers double"
+        return spark.createDataFrame([(0, k, 0, "1", "9", *r) for k, r in enumerate(rows)], schema).withColumn("in_time", F.col("in_time").cast("timestamp"))
+
+    first, same_day, next_day = (batch((f"2024-01-0{d} 08:0{m}:00", 900.0)) for d, m in ((1, 0), (1, 1), (2, 0)))
+    assert streams.stream_section_flows(spark, root).count() == 0
+    process(batch(), 0)  # nothing has come yet
+    assert streams.stream_section_flows(spark, root).count() == 0
+    for k, b in enumerate((first, same_day, next_day), 1):
+        process(b, k)
+    process(same_day, 2)  # runs again after a stop
+    flow = lambda df: {str(r.bucket_start): r.flow for r in df.where("section_id = 67").collect()}
+    by_batch = [flow(spark.read.schema(streams.FLOW_SCHEMA).parquet(f"{root}/section_flows/batch_id={k}")) for k in range(4)]
+    key, later = "2024-01-01 08:00:00", "2024-01-02 08:00:00"
+    assert by_batch[0] == {} and by_batch[1][key] == pytest.approx(by_batch[3][later])  # each day starts from nothing
+    alone = lambda prior: assign_incremental_demand(
+        spark.createDataFrame([(1, 9, 900.0)], "origin int, dest int, passengers double").withColumn("in_time", F.lit("2024-01-01 08:01:00").cast("timestamp")),
+        model, net.frequency, net.capacity, Params(rounds=2), prior=prior)[0]
+    expected = flow(alone(spark.read.parquet(f"{root}/section_flows/batch_id=1")))
+    assert by_batch[2] == pytest.approx(expected) and by_batch[2][key] < by_batch[1][key]
+    assert flow(streams.stream_section_flows(spark, root)) == pytest.approx({key: by_batch[1][key] + by_batch[2][key], later: by_batch[3][later]})
+    assert feed.read_messages(spark, f"{root}/{streams.NOTICES}").count() == 3
