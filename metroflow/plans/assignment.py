@@ -7,6 +7,7 @@ per session (checkpointed); the demand side is read and aggregated per job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -172,59 +173,46 @@ def assign_incremental_demand(
     passengers by the logit with the pair's static least cost as divisor, and loads them. Returns the summed
     section flows and the per-(start, route) weights (fraction of the start's passengers on the route).
 
-    The expansion of starts over route edges is built once, hash-partitioned by start and kept (memory and disk;
-    its lineage is one join of demand with the checkpointed profile), so each round is a broadcast lookup of edge
-    costs, window passes inside partitions and a small aggregate; each round's flows are checkpointed. Demand summed by
-    ``entry_classes`` keeps the expansion from growing with it. ``prior``
-    section flows (for example of earlier micro-batches) add to the crowding but not to the result."""
+    One row per start and route is stored, with the buckets and sections that it rides in a list. A round looks up only
+    the sections that are crowded, and sums the lists map-side; nothing of the size of all rides is sorted or shuffled.
+    Demand summed by ``entry_classes`` keeps the starts from growing with it. ``prior`` section flows (for example of
+    earlier micro-batches) add to the crowding but not to the result."""
     spark = demand.sparkSession
-    starts = A.pair_demand(demand)
-    rides = model.profile.where(~F.col("is_transfer")).select(*ROUTE, "section_id", "src", "dst", "mid_off")
-    n_rides = rides.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("n_rides"))
-    costs = model.routes.select(*ROUTE, "cost_min", "min_cost_min", F.col("share").alias("open_share")).join(n_rides, ROUTE)
-    expanded = starts.join(bounded_broadcast(rides.join(costs, ROUTE)), PAIR)
-    expanded = (
-        expanded.withColumn("bucket_start", FL._bucketed(expanded, "mid_off", minutes))
-        .drop("mid_off")
-        .repartition("origin", "dest", "in_time")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    expanded.count()
-    start = Window.partitionBy("origin", "dest", "in_time")
-    route = Window.partitionBy("origin", "dest", "in_time", "rank")
-    total = None
-    weights = None
+    width, start = minutes * 60, [*PAIR, "in_time"]
+    rides = model.profile.where(~F.col("is_transfer"))
+    sections = rides.select("section_id", "src", "dst").distinct()
+    listed = rides.groupBy(*ROUTE).agg(F.collect_list(F.struct("section_id", "mid_off")).alias("rides"))
+    routes = model.routes.select(*ROUTE, "cost_min", "min_cost_min", F.col("share").alias("open_share")).join(listed, ROUTE)
+    bucket = lambda ride: F.floor((F.unix_seconds("in_time") + ride["mid_off"]) / width).cast("int")
+    booked = F.transform("rides", lambda ride: F.struct(bucket(ride).alias("bucket"), ride["section_id"].alias("section_id")))
+    by_route = A.pair_demand(demand).join(bounded_broadcast(routes), PAIR).withColumn("booked", booked).drop("rides")
+    by_route = stored(spark, by_route, "starts_by_route")
+
+    total, slices = None, []
     for _ in range(params.rounds):
-        basis = total
-        if prior is not None:
-            p = prior.select(*FLOW_COLUMNS)
-            basis = p if total is None else A.section_totals(p.unionByName(total), minutes)
-        if basis is None:  # no crowding yet: the static shares hold
-            r = expanded.withColumn("share", F.col("open_share"))
+        basis = [x.select(*FLOW_COLUMNS) for x in (prior, total) if x is not None]
+        if not basis:  # no crowding yet: the static shares hold
+            shares = by_route.withColumn("share", F.col("open_share"))
         else:
-            edge_costs = A.crowding_edge_costs(basis, frequency, capacity, params, minutes)
-            crowded = expanded.join(bounded_broadcast(edge_costs), ["bucket_start", "section_id"], "left")
-            x = -params.theta * (F.col("cost_min") + F.col("route_crowd")) / F.col("min_cost_min")
-            r = (
-                crowded.withColumn("route_crowd", F.sum(F.coalesce("crowd", F.lit(0.0))).over(route))
-                .withColumn("_x", x)
-                .withColumn("_e", F.exp(F.col("_x") - F.max("_x").over(start)))
-                .withColumn("share", F.col("_e") / F.sum(F.col("_e") / F.col("n_rides")).over(start))
+            flows = basis[0] if len(basis) == 1 else A.section_totals(basis[0].unionByName(basis[1]), minutes)
+            crowded = A.crowding_edge_costs(flows, frequency, capacity, params, minutes).where("crowd > 0").select(
+                F.floor(F.unix_seconds("bucket_start") / width).cast("int").alias("bucket"), "section_id", "crowd"
             )
-        r = r.select("origin", "dest", "in_time", "rank", "bucket_start", "section_id", "src", "dst", "passengers", "share")
-        r = r.persist(StorageLevel.MEMORY_AND_DISK)
-        loaded = r.select(
-            "bucket_start", "section_id", "src", "dst", (F.col("share") * F.col("passengers") / params.rounds).alias("flow")
-        )
-        round_flows = A.section_totals(loaded, minutes)
-        round_weights = r.groupBy(*ROUTE, "in_time").agg((F.first("share") / params.rounds).alias("weight"))
-        total = round_flows if total is None else A.section_totals(total.unionByName(round_flows), minutes)
-        total = total.checkpoint(eager=True)
-        weights = round_weights if weights is None else weights.unionByName(round_weights)
-        weights = weights.groupBy(*ROUTE, "in_time").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
-        r.unpersist()
-    expanded.unpersist()
-    return total.select(*FLOW_COLUMNS), weights
+            met = by_route.select(*ROUTE, "in_time", F.inline("booked")).join(bounded_broadcast(crowded), ["bucket", "section_id"])
+            met = met.groupBy(*ROUTE, "in_time").agg(F.sum("crowd").alias("crowd"))
+            cost = F.col("cost_min") + F.coalesce("crowd", F.lit(0.0))
+            costed = by_route.join(met, [*ROUTE, "in_time"], "left").withColumn("x", -params.theta * cost / F.col("min_cost_min"))
+            pair = Window.partitionBy(*start)
+            costed = costed.withColumn("e", F.exp(F.col("x") - F.max("x").over(pair)))
+            shares = costed.withColumn("share", F.col("e") / F.sum("e").over(pair))
+        load = shares.select(F.inline("booked"), (F.col("share") * F.col("passengers") / params.rounds).alias("flow"))
+        loaded = load.groupBy("bucket", "section_id").agg(F.sum("flow").alias("flow")).join(bounded_broadcast(sections), "section_id")
+        loaded = loaded.withColumn("bucket_start", F.timestamp_seconds(F.col("bucket").cast("long") * width)).select("bucket_start", "section_id", "src", "dst", "flow")
+        total = A.section_totals(loaded if total is None else loaded.unionByName(total.drop("bucket_end")), minutes)
+        total = stored(spark, total, "loaded_flows")
+        slices.append(shares.select(*ROUTE, "in_time", (F.col("share") / params.rounds).alias("weight")))
+    weights = reduce(DataFrame.unionByName, slices).groupBy(*ROUTE, "in_time").agg(F.sum("weight").alias("weight"))
+    return total.select(*FLOW_COLUMNS), stored(spark, weights, "route_weights")
 
 
 def incremental_demand_view(demand: DataFrame, weights: DataFrame) -> DataFrame:
