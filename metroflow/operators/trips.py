@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.functions.broadcast import bounded_broadcast
-from metroflow.functions.time import compact_timestamp, compact_valid, floor_time, round_time, text_timestamp
+from metroflow.functions.time import compact_timestamp, compact_valid, floor_time, round_time, strict_text_timestamp, text_timestamp
 
 ENTRY, EXIT = 21, 22
 
@@ -114,6 +114,40 @@ def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def arrived_taps(raw: DataFrame) -> DataFrame:
+    """Typed taps with ``arrived``, the date of their upload, or of the tap itself where no valid upload time is given."""
+    taps = normalize_taps(raw, keys=("last_upd_tms",))
+    return taps.withColumn("arrived", F.to_date(F.coalesce(strict_text_timestamp(F.col("last_upd_tms")), F.col("ts")))).drop("last_upd_tms")
+
+
+def trip_history(taps: DataFrame) -> DataFrame:
+    """All trips ever known, with the arrival date ``valid_from`` that brought each and the one, ``valid_to``, that took it
+    away again (null if it still holds). The trips known on a date are those of ``pair_next_exit`` over all taps that had
+    arrived by then.
+
+    A card's day is paired once for each date on which taps of that day arrived, mostly one."""
+    day = F.to_date("ts")
+    events = taps.where(F.col("code").isin(ENTRY, EXIT)).withColumn("_day", day)
+    dates = F.sort_array(F.collect_set("arrived").over(Window.partitionBy("ticket_id", "_day")))
+    version = F.transform("dates", lambda d, k: F.struct(d.alias("known"), F.get("dates", k - 1).alias("before"), F.get("dates", k + 1).alias("after")))
+    later = F.filter("versions", lambda v: v["known"] >= F.col("arrived"))
+    known = events.withColumn("dates", dates).withColumn("versions", version).select("*", F.inline(later)).drop("dates", "versions", "arrived", "_day")
+    trips = pair_next_exit(known, keys=("known", "before", "after"))
+    same = Window.partitionBy(*TRIP_COLUMNS).orderBy("known")
+    trips = trips.withColumn("comes", F.col("before").isNull() | ~F.lag("known").over(same).eqNullSafe(F.col("before")))
+    trips = trips.withColumn("gone", F.when(~F.lead("known").over(same).eqNullSafe(F.col("after")), F.col("after")))
+    onwards = same.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    trips = trips.withColumn("valid_to", F.first("gone", ignorenulls=True).over(onwards))
+    return trips.where("comes").select(*TRIP_COLUMNS, F.col("known").alias("valid_from"), "valid_to")
+
+
+def trip_changes(history: DataFrame) -> DataFrame:
+    """Trips that each arrival date adds or removes."""
+    change = lambda date, what: F.struct(F.col(date).alias("arrived"), F.lit(what).alias("change"))
+    changes = history.select(F.explode(F.array(change("valid_from", "added"), change("valid_to", "removed"))).alias("c"), *TRIP_COLUMNS)
+    return changes.where(F.col("c.arrived").isNotNull()).select("c.*", *TRIP_COLUMNS)
+
+
 def pair_by_sequence(taps: DataFrame) -> DataFrame:
     """Older pairing: per ticket and day, the n-th entry with the n-th exit, both numbered by time, then gate,
     then ticket type (so that tied rows number the same way every run).

@@ -144,7 +144,9 @@ def corridor_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.shortest_routes(load_network(spark, data_dir).edges)
+    """The first of each pair's searched routes is its shortest."""
+    first = raw_routes(spark, data_dir).where("rank = 0")
+    return first.select("origin", "dest", "cost_s", (F.size("nodes") - 1).alias("hops"), "nodes")
 
 
 def k_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from metroflow.functions.ranks import greatest_rows, upper_median
 from metroflow.operators import flows as FL
 from metroflow.operators import route_repair as RR
 from metroflow.operators import routes as R
+from metroflow.operators import vulnerability
 from metroflow.operators.trips import station_trips
 from metroflow.params import DEFAULT, Params
 from metroflow.plans.assignment import PAIR, ROUTE, mapped_demand, static_model
@@ -55,12 +56,16 @@ def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_closure(mapped_demand(spark, data_dir), raw_routes(spark, data_dir), pruned_routes(spark, data_dir), edges, closed)
 
 
-def compare_journey_times(trips_df: DataFrame, crosswalk: DataFrame, profile: DataFrame) -> DataFrame:
-    """Observed median and modelled mean journey time of every pair that has both trips and routes.
-
-    Trips last from tap to tap. A pair's modelled time is the mean over its routes, weighted by their shares."""
+def observed_times(trips_df: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Number of trips and median seconds from tap to tap, per pair of stations."""
     seconds = F.unix_seconds("out_time") - F.unix_seconds("in_time")
-    observed = upper_median(station_trips(trips_df, crosswalk).select(*PAIR, seconds.alias("observed_s")), PAIR, "observed_s", "trips")
+    return upper_median(station_trips(trips_df, crosswalk).select(*PAIR, seconds.alias("observed_s")), PAIR, "observed_s", "trips")
+
+
+def compare_journey_times(trips_df: DataFrame, crosswalk: DataFrame, profile: DataFrame) -> DataFrame:
+    """Observed median and modelled mean journey time of every pair that has both trips and routes. A pair's modelled time
+    is the mean over its routes, weighted by their shares."""
+    observed = observed_times(trips_df, crosswalk)
     routes = profile.select(*ROUTE, "share", "exit_off").distinct()
     modelled = routes.groupBy(*PAIR).agg((F.sum(F.col("share") * F.col("exit_off")) / F.sum("share")).alias("modelled_s"))
     return observed.join(modelled, PAIR).select(
@@ -74,6 +79,47 @@ def journey_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_journey_times(trips(spark, data_dir), net.crosswalk, static_model(spark, data_dir).profile)
 
 
+def time_gaps(pairs: DataFrame, first: float, last: float, steps: int) -> DataFrame:
+    """Gap between observed and modelled journey times for thetas from ``first`` to ``last``: the root of the mean squared
+    difference, each pair weighted by its trips. ``pairs`` have ``trips``, ``observed_s`` and ``routes``, each with its cost
+    relative to the pair's best and its seconds."""
+    tried = pairs.withColumn("theta", F.explode(F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda k: first + k * (last - first) / steps)))
+    weight = lambda r: F.exp(-F.col("theta") * (r["cost"] - 1))
+    total = lambda term: F.aggregate("routes", F.lit(0.0), lambda a, r: a + term(r))
+    modelled = total(lambda r: weight(r) * r["seconds"]) / total(weight)
+    error = F.col("trips") * F.pow(F.col("observed_s") - modelled, F.lit(2))
+    return tried.groupBy("theta").agg(F.sqrt(F.sum(error) / F.sum("trips")).alias("gap_s"), F.sum("trips").alias("trips"))
+
+
+def fit_theta(pairs: DataFrame, default: float = 3.0, most: float = 20.0) -> DataFrame:
+    """The theta from 0 to ``most`` with the smallest gap, beside the gap at ``default``; no row without pairs. A coarse pass
+    over the whole range is followed by a fine one around its best value."""
+    spark = pairs.sparkSession
+    columns = "theta double, gap_s double, default_gap_s double, trips long"
+    usual = time_gaps(pairs, default, default + 1, 1).where(F.col("theta") == default).collect()
+    if not usual:
+        return spark.createDataFrame([], columns)
+    least = lambda rows: min(rows, key=lambda r: (r.gap_s, r.theta))
+    best = least(usual + time_gaps(pairs, 0.0, most, 400).collect())
+    found = least([best, *time_gaps(pairs, max(0.0, best.theta - most / 400), min(most, best.theta + most / 400), 100).collect()])
+    return spark.createDataFrame([(found.theta, found.gap_s, usual[0].gap_s, found.trips)], columns)
+
+
+def fit_route_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole calibration job: the theta of the route-choice logit whose journey times fit those seen at the gates best."""
+    net, model = load_network(spark, data_dir), static_model(spark, data_dir)
+    lasting = model.profile.select(*ROUTE, F.col("exit_off").cast("double").alias("seconds")).distinct()
+    costed = model.routes.select(*ROUTE, (F.col("cost_min") / F.col("min_cost_min")).alias("cost")).join(lasting, ROUTE)
+    routes = costed.groupBy(*PAIR).agg(F.collect_list(F.struct("cost", "seconds")).alias("routes"))
+    return fit_theta(stored(spark, observed_times(trips(spark, data_dir), net.crosswalk).join(routes, PAIR), "timed_pairs"))
+
+
+def section_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole vulnerability study: every section closed in turn."""
+    net = load_network(spark, data_dir)
+    return vulnerability.section_criticality(mapped_demand(spark, data_dir), net.edges, net.stations)
+
+
 def peak_sources(ride_flows: DataFrame, shares: DataFrame) -> DataFrame:
     """Each line's busiest section and bucket of every day, and the pairs whose passengers ride it then.
 

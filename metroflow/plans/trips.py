@@ -81,6 +81,16 @@ def demand_snapshot(spark: SparkSession, data_dir: str, start: str = "2024-03-11
     return T.demand_snapshot(found, crosswalk, middle)
 
 
+def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole upkeep job: the trips that each day's tap uploads add to or remove from those known before. All trips are stored
+    by entry day with the arrival dates between which they hold, so the trips known on any date can be read from them."""
+    prepare(spark)
+    history = T.trip_history(T.arrived_taps(read_table(spark, data_dir, "fare_taps")))
+    out = run_dir(spark, "trip_history")
+    write_by_day(history.withColumn("day", F.to_date("in_time")), out)
+    return T.trip_changes(spark.read.schema(history.schema).parquet(out))
+
+
 def unpaired_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and exits that end up in no trip, with the reason."""
     prepare(spark)
@@ -152,8 +162,12 @@ def write_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_period(demand: DataFrame, period: str = "24_3_1") -> DataFrame:
-    """Stored demand rows of one week period, unchanged; rows without a parseable time belong to none."""
-    return demand.where(week_period(strict_text_timestamp(F.col("in_time"))) == F.lit(period))
+    """Stored demand rows of one week period, unchanged; rows without a parseable time belong to none. The period is also a
+    plain range of the time text, so that the scan can skip all other weeks."""
+    year, month, week = map(int, period.split("_"))
+    start = f"{2000 + year}-{month:02}-"
+    days = F.col("in_time").between(f"{start}{7 * week:02}", f"{start}{7 * week + 6:02} 23:59:59")
+    return demand.where(days).where(week_period(strict_text_timestamp(F.col("in_time"))) == F.lit(period))
 
 
 def read_demand_period(spark: SparkSession, data_dir: str, period: str = "24_3_1") -> DataFrame:

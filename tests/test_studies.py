@@ -10,10 +10,10 @@ import small_network as net
 from metroflow.functions.ranks import greatest_rows, upper_median
 from metroflow.operators import assign as A
 from metroflow.operators import flows as FL
-from metroflow.operators import route_repair, routes as R
+from metroflow.operators import route_repair, routes as R, trips as T, vulnerability
 from metroflow.plans.assignment import simple_route_shares
 from metroflow.plans.network import extend_route_table
-from metroflow.plans.studies import compare_closure, compare_journey_times, peak_sources
+from metroflow.plans.studies import compare_closure, compare_journey_times, fit_theta, peak_sources
 
 ROUTE = ["origin", "dest", "rank", "nodes", "cost_s", "transfers"]
 
@@ -119,3 +119,57 @@ def test_entry_classes_change_no_flow(spark):
         value = lambda d: {tuple(map(str, (x.bucket_start, *(x[k] for k in keys)))): sum(v for v in x if isinstance(v, float)) for x in table(d).collect()}
         assert value(classes) == pytest.approx(value(demand))
     assert classes.count() == A.entry_classes(demand.union(demand), profile).count() < demand.count()
+
+
+def test_each_closure_equals_a_search_without_the_section(spark):
+    names = {1: "p", 2: "x", 3: "q", 4: "y", 5: "r", 6: "x", 7: "s", 8: "y", 9: "t"}
+    stations = spark.createDataFrame(list(names.items()), "station_id int, station_name string")
+    wanted = {(1, 9): 2.5, (9, 1): 1.0, (6, 5): 4.0, (2, 6): 8.0, (5, 7): 0.5}
+    demand = _demand(spark, (1, 9, "2024-01-01 08:00:00", 1.5), *[(*p, "2024-01-01 08:00:00", n - (p == (1, 9)) * 1.5) for p, n in wanted.items()])
+
+    def cost(rows, a, b):
+        paths = net.all_simple_paths(rows)
+        ends = [[p for p, name in names.items() if name == names[x]] for x in (a, b)]
+        return min((0 if x == y else paths[x, y][0][0] for x in ends[0] for y in ends[1] if x == y or (x, y) in paths), default=None)
+
+    rows, expected = net.edge_rows(), {}
+    for closed in (r for r in rows if not r[5]):
+        change = {p: (cost(rows, *p), cost([r for r in rows if r is not closed], *p)) for p in wanted}
+        lost = [p for p, (before, after) in change.items() if after is None]
+        late = {p: after - before for p, (before, after) in change.items() if after is not None and after > before}
+        expected[closed[:2]] = (len(lost), sum(wanted[p] for p in lost), sum(wanted[p] for p in late), sum(wanted[p] * s / 60 for p, s in late.items()))
+    found = {(r.src, r.dst): tuple(r)[3:] for r in vulnerability.section_criticality(demand, net.edges(spark), stations).collect()}
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in found)
+
+
+def test_theta_fits_the_times_it_made(spark):
+    routes = {(1, 2): [(1.0, 600.0), (1.2, 900.0)], (1, 3): [(1.0, 500.0), (1.1, 400.0), (1.5, 2000.0)]}
+    modelled = lambda rs, theta: sum(math.exp(-theta * c) * t for c, t in rs) / sum(math.exp(-theta * c) for c, _ in rs)
+    schema = "origin int, dest int, trips long, observed_s double, routes array<struct<cost double, seconds double>>"
+    pairs = spark.createDataFrame([(*p, k, modelled(rs, 7.3), rs) for k, (p, rs) in enumerate(routes.items(), 1)], schema)
+    (row,) = fit_theta(pairs).collect()
+    assert row.theta == pytest.approx(7.3, abs=0.002) and row.gap_s < 0.1 and row.trips == 3
+    gap = math.sqrt(sum(k * (modelled(rs, 3.0) - modelled(rs, 7.3)) ** 2 for k, rs in enumerate(routes.values(), 1)) / 3)
+    assert row.default_gap_s == pytest.approx(gap)
+    assert fit_theta(pairs.limit(0)).collect() == []
+
+
+def test_trip_changes_replay_to_what_is_known(spark):
+    r = random.Random(8)
+    taps = [(r.choice("ab"), r.choice(["1", None]), f"2024-03-0{r.choice([5, 6])} 08:{r.randint(0, 20):02}:00", r.choice([21, 22]), r.choice(["5", "6", None]), f"2024-03-{r.randint(6, 9):02}") for _ in range(60)]
+    table = _times(spark.createDataFrame(taps + taps[:9], "ticket_id string, ticket_type string, ts string, code int, gate_id string, arrived string"), "ts")
+    table = table.withColumn("arrived", F.col("arrived").cast("date"))
+    changes = [tuple(map(str, c)) for c in T.trip_changes(T.trip_history(table)).collect()]
+    assert len(changes) == len(set(changes)) and {c[1] for c in changes} == {"added", "removed"}
+    known = set()
+    for day in (f"2024-03-{d:02}" for d in range(6, 10)):
+        gone, new = ({c[2:] for c in changes if c[:2] == (day, what)} for what in ("removed", "added"))
+        assert gone <= known and not new & known
+        known = known - gone | new
+        assert known == {tuple(map(str, t)) for t in T.pair_next_exit(table.where(F.col("arrived") <= day).drop("arrived")).collect()}
+
+
+def test_arrival_falls_back_to_the_tap(spark):
+    columns = "ticket_id string, ticket_type string, txn_date string, txn_time string, trans_code string, txn_station_id string, last_upd_tms string"
+    rows = [("a", "1", "20240305", "080000", "21", "5", upload) for upload in ("2024-03-07 01:00:00", None, "2024-03-07", "2024-13-07 01:00:00")]
+    assert [str(r.arrived) for r in T.arrived_taps(spark.createDataFrame(rows, columns)).collect()] == ["2024-03-07"] + ["2024-03-05"] * 3
