@@ -196,4 +196,5 @@ REFERENCE_SQL = {
     "write_trips_by_day": "TRIPS_BY_DAY_SQL",
     "read_demand_period": "DEMAND_PERIOD_SQL",
     "unpaired_taps": "UNPAIRED_TAPS_SQL",
+    "demand_snapshot": "SNAPSHOT_SQL",
 }

@@ -92,6 +92,15 @@ SELECT in_gate AS origin, to_timestamp(floor((epoch(in_time) + 450) / 900) * 900
 FROM trips GROUP BY ALL
 """
 
+SNAPSHOT_SQL = WITH_TRIPS + """,
+crosswalk AS (SELECT DISTINCT gate_id, station_id FROM gates JOIN stations USING (station_name, line_name))
+SELECT o.station_id AS origin, d.station_id AS dest, TIMESTAMP '2024-03-11 08:00:00' AS in_bucket,
+  to_timestamp(floor((epoch(out_time) + 450) / 900) * 900)::TIMESTAMP AS out_bucket, COUNT(*) AS passengers
+FROM trips JOIN crosswalk o ON o.gate_id = in_gate JOIN crosswalk d ON d.gate_id = out_gate
+WHERE o.station_id <> d.station_id AND in_time >= TIMESTAMP '2024-03-11 07:52:30' AND in_time < TIMESTAMP '2024-03-11 08:07:30'
+GROUP BY ALL
+"""
+
 OD_TABLE_SQL = WITH_TRIPS + """
 SELECT in_gate AS origin, time_bucket(INTERVAL 15 MINUTE, in_time) AS in_bucket,
   out_gate AS dest, time_bucket(INTERVAL 15 MINUTE, out_time) AS out_bucket, COUNT(*) AS passengers,
