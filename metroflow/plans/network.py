@@ -1,7 +1,7 @@
 """Network and route-table jobs over one data folder.
 
 The network and its route tables depend only on the fixed network tables and the parameters, so they are built
-once per session, data folder and parameter set and kept as checkpointed tables in the shared checkpoint folder;
+once per session, state of the tables and parameter set and kept as checkpointed tables in the shared checkpoint folder;
 every assignment job reuses them instead of searching again.
 """
 
@@ -21,10 +21,22 @@ from metroflow.sources.tables import read_table
 _BUILT: dict = {}
 
 
+NETWORK_TABLES = ["stations", "gates", "track_sections", "timetable", "rolling_stock", "surcharges"]
+
+
+def _tables_as_of(spark: SparkSession, data_dir: str) -> tuple:
+    """When each network table was last changed, and its size; null for tables that are not there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(data_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    places = [path(f"{data_dir.rstrip('/')}/{t}.parquet") for t in NETWORK_TABLES]
+    found = [store.getFileStatus(p) if store.exists(p) else None for p in places]
+    return tuple(f and (f.getModificationTime(), f.getLen()) for f in found)
+
+
 def _once(spark: SparkSession, key: tuple, build):
     """Materialise ``build()`` once per application and key as a reliable checkpoint (lineage cut, survives
-    executor loss)."""
-    full = (spark.sparkContext.applicationId,) + key
+    executor loss). The key begins with the data folder; after a change to its network tables, it is built anew."""
+    full = (spark.sparkContext.applicationId, _tables_as_of(spark, key[0])) + key
     if full not in _BUILT:
         prepare(spark)
         _BUILT[full] = build().checkpoint(eager=True)

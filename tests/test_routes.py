@@ -2,6 +2,7 @@
 
 import small_network as net
 from metroflow.operators import routes as R
+from metroflow.plans import network
 
 
 def _by_pair(df):
@@ -92,3 +93,13 @@ def test_trim_prune_and_catalog(spark):
     legs = {(r.route_id, r.leg): r for r in R.route_legs(R.route_catalog(R.prune_routes(R.legal_routes(raw, e)), e)).collect()}
     assert (legs[("100110090", 0)].board, legs[("100110090", 0)].alight, legs[("100110090", 0)].ride_s) == (1, 2, 120)
     assert (legs[("100110090", 1)].board, legs[("100110090", 1)].alight, legs[("100110090", 1)].line) == (6, 9, "B")
+
+
+def test_changed_tables_are_built_anew(spark, scratch):
+    built = []
+    build = lambda: built.append(1) or spark.range(1)
+    for n, expected in ((1, 1), (None, 1), (2, 2)):
+        if n:
+            spark.range(n).write.mode("overwrite").parquet(f"{scratch}/changing/stations.parquet")
+        network._once(spark, (f"{scratch}/changing", "test"), build)
+        assert len(built) == expected
