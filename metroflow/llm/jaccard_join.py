@@ -9,7 +9,9 @@
    still reach the required overlap are looked up in the long lists by binary search (DivideSkip).
 
 The search skips documents already known to be connected, so a large group of near copies costs about one search per
-document. Large neighbourhoods are cut into slices and every pair of slices is searched in a task of its own.
+document. A neighbourhood with many elements is cut into slices. First each slice is searched in a task of its own,
+together with the first slice, which connects most near copies. Then only the documents outside the neighbourhood's
+largest group are searched for in the other slices, so a large group is not copied once for each of its slices.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.components import components
@@ -28,8 +30,8 @@ from metroflow.session import stored
 
 #: Sizes in one class differ by this factor at most; all of a class are dealt over equally many parts.
 STEP = 1.5
-#: Documents per slice of a neighbourhood.
-SLICE = 1500
+#: Set elements per slice of a neighbourhood; a larger set is a slice of its own or shares one.
+SLICE = 300_000
 #: Texts hashed at once.
 BATCH = 200
 
@@ -62,10 +64,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def search(sets: list[np.ndarray], queries: int, percent: int) -> list[tuple[int, int]]:
+def search(sets: list[np.ndarray], queries: int, percent: int, groups: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar sets, by index; ``queries``: search only for the first so many, among all.
 
-    Pairs that earlier links connect already are left out."""
+    Pairs that earlier links connect already, or that are of one group in ``groups``, are left out."""
     elements, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(inverse, kind="stable")
@@ -73,7 +75,7 @@ def search(sets: list[np.ndarray], queries: int, percent: int) -> list[tuple[int
     lists = np.split(owner[order], ends[:-1])
     of = np.split(inverse, np.cumsum([len(s) for s in sets])[:-1])
     sizes = np.array([len(s) for s in sets])
-    root = np.arange(len(sets))
+    root = np.arange(len(sets)) if groups is None else np.unique(groups, return_inverse=True)[1]
     links = []
     for q in range(queries):
         n = len(of[q])
@@ -117,24 +119,64 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "d
                 yield pd.DataFrame({"id": rows["id"], "n": [len(s) for s in sets], "whole": whole, "keys": [part_keys(s, percent).astype(np.int64) for s in sets]})
 
     described = stored(spark, texts.mapInPandas(describe, "id long, n long, whole long, keys array<long>"), "shingle_sets")
-    classes = stored(spark, described.filter("n > 0").groupBy("whole").agg(F.min("id").alias("first")), "set_classes")
-    keys = described.select("id", F.explode("keys").alias("key")).join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    near = keys.withColumn("first", F.min("id").over(Window.partitionBy("key"))).filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    near = stored(spark, components(near), "neighbourhoods")
+    classes = described.filter("n > 0").groupBy("whole").agg(F.min(F.struct("id", "n", "keys")).alias("least"))
+    classes = stored(spark, classes.select("whole", F.col("least.id").alias("first"), "least.n", "least.keys"), "set_classes")
+    found = _search_neighbourhoods(texts, _neighbourhoods(classes), width, percent)
+    joined = components(found).select(F.col("id").alias("first"), "component")
+    named = described.select("id", "n", "whole").join(classes.select("whole", "first"), "whole", "left").join(joined, "first", "left")
+    return named.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
+
+
+def _neighbourhoods(classes: DataFrame) -> DataFrame:
+    """``id``, ``n`` and ``component`` of the classes that share a part with another, over any number of steps."""
+    spark = classes.sparkSession
+    keys = classes.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
+    # Both sides of the join may be split among tasks where many classes share a part.
+    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a < last").select("key", "a")
+    near = keys.join(stored(spark, shared, "shared_parts"), "key").filter("id <> a").select("a", F.col("id").alias("b"))
+    return stored(spark, components(near).join(classes.select(F.col("first").alias("id"), "n"), "id"), "neighbourhoods")
+
+
+def _search_neighbourhoods(texts: DataFrame, near: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all similar sets of each neighbourhood."""
+    spark = texts.sparkSession
 
-    slices = near.groupBy("component").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
-    placed = near.join(slices, "component").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
-    # Every slice meets every other and itself once: pairs (i, j) with i <= j.
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    placed = placed.select("id", "component", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"), (F.col("slice") <= F.col("other")).alias("asks"))
+    def as_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), BATCH):
+                rows = frame.iloc[at : at + BATCH]
+                yield rows.drop(columns="text").assign(elements=[s.tobytes() for s in shingle_sets(list(rows["text"]), width)])
 
     def search_group(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["asks", "id"], ascending=[False, True])
-        ids = frame["id"].to_numpy()
-        sets = [s for at in range(0, len(frame), BATCH) for s in shingle_sets([t or "" for t in frame["text"].iloc[at : at + BATCH]], width)]
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in search(sets, int(frame["asks"].sum()), percent)], columns=["a", "b"], dtype="int64")
-
-    found = texts.join(placed, "id").groupBy("component", "i", "j").applyInPandas(search_group, "a long, b long")
-    joined = components(found).select(F.col("id").alias("first"), "component")
-    named = described.select("id", "n", "whole").join(classes, "whole", "left").join(joined, "first", "left")
-    return named.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
+        ids, sets = frame["id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in frame["elements"]]
+        links = search(sets, int(frame["asks"].sum()), percent, frame["group"].to_numpy())
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+
+    def searched(members: DataFrame) -> DataFrame:
+        members = members.select("component", "i", "j", "id", "group", "asks", "elements")
+        return stored(spark, members.groupBy("component", "i", "j").applyInPandas(search_group, "a long, b long"), "set_links")
+
+    def sliced(members: DataFrame, slice_name: str, count_name: str) -> DataFrame:
+        slices = members.groupBy("component").agg(F.ceil(F.sum("n") / SLICE).cast("int").alias(count_name))
+        return members.join(slices, "component").withColumn(slice_name, F.pmod(F.xxhash64("id"), F.col(count_name)).cast("int"))
+
+    sets = texts.join(sliced(near, "slice", "slices"), "id").mapInPandas(as_sets, "id long, component long, n long, slices int, slice int, elements binary")
+    sets = stored(spark, sets, "near_sets")
+    every = F.sequence(F.lit(0), F.col("slices") - 1)
+    first = sets.withColumn("i", F.explode(F.when(F.col("slice") == 0, every).otherwise(F.array("slice")))).withColumn("j", F.lit(0))
+    found = searched(first.withColumn("asks", F.col("slice") == F.col("i")).withColumn("group", F.col("id")))
+
+    large = sets.filter("slices > 2")
+    if large.isEmpty():
+        return found
+    grouped = large.select("id", "component", "n", "slices", "slice").join(components(found).toDF("id", "linked"), "id", "left")
+    grouped = stored(spark, grouped.withColumn("group", F.coalesce("linked", "id")).drop("linked"), "set_groups")
+    main = grouped.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
+    # The first slice has met all others.
+    rest = stored(spark, sliced(grouped.join(main, "component").filter("group <> main and slice > 0"), "i", "parts"), "sets_apart")
+    asking = rest.withColumn("j", F.explode(F.sequence(F.lit(1), F.col("slices") - 1))).select("id", "component", "group", "i", "j", F.lit(True).alias("asks"))
+    parts = rest.select("component", "parts").distinct()
+    asked = grouped.filter("slice > 0").join(parts, "component").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = asked.select("id", "component", "group", "i", F.col("slice").alias("j"), F.lit(False).alias("asks"))
+    return found.union(searched(asking.union(asked).join(large.select("id", "elements"), "id")))

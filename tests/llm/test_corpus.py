@@ -239,3 +239,17 @@ def test_empty_tables(spark, job):
         "quality": lambda: quality_rules.quality(docs, spark.createDataFrame([], "doc_id long, quality int")),
     }
     assert run[job]().count() == 0
+
+
+def test_groups_over_many_slices_equal_one_slice(spark, monkeypatch):
+    base, texts = _words(1, 60), []
+    r = random.Random(8)
+    # One group of near copies, and pairs of copies that share parts with it but too few to link.
+    for _ in range(60):
+        k = r.randrange(50)
+        texts.append(" ".join(base[:k] + _words(r.random(), 1) + base[k + 1 :]))
+    texts += [" ".join(_words(9, k) + base[k:] + _words(r.random(), 1)) for k in range(6, 60, 8) for _ in range(2)]
+    whole = {x.doc_id: x.component_id for x in jaccard_join.link(_docs(spark, texts), 3, 80).collect()}
+    monkeypatch.setattr(jaccard_join, "SLICE", 400)
+    assert {x.doc_id: x.component_id for x in jaccard_join.link(_docs(spark, texts), 3, 80).collect()} == whole
+    assert 1 < len(set(whole.values())) < 30
