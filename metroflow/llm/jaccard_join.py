@@ -161,7 +161,9 @@ def _search_neighbourhoods(texts: DataFrame, near: DataFrame, width: int, percen
         slices = members.groupBy("component").agg(F.ceil(F.sum("n") / SLICE).cast("int").alias(count_name))
         return members.join(slices, "component").withColumn(slice_name, F.pmod(F.xxhash64("id"), F.col(count_name)).cast("int"))
 
-    sets = texts.join(sliced(near, "slice", "slices"), "id").mapInPandas(as_sets, "id long, component long, n long, slices int, slice int, elements binary")
+    # Stored, so that the planner knows how few they may be and need not move all texts.
+    placed = stored(spark, sliced(near, "slice", "slices"), "set_slices")
+    sets = texts.join(placed, "id").mapInPandas(as_sets, "id long, component long, n long, slices int, slice int, elements binary")
     sets = stored(spark, sets, "near_sets")
     every = F.sequence(F.lit(0), F.col("slices") - 1)
     first = sets.withColumn("i", F.explode(F.when(F.col("slice") == 0, every).otherwise(F.array("slice")))).withColumn("j", F.lit(0))
