@@ -99,6 +99,7 @@ class PieceCodec:
         """Ids of the whole text, each as four little-endian bytes, without begin and end."""
         if not text:
             return b""
+        text = text.replace(SPACE, " ")  # the vocabulary cannot tell the two apart
         spaced = text.replace("\n", " \n")
         if "  " not in spaced and spaced[0] != " " and spaced[-1] != " ":
             words = spaced.split(" ")  # the common case: single spaces only
