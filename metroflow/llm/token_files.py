@@ -119,8 +119,9 @@ class WordEncoder:
     def _split(word: bytes) -> tuple[str, str]:
         text = word.decode()
         stem, end = (text[:-1], text[-1]) if text.endswith(_SIMPLE_END) else (text, "")
-        # Simple letters may drop their case here; others are left to the library's own rules.
-        return (stem.lower(), end) if stem.isalpha() and max(stem) < "ƀ" else (text, "")
+        # Simple letters may drop their case here; others, such as a capital that becomes a letter and a mark, are left
+        # to the library's own rules.
+        return (stem.lower(), end) if stem.isalpha() and max(stem) < "Ā" else (text, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit or 32-bit integers."""
