@@ -61,10 +61,12 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(totals / totals.sum(axis=1, keepdims=True)) if languages else totals
 
 
-def _shares(counts: Column, prior: Column) -> Column:
-    """Counts by language, or null for none, as shares, smoothed by prior shares."""
-    total = F.coalesce(F.aggregate(F.map_values(counts), F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
-    return F.transform(prior, lambda p, k: (F.coalesce(F.try_element_at(counts, k), F.lit(0.0)) + SMOOTHING * p) / (total + SMOOTHING))
+def _shares(counts: Column, prior: Column, own: Column) -> Column:
+    """Counts by language, or null for none, as shares, smoothed by prior shares. ``own`` is the language under which
+    the text itself was counted, or null; it is taken out, or a text would support its own verdict."""
+    total = F.aggregate(F.map_values(counts), F.lit(0.0), lambda a, b: a + b) - own.isNotNull().cast("double")
+    others = lambda k: F.coalesce(F.try_element_at(counts, k), F.lit(0.0)) - F.coalesce(own == k, F.lit(False)).cast("double")
+    return F.when(counts.isNull(), prior).otherwise(F.transform(prior, lambda p, k: (others(k) + SMOOTHING * p) / (total + SMOOTHING)))
 
 
 def identify(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
@@ -97,10 +99,11 @@ def identify(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
         counts = sure.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias(f"_{c}"), "best").agg(F.count("*").cast("double").alias("n"))
         counts = counts.groupBy(f"_{c}").agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias(f"n_{c}"))
         joined = joined.join(counts, F.col(c) == F.col(f"_{c}"), "left").drop(f"_{c}")
-    joined = joined.withColumn("by_site", _shares(F.col("n_site"), shares))
-    joined = joined.withColumn("prior", _shares(F.col("n_host"), F.col("by_site")))
+    own = F.when(F.col("triples") >= LEAST_TRIPLES, F.col("best"))
+    joined = joined.withColumn("by_site", _shares(F.col("n_site"), shares, own))
+    joined = joined.withColumn("prior", _shares(F.col("n_host"), F.col("by_site"), own))
     for c in ("declared", "suffix"):  # how much likelier than usual each language is with this value
-        joined = joined.withColumn(f"by_{c}", F.zip_with(_shares(F.col(f"n_{c}"), shares), shares, lambda a, b: a / b))
+        joined = joined.withColumn(f"by_{c}", F.zip_with(_shares(F.col(f"n_{c}"), shares, own), shares, lambda a, b: a / b))
     total = F.expr("transform(scores, (s, k) -> s + ln(prior[k]) + ln(by_declared[k]) + ln(by_suffix[k]))")
     joined = joined.withColumn("total", total).withColumn("top", F.array_max("total"))
     joined = joined.withColumn("probability", 1 / F.aggregate("total", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("top"))))
@@ -123,5 +126,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
-    """Plain documents: their ``lang`` is what they declare, their ``source`` takes the place of a host."""
-    return docs.select("doc_id", "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit(None).cast("string").alias("site"))
+    """Plain documents: their ``source`` takes the place of a host. They declare nothing: ``lang`` trains the model, and
+    a wrong label must not support itself."""
+    none = F.lit(None).cast("string")
+    return docs.select("doc_id", "text", none.alias("declared"), none.alias("suffix"), F.col("source").alias("host"), none.alias("site"))
