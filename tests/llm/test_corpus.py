@@ -253,3 +253,52 @@ def test_groups_over_many_slices_equal_one_slice(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SLICE", 400)
     assert {x.doc_id: x.component_id for x in jaccard_join.link(_docs(spark, texts), 3, 80).collect()} == whole
     assert 1 < len(set(whole.values())) < 30
+
+
+def test_pieces_of_random_texts_equal_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    file = f"{VOCABULARIES}/piece_bpe_32k.model"
+    library, codec, r = SentencePieceProcessor(model_file=file), piece_codec.PieceCodec(file), random.Random(2)
+    texts = ["".join(r.choices(["x", "the", "É", " ", "  ", "\u2581", "\n", ".", "7", "日", "\t"], k=r.randint(0, 9))) for _ in range(20_000)]
+    for text, ids in zip(texts, library.encode(texts)):
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == ids, repr(text)
+
+
+def test_word_ids_of_random_texts_equal_the_library():
+    from tokenizers import Tokenizer
+
+    file = f"{VOCABULARIES}/word_bpe_49k.json"
+    library, encoder, r = Tokenizer.from_file(file), token_files.WordEncoder(file), random.Random(4)
+    letters = [*"abzABZ", *map(chr, range(0xA0, 0x180)), "İ", "ß", "日", "\u0307", " ", " ", ",", ".", "!", "'", "1"]
+    texts = ["".join(r.choices(letters, k=r.randint(0, 9))) for _ in range(20_000)]
+    for text, code, ids in zip(texts, encoder.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(code, encoder.kind).tolist() == ids.ids, repr(text)
+
+
+def test_long_documents_are_likelier_in_a_mix(spark):
+    # Source "a" is cut to two thirds; one document is longer than all that its source may take.
+    rows = [(i, " ".join(["w"] * (10 if i % 4 else 90)), None, "ab"[i % 8 > 3], 0) for i in range(4000)]
+    rows += [(5000 + i, " ".join(["w"] * (3 if i else 4000)), None, "c", 0) for i in range(900)]
+    mixed = source_mix.mix(spark.createDataFrame(rows, DOCS), weights=(2, 4, 1)).collect()
+    share = {size: np.mean([r.copies for r in mixed if r.source == "a" and r.size == size]) for size in (10, 90)}
+    assert share[10] < share[90] <= 1
+    for source in "abc":
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 90
+
+
+def test_repeated_documents_keep_columns_of_any_name(spark):
+    docs = _docs(spark, ["a b", None, "", "c d e"]).selectExpr("*", "7 as copies", "8 as size", "'x' as target")
+    found = source_mix.repeat_documents(docs)
+    assert found.columns == docs.columns and {r.copies for r in found.collect()} == {7}
+
+
+def test_a_text_does_not_vote_for_itself(spark):
+    model = language_id.train(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string"))
+    text, schema = "the cat and die Katze", "doc_id long, text string, declared string, suffix string, host string, site string"
+    alone, hosted = (
+        language_id.identify(spark.createDataFrame([(0, text, None, None, host, None), (1, "der Hund", None, None, None, None)], schema), model).filter("doc_id = 0").first()
+        for host in (None, "x.org")
+    )
+    assert np.isclose(alone.probability, hosted.probability)
