@@ -1,11 +1,12 @@
 """Groups of near-equal embeddings by product quantisation over inverted lists.
 
-Unit vectors go to the inverted list of their nearest centre, and what remains after the centre is coded in a few
-subspaces. A query probes every list that can hold a vector close enough: such a vector lies on its own centre's side
-of the plane between the two centres, so the query is at most the search radius beyond that plane. In a probed list,
-distances come from a table of the query's subspace distances and the codes. A coded distance is off by at most the
-vector's coding error, which is kept with the code, so no close vector is passed over; those that remain are ranked
-by exact cosine in double precision.
+Unit vectors live in the inverted list of their nearest centre, and what remains after the centre is coded in a few
+subspaces. The codes, a few bytes each, travel to every list that is likely to hold a close vector; whole vectors stay in
+their own list. There, distances come from a table of each vector's subspace distances and the codes that arrived. Only
+vectors whose codes look close enough to some vector of the list are fetched and ranked by exact cosine in double precision.
+
+Both choices rest on one estimate: the difference between two close vectors points anywhere, so its part along a given
+direction is hardly ever more than ``SPREAD`` standard deviations, each ``1 / sqrt(dimensions)`` of its length.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from metroflow.session import stored
 #: Vectors the centres and codebooks are fitted on, at most. Every vector is then coded and searched.
 FITTED = 8192
 MOST_LISTS = 1024
+#: Vectors in a list, on average, until there are that many lists.
+LIST_SIZE = 64
+SPREAD = 3
 SUBSPACES = 8
 CODES = 64
-#: Vectors of a list per task, as members and as queries.
+#: Vectors of a list per task, and codes that they are compared with.
 SLICE = 2048
 
 
@@ -60,6 +64,9 @@ class Quantiser:
         rest = sample - self.centres[_nearest(sample, self.centres)]
         self.spans = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [_centres(rest[:, s], CODES, 5) for s in self.spans]
+        self.along = min(1.0, SPREAD / sqrt(sample.shape[1]))
+        gram = self.centres @ self.centres.T
+        self.between = np.sqrt(np.maximum(0, np.diag(gram)[:, None] + np.diag(gram) - 2 * gram))
 
     def code(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each vector."""
@@ -70,20 +77,26 @@ class Quantiser:
         return own, codes, np.linalg.norm(rest - coded, axis=1)
 
     def probes(self, data: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists can hold a vector within ``radius`` of each query."""
-        away = ((data[:, None, :] - self.centres[None]) ** 2).sum(2)
-        own = _nearest(data, self.centres)
-        between = np.linalg.norm(self.centres[own][:, None, :] - self.centres[None], axis=2)
-        return away - away[np.arange(len(data)), own][:, None] <= 2 * between * radius + 1e-9
+        """Which lists are likely to hold a vector within ``radius`` of each vector; its own always is one.
 
-    def distances(self, queries: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from each query to the coded vectors of one list, by table lookup."""
-        rest = queries - self.centres[own]
-        total = np.zeros((len(queries), len(codes)))
-        for k, (s, b) in enumerate(zip(self.spans, self.books)):
-            table = ((rest[:, s][:, None, :] - b[None]) ** 2).sum(2)
-            total += table[:, codes[:, k]]
-        return np.sqrt(total)
+        Such a vector lies beyond the plane between the two centres, so the plane has to be near."""
+        away = (self.centres**2).sum(1) - 2 * data @ self.centres.T
+        own = _nearest(data, self.centres)
+        return away - away[np.arange(len(data)), own][:, None] <= 2 * self.between[own] * radius * self.along + 1e-9
+
+    def close(self, data: np.ndarray, own: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float) -> np.ndarray:
+        """Which of the coded vectors are likely to lie within ``radius`` of any vector, by table lookup."""
+        found = np.zeros(len(codes), bool)
+        most = radius**2 + errors**2 + 2 * self.along * radius * errors + 1e-6
+        for centre in np.unique(own):
+            those = np.flatnonzero(own == centre)
+            rest = data - self.centres[centre]
+            total = np.zeros((len(data), len(those)), np.float32)
+            for k, (s, b) in enumerate(zip(self.spans, self.books)):
+                table = ((rest[:, s] ** 2).sum(1)[:, None] - 2 * rest[:, s] @ b.T + (b**2).sum(1)).astype(np.float32)
+                total += table[:, codes[those, k]]
+            found[those] = (total <= most[those]).any(0)
+        return found
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -111,7 +124,8 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_column: str
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor do vectors of
     different length with each other. Equal vectors are searched once and counted as often as they occur."""
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
+    single = vectors.schema[vector_column].dataType.simpleString() == "array<float>"
+    rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<float>" if single else "array<double>").alias("v"))
     fine = F.coalesce(
         F.exists("v", lambda x: x != 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)
     )
@@ -139,52 +153,66 @@ def _search(distinct: DataFrame, least_cosine: float) -> DataFrame:
     spark = distinct.sparkSession
     sample = distinct.orderBy(F.xxhash64("first")).limit(FITTED).select("v").toPandas()
     size = distinct.count()
-    quantiser = Quantiser(_units(sample["v"]), min(MOST_LISTS, ceil(sqrt(size))))
+    quantiser = Quantiser(_units(sample["v"]), min(MOST_LISTS, ceil(size / LIST_SIZE)))
     radius = sqrt(2 - 2 * least_cosine) + 1e-6
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                rows = frame.iloc[at : at + 500]
+            for at in range(0, len(frame), 1000):
+                rows = frame.iloc[at : at + 1000]
                 data = _units(rows["v"])
-                own, _, _ = quantiser.code(data)
-                query, probed = np.nonzero(quantiser.probes(data, radius))
-                for list_ids, picked, asks in ((own, np.arange(len(rows)), False), (probed, query, True)):
-                    yield pd.DataFrame({"list": list_ids, "asks": asks, "first": rows["first"].to_numpy()[picked], "copies": rows["copies"].to_numpy()[picked]})
-
-    placed = stored(spark, distinct.mapInPandas(place, "list int, asks boolean, first long, copies long"), "probes")
-    # Long lists are cut into slices of members and of queries; each pair of slices is a task's group.
-    sizes = placed.groupBy("list").agg(
-        F.ceil(F.sum((~F.col("asks")).cast("int")) / SLICE).cast("int").alias("members"), F.ceil(F.sum(F.col("asks").cast("int")) / SLICE).cast("int").alias("queries")
-    ).filter("members > 0")
-    cut = placed.join(sizes, "list").withColumn("slice", F.xxhash64("first"))
-    every = F.when(F.col("asks"), F.col("members")).otherwise(F.col("queries"))
-    cut = cut.withColumn("across", F.explode(F.sequence(F.lit(0), every - 1)))
-    member = F.when(F.col("asks"), F.col("across")).otherwise(F.pmod("slice", "members"))
-    query = F.when(F.col("asks"), F.pmod("slice", "queries")).otherwise(F.col("across"))
-    cut = cut.select("list", member.cast("int").alias("member"), query.cast("int").alias("query"), "asks", "first", "copies")
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        own = int(frame["list"].iloc[0])
-        members, queries = frame[~frame["asks"]], frame[frame["asks"]]
-        if members.empty or queries.empty:
-            return pd.DataFrame({"a": [], "n": [], "b": []})
-        data, ids, copies = _units(members["v"]), members["first"].to_numpy(), members["copies"].to_numpy()
-        _, codes, errors = quantiser.code(data)
-        out = []
-        for at in range(0, len(queries), 256):
-            asked = queries.iloc[at : at + 256]
-            wanted, names = _units(asked["v"]), asked["first"].to_numpy()
-            near = quantiser.distances(wanted, own, codes) - errors[None] <= radius
-            near &= names[:, None] != ids[None]
-            some = near.any(0)
-            exact = np.zeros(near.shape, bool)
-            exact[:, some] = wanted @ data[some].T >= least_cosine
-            near &= exact
-            a, b = np.nonzero(near)
-            asked_counts = near @ copies
-            out.append(pd.DataFrame({"a": names, "n": asked_counts, "b": None})[asked_counts > 0])
-            out.append(pd.DataFrame([(x, 0, y) for x, y in _forest(names[a], ids[b])], columns=["a", "n", "b"]))
+                own, codes, errors = quantiser.code(data)
+                probed = [np.flatnonzero(p) for p in quantiser.probes(data, radius)]
+                codes = [c.tobytes() for c in codes.astype(np.uint8)]
+                yield pd.DataFrame({"first": rows["first"], "copies": rows["copies"], "own": own, "codes": codes, "error": errors, "probed": probed})
+
+    placed = distinct.mapInPandas(place, "first long, copies long, own int, codes binary, error float, probed array<int>")
+    placed = stored(spark, placed, "vector_codes")
+    arrived = placed.select(F.explode("probed").alias("list"), "first", "copies", "own", "codes", "error")
+    # Long lists are cut into slices of vectors and of codes that arrived; each pair of slices is a task's group.
+    sizes = arrived.groupBy("list").agg(
+        F.ceil(F.sum((F.col("list") == F.col("own")).cast("int")) / SLICE).cast("int").alias("homes"), F.ceil(F.count("*") / SLICE).cast("int").alias("guests")
+    ).filter("homes > 0")
+    sizes = stored(spark, sizes, "list_sizes")
+
+    def cut(rows: DataFrame, mine: str, others: str) -> DataFrame:
+        """``rows`` in the slice that their id gives, once for each slice of the other side."""
+        slices = rows.join(sizes, "list").withColumn(f"{mine[:-1]}", F.pmod(F.xxhash64("first"), mine).cast("int"))
+        return slices.withColumn(f"{others[:-1]}", F.explode(F.sequence(F.lit(0), F.col(others) - 1))).drop("homes", "guests")
+
+    group = ["list", "home", "guest"]
+    homes = placed.select(F.col("own").alias("list"), "first", "copies", "probed").join(distinct.select("first", "v"), "first")
+    homes = stored(spark, cut(homes, "homes", "guests"), "list_vectors")
+
+    def scan(home: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
+        if home.empty or guests.empty:
+            return guests.iloc[:0][[*group, "first", "copies", "own"]]
+        codes = np.frombuffer(b"".join(guests["codes"]), np.uint8).reshape(len(guests), -1)
+        data, own, errors = _units(home["v"]), guests["own"].to_numpy(), guests["error"].to_numpy()
+        found = np.zeros(len(guests), bool)
+        for at in range(0, len(data), 512):
+            found |= quantiser.close(data[at : at + 512], own, codes, errors, radius)
+        return guests[found][[*group, "first", "copies", "own"]]
+
+    def compare(home: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"a": [], "n": [], "b": []})]
+        if len(home) and len(guests):
+            data, ids, copies, own = _units(guests["v"]), guests["first"].to_numpy(), guests["copies"].to_numpy(), guests["own"].to_numpy()
+            for at in range(0, len(home), 512):
+                some = home.iloc[at : at + 512]
+                names = some["first"].to_numpy()
+                near = (_units(some["v"]) @ data.T >= least_cosine) & (names[:, None] != ids)
+                a, b = np.nonzero(near)
+                # A vector whose own list the other's codes do not reach learns of the link here.
+                reached = np.zeros((len(some), len(quantiser.centres)), bool)
+                reached[np.repeat(np.arange(len(some)), some["probed"].map(len)), np.concatenate(some["probed"].to_list())] = True
+                back = some["copies"].to_numpy() @ (near & ~reached[:, own])
+                for who, n in ((names, near @ copies), (ids, back)):
+                    out.append(pd.DataFrame({"a": who, "n": n, "b": None})[n > 0])
+                out.append(pd.DataFrame([(x, 0, y) for x, y in _forest(names[a], ids[b])], columns=["a", "n", "b"]))
         return pd.concat(out).astype({"b": "Int64"})
 
-    return cut.join(distinct.select("first", "v"), "first").groupBy("list", "member", "query").applyInPandas(compare, "a long, n long, b long")
+    guests = cut(arrived, "guests", "homes")
+    close = homes.groupBy(group).cogroup(guests.groupBy(group)).applyInPandas(scan, "list int, home int, guest int, first long, copies long, own int")
+    close = stored(spark, close, "close_codes").join(distinct.select("first", "v"), "first")
+    return homes.groupBy(group).cogroup(close.groupBy(group)).applyInPandas(compare, "a long, n long, b long")
