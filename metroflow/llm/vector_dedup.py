@@ -25,9 +25,7 @@ from metroflow.session import stored
 #: Vectors the centres and codebooks are fitted on, at most. Every vector is then coded and searched.
 FITTED = 8192
 MOST_LISTS = 1024
-#: Vectors in a list, on average, until there are that many lists.
-LIST_SIZE = 64
-SPREAD = 3
+SPREAD = 2.5
 SUBSPACES = 8
 CODES = 64
 #: Vectors of a list per task, and codes that they are compared with.
@@ -85,18 +83,18 @@ class Quantiser:
         return away - away[np.arange(len(data)), own][:, None] <= 2 * self.between[own] * radius * self.along + 1e-9
 
     def close(self, data: np.ndarray, own: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float) -> np.ndarray:
-        """Which of the coded vectors are likely to lie within ``radius`` of any vector, by table lookup."""
-        found = np.zeros(len(codes), bool)
-        most = radius**2 + errors**2 + 2 * self.along * radius * errors + 1e-6
-        for centre in np.unique(own):
-            those = np.flatnonzero(own == centre)
-            rest = data - self.centres[centre]
-            total = np.zeros((len(data), len(those)), np.float32)
-            for k, (s, b) in enumerate(zip(self.spans, self.books)):
-                table = ((rest[:, s] ** 2).sum(1)[:, None] - 2 * rest[:, s] @ b.T + (b**2).sum(1)).astype(np.float32)
-                total += table[:, codes[those, k]]
-            found[those] = (total <= most[those]).any(0)
-        return found
+        """Which of the coded vectors are likely to lie within ``radius`` of any vector, by table lookup.
+
+        With centre c and coded rest e, the square of |x - c - e| is that of |x - c|, less 2 x·e, plus what c and e
+        alone give; so one table of products of x with the codebooks serves the codes of all lists."""
+        fixed, products = (errors**2).astype(np.float32), np.zeros((len(data), len(codes)), np.float32)
+        for k, (s, b) in enumerate(zip(self.spans, self.books)):
+            coded = b[codes[:, k]]
+            fixed -= ((coded + 2 * self.centres[own][:, s]) * coded).sum(1)
+            products += (data[:, s] @ b.T).astype(np.float32)[:, codes[:, k]]
+        away = (data**2).sum(1)[:, None] - 2 * data @ self.centres.T + (self.centres**2).sum(1)
+        most = fixed + radius**2 + 2 * self.along * radius * errors + 1e-5
+        return (away.astype(np.float32)[:, own] - 2 * products <= most).any(0)
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -153,7 +151,7 @@ def _search(distinct: DataFrame, least_cosine: float) -> DataFrame:
     spark = distinct.sparkSession
     sample = distinct.orderBy(F.xxhash64("first")).limit(FITTED).select("v").toPandas()
     size = distinct.count()
-    quantiser = Quantiser(_units(sample["v"]), min(MOST_LISTS, ceil(size / LIST_SIZE)))
+    quantiser = Quantiser(_units(sample["v"]), min(MOST_LISTS, ceil(sqrt(size))))
     radius = sqrt(2 - 2 * least_cosine) + 1e-6
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
