@@ -6,10 +6,11 @@ block of each level, chosen by the word's hash. A changed word thus touches two
 pigeonhole principle lines that differ in few words agree in the rest. Kinds that share a block and most bits of the
 whole SimHash are compared.
 
-A SimHash of few words says little, so lines with few words, which also are those of scripts without spaces, have further
-blocks: runs of letters, the least by two or three orderings at random in each (MinHash). An edit changes few of the runs,
-so lines that are nearly equal have several of these blocks in common. They are compared in the same way: a pair links if the edit similarity of the lines reaches the threshold, and of each group of
-linked kinds one occurrence stays, in the document with the smallest id.
+A SimHash of few words says little, and in a long line the changed words may touch every block. So all lines have further
+blocks: runs of letters, the least by three orderings at random in each (MinHash), and by two in lines of few words, which
+also are those of scripts without spaces. An edit changes few of the runs, so lines that are nearly equal have several of
+these blocks in common, whatever their length. They are compared in the same way: a pair links if the edit similarity of
+the lines reaches the threshold, and of each group of linked kinds one occurrence stays, in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ LEVELS = (8, 2, 1)
 BLOCKS = sum(LEVELS)
 #: A block that fewer words vote in says too little; it is 0 and never compared.
 LEAST_VOTERS = 4
-#: Lines with fewer words also have blocks of runs of letters: of three runs each, and the shortest lines also of two.
-FEW_WORDS, FEWEST_WORDS = 40, 12
+#: Lines have blocks of three runs of letters; those with fewer words than this also have blocks of two.
+FEW_WORDS = 12
 #: Bytes in a run of letters, and the least number of runs; what is shorter has to be equal to be one.
 RUN = 5
 LEAST_RUNS = 6
@@ -105,9 +106,9 @@ def _run_blocks(lines: list[str], n_words: np.ndarray) -> tuple[np.ndarray, np.n
         least = np.stack([np.minimum.reduceat(runs * f, starts) for f in _ORDERS], axis=1)[enough]
         own, at = line[starts][enough], 0
         bits[own, : ORDERINGS // 8] = np.packbits((least >> np.uint64(32)).astype(np.uint8) & 1, axis=1)
-        for width, most in ((3, FEW_WORDS), (2, FEWEST_WORDS)):
+        for width, some in ((3, np.ones(len(own), bool)), (2, n_words[own] < FEW_WORDS)):
             blocks = mix((least.reshape(len(own), -1, width) * _ORDERS[:width]).sum(axis=2, dtype=np.uint64)) >> np.uint64(32)
-            out[own, at : at + blocks.shape[1]] = np.where((n_words[own] < most)[:, None], blocks, 0)
+            out[own, at : at + blocks.shape[1]] = np.where(some[:, None], blocks, 0)
             at += blocks.shape[1]
     return out, bits.view(np.int64)[:, 0]
 
@@ -143,8 +144,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 counts, keys, place, prints = describe_lines([t or "" for t in rows["text"]])
                 owner = rows["id"].to_numpy()[np.cumsum(place == 0) - 1]
                 all_lines = [line for t in rows["text"] for line in (t or "").split("\n")]
-                few, runs, run_bits = np.flatnonzero((counts > 0) & (counts < FEW_WORDS)), np.zeros((len(keys), RUN_BLOCKS), np.uint32), np.zeros(len(keys), np.int64)
-                runs[few], run_bits[few] = _run_blocks([all_lines[k] for k in few], counts[few])
+                filled, runs, run_bits = np.flatnonzero(counts), np.zeros((len(keys), RUN_BLOCKS), np.uint32), np.zeros(len(keys), np.int64)
+                runs[filled], run_bits[filled] = _run_blocks([all_lines[k] for k in filled], counts[filled])
                 prints = np.concatenate([prints, runs], axis=1).view(np.int32)
                 out = pd.DataFrame({"id": owner, "key": keys, "line": place, "run_bits": run_bits} | {b: prints[:, k] for k, b in enumerate(blocks)})
                 yield out[counts > 0].drop_duplicates(["id", "key"])

@@ -105,6 +105,22 @@ def test_short_lines_with_a_misspelt_word_are_one(spark):
     assert rows == {0: texts[0], 1: "", 2: texts[2]}
 
 
+@pytest.mark.parametrize("n_words", [5, 15, 60, 120, 300])
+def test_lines_with_words_replaced_all_over_are_found_at_every_length(spark, n_words):
+    # Made-up lines; an eighth of the words of each copy is replaced, evenly along the line.
+    r, texts = random.Random(n_words), []
+    for _ in range(40):
+        line = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(3, 9))) for _ in range(n_words)]
+        copy = list(line)
+        for k in range(r.randrange(min(8, n_words)), n_words, 8):
+            copy[k] = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=len(copy[k])))
+        texts += [" ".join(line), " ".join(copy)]
+    rows = {x.doc_id: x.n_dropped for x in line_dedup.dedup_lines(_docs(spark, texts)).collect()}
+    near = [k for k in range(0, 80, 2) if edits.within(texts[k], texts[k + 1], int(0.2 * max(len(texts[k]), len(texts[k + 1]))))]
+    assert sum(rows[k + 1] for k in near) >= 0.9 * len(near) > 20
+    assert not any(rows[k] for k in range(0, 80, 2))
+
+
 def test_every_line_of_a_crowded_block_is_compared(spark):
     r = random.Random(5)
     short, long = (lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=2))), (lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=20)))
