@@ -75,7 +75,30 @@ def label_taps(taps: DataFrame) -> DataFrame:
     )
 
 
-def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def busy_card_days(sampled: DataFrame, share: float, taps: int = 500_000) -> DataFrame:
+    """``ticket_id`` and ``day`` where a card has about ``taps`` taps or more, told from ``sampled``, a ``share`` of all taps.
+
+    There is about one such day at most for every ``taps`` taps, so the table is small whatever the traffic."""
+    days = sampled.groupBy("ticket_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"))
+    return days.where(F.col("n") >= taps * share).select("ticket_id", "day")
+
+
+def _slice_busy_cards(events: DataFrame, keys: list[str], busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``events`` with ``slice``, the quarter hour on the days in ``busy`` and null on all others; and for each slice the
+    first exit of the ones after it, ``later``."""
+    day = ["ticket_id", "day"]
+    often = F.broadcast(busy.select(*[F.col(c).alias(f"_{c}") for c in day]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in day]
+    quarter = F.floor((F.hour("ts") * 60 + F.minute("ts")) / 15).cast("int")
+    sliced = events.join(often, same, "left").withColumn("slice", F.when(F.col("_day").isNotNull(), quarter)).drop(*[f"_{c}" for c in day])
+    exit_order = F.when(F.col("kind") == 1, F.struct(F.col("ts").alias("t"), F.col("gate_id").isNull().alias("no_gate"), F.col("gate_id").alias("g")))
+    firsts = events.join(often, same).groupBy(*keys, *day, quarter.alias("slice")).agg(F.min(exit_order).alias("exit"))
+    after = Window.partitionBy(*keys, *day).orderBy("slice").rowsBetween(1, Window.unboundedFollowing)
+    later = firsts.withColumn("exit", F.min("exit").over(after)).where("exit is not null")
+    return sliced, later.select(*[F.col(c).alias(f"_{c}") for c in (*keys, *day, "slice")], F.struct("exit.t", "exit.g").alias("later"))
+
+
+def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = (), busy: DataFrame | None = None) -> DataFrame:
     """One trip per distinct entry (ticket, type, gate, time) with the earliest strictly later exit of the same
     ticket on the same calendar date; ties go to the smallest gate. Entries without one drop; two entries may share
     an exit.
@@ -84,13 +107,19 @@ def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     descending time, entries ahead of exits at equal times, and each entry takes the last exit seen so far;
     repeated entries sit next to each other in that order and all but the first are dropped. One shuffle on
     (ticket, day), no inequality join, no per-ticket quadratic blow-up. Extra ``keys`` (such as a request id)
-    pair separately and are kept."""
+    pair separately and are kept.
+
+    A card's day that is in ``busy`` (see ``busy_card_days``) is cut into quarter hours, so that it spreads over tasks;
+    entries after the last exit of their quarter take the first exit of a later one. This changes no trip."""
     k = list(keys)
     events = taps.where(F.col("code").isin(ENTRY, EXIT)).select(
         *k, "ticket_id", "ticket_type", "gate_id", "ts", F.when(F.col("code") == ENTRY, 0).otherwise(1).alias("kind"),
         F.to_date("ts").alias("day"),
     )
-    w = Window.partitionBy(*k, "ticket_id", "day").orderBy(
+    day = [*k, "ticket_id", "day"]
+    if busy is not None:
+        events, later = _slice_busy_cards(events, k, busy)
+    w = Window.partitionBy(*day, *(["slice"] if busy is not None else [])).orderBy(
         F.col("ts").desc(), F.col("kind").asc(), F.col("gate_id").desc_nulls_first(), F.col("ticket_type").asc_nulls_first()
     )
     exit_seen = F.when(F.col("kind") == 1, F.struct(F.col("ts").alias("t"), F.col("gate_id").alias("g")))
@@ -101,9 +130,11 @@ def pair_next_exit(taps: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.lag(me).over(w).eqNullSafe(me).alias("repeat"),
         F.lag("ts").over(w).eqNullSafe(F.col("ts")).alias("same_ts"),
     )
-    return paired.where(
-        (F.col("kind") == 0) & F.col("nxt").isNotNull() & ~(F.col("repeat") & F.col("same_ts"))
-    ).select(
+    entries = paired.where((F.col("kind") == 0) & ~(F.col("repeat") & F.col("same_ts")))
+    if busy is not None:
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in day] + [F.col("slice") == F.col("_slice")]
+        entries = entries.join(F.broadcast(later), same, "left").withColumn("nxt", F.coalesce("nxt", "later"))
+    return entries.where(F.col("nxt").isNotNull()).select(
         *k,
         "ticket_id",
         "ticket_type",

@@ -16,6 +16,8 @@ from metroflow.sources.tables import read_table
 
 # Days that the range jobs cover unless they are given others.
 SPAN = ("2024-03-04", "2024-03-31")
+# Share of the taps in which cards with very many taps are looked for.
+SAMPLED = 0.01
 
 
 def typed_taps(spark: SparkSession, data_dir: str, start_day=None, end_day=None) -> DataFrame:
@@ -26,7 +28,11 @@ def typed_taps(spark: SparkSession, data_dir: str, start_day=None, end_day=None)
 
 def trips(spark: SparkSession, data_dir: str, start_day=None, end_day=None) -> DataFrame:
     """Trips of all days, or of an inclusive range; a trip never crosses midnight, so a range needs its own taps only."""
-    return T.pair_next_exit(typed_taps(spark, data_dir, start_day, end_day))
+    sampled = read_table(spark, data_dir, "fare_taps").sample(SAMPLED, seed=1)
+    taps = typed_taps(spark, data_dir, start_day, end_day)
+    busy = T.busy_card_days(T.normalize_taps(sampled, start_day, end_day), SAMPLED)
+    # Mostly there is none, and the taps need no second pass.
+    return T.pair_next_exit(taps, busy=None if busy.isEmpty() else busy)
 
 
 def normalize_taps(spark: SparkSession, data_dir: str, start_day=SPAN[0], end_day=SPAN[1]) -> DataFrame:

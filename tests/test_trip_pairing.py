@@ -91,4 +91,22 @@ def test_random_taps_with_a_busy_card_match_brute_force(spark):
     got = as_tuples(T.pair_next_exit(taps(spark, rows)))
     want = sorted(tuple(_text(v) for v in x) for x in brute_force(rows))
     assert got == want
+    # The same with the busy card's days cut into quarter hours, and with every day cut.
+    for least in (100, 1):
+        busy = T.busy_card_days(taps(spark, rows), 1.0, least)
+        assert as_tuples(T.pair_next_exit(taps(spark, rows), busy=busy)) == want
     assert T.pair_next_exit(taps(spark, rows)).where(F.col("ticket_id") == "busy").count() > 100
+
+
+def test_a_busy_card_spreads_over_tasks(spark):
+    # One card with a tap every second of a day, made up for the test: entries, and an exit in each odd hour.
+    rows = spark.range(86400).selectExpr(
+        "'busy' as ticket_id", "'01' as ticket_type", "timestamp_seconds(1709510400 + id) as ts",
+        "if(id % 7200 = 3600, 22, 21) as code", "'101' as gate_id",
+    )
+    busy = T.busy_card_days(rows.sample(0.1, seed=1), 0.1, 1000)
+    sliced, _ = T._slice_busy_cards(rows.selectExpr("*", "if(code = 21, 0, 1) as kind", "to_date(ts) as day"), [], busy)
+    assert sliced.groupBy("slice").count().where("slice is not null and count = 900").count() == 96
+    trips = T.pair_next_exit(rows, busy=busy)
+    waits = trips.selectExpr("unix_timestamp(out_time) - unix_timestamp(in_time) as wait").selectExpr("count(*)", "min(wait)", "max(wait)").first()
+    assert tuple(waits) == (11 * 7200 + 3600 - 11, 1, 7199)
