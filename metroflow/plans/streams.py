@@ -1,6 +1,6 @@
 """Live jobs over a message folder. Each ``run_*`` function starts a checkpointed stream, processes everything
 available (``availableNow``) and returns the stored result as a table; rerunning with the same checkpoint
-resumes where it stopped. Functions taking ``(spark, data_dir)`` read the ``feed_messages`` file of a data folder
+resumes where it stopped. Functions taking ``(spark, data_dir)`` read the ``feed_messages`` table of a data folder
 as the topic source.
 """
 
@@ -22,12 +22,17 @@ from metroflow.sources.tables import read_table
 from metroflow.streaming import feed
 from metroflow.streaming import live as L
 
-FEED = "feed_messages.parquet"
 NOTICES = "refresh_notices"
 FLOW_SCHEMA = "bucket_start timestamp, bucket_end timestamp, section_id int, src int, dst int, flow double"
 STATION_SCHEMA = "station_id int, bucket_start timestamp, bucket_end timestamp, entries double, exits double, total double"
 
 
+def feed_of(data_dir: str) -> str:
+    """The messages of a data folder: one file, or a folder of files as Spark writes it. This is a pattern, since a stream takes
+    any other path for a folder."""
+    return f"{data_dir.rstrip('/')}/feed_messages.parque[t]"
+
+
 def _drain(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
     q = (
         stream.writeStream.format("parquet")
@@ -52,23 +57,24 @@ def run_read_topic(spark: SparkSession, source: str, glob: str | None, root: str
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return run_read_topic(spark, data_dir, FEED, run_dir(spark, "read_topic"))
+    return run_read_topic(spark, feed_of(data_dir), None, run_dir(spark, "read_topic"))
 
 
 def run_decode(spark: SparkSession, source: str, glob: str | None, root: str, kind: str) -> DataFrame:
     decode = feed.decode_taps if kind == "taps" else feed.decode_demand
-    _drain(decode(feed.read_topic(spark, source, glob)), f"{root}/rows", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/rows")
+    rows = decode(feed.read_topic(spark, source, glob))
+    _drain(rows, f"{root}/rows", f"{root}/checkpoint")
+    return spark.read.schema(rows.schema).parquet(f"{root}/rows")
 
 
 def decode_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return run_decode(spark, data_dir, FEED, run_dir(spark, "decode_taps"), "taps")
+    return run_decode(spark, feed_of(data_dir), None, run_dir(spark, "decode_taps"), "taps")
 
 
 def decode_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return run_decode(spark, data_dir, FEED, run_dir(spark, "decode_demand"), "demand")
+    return run_decode(spark, feed_of(data_dir), None, run_dir(spark, "decode_demand"), "demand")
 
 
 def run_pair_stream(spark: SparkSession, source: str, glob: str | None, root: str, delay_minutes=360, max_trip_minutes=360):
@@ -166,7 +172,7 @@ def _assigned_root(spark: SparkSession, data_dir: str) -> str:
     prepare(spark)
     net = load_network(spark, data_dir)
     root = run_dir(spark, "assign_stream")
-    return run_assign_stream(spark, data_dir, FEED, root, static_model(spark, data_dir), net.crosswalk)
+    return run_assign_stream(spark, feed_of(data_dir), None, root, static_model(spark, data_dir), net.crosswalk)
 
 
 def stream_section_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +260,7 @@ def run_incremental_stream(spark: SparkSession, source: str, glob: str | None, r
 def assign_stream_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     net = load_network(spark, data_dir)
-    root = run_incremental_stream(spark, data_dir, FEED, run_dir(spark, "assign_stream_incremental"),
+    root = run_incremental_stream(spark, feed_of(data_dir), None, run_dir(spark, "assign_stream_incremental"),
                                   static_model(spark, data_dir), net)
     return stream_section_flows(spark, root)
 
@@ -264,7 +270,7 @@ def network_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     of section loads (returned) and of station loads, both stored."""
     prepare(spark)
     net = load_network(spark, data_dir)
-    root = run_incremental_stream(spark, data_dir, FEED, run_dir(spark, "network_load_stream"),
+    root = run_incremental_stream(spark, feed_of(data_dir), None, run_dir(spark, "network_load_stream"),
                                   static_model(spark, data_dir), net)
     section = FL.section_load(stream_section_flows(spark, root), net.frequency, net.capacity)
     L.section_load_windows(section, net.capacity).write.mode("overwrite").parquet(f"{root}/section_load_windows")
@@ -293,7 +299,7 @@ def run_relay(spark: SparkSession, source: str, glob: str | None, root: str, top
 
 def relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return run_relay(spark, data_dir, FEED, run_dir(spark, "relay_stream"))
+    return run_relay(spark, feed_of(data_dir), None, run_dir(spark, "relay_stream"))
 
 
 def run_topic_relay(rows: DataFrame, root: str, key: str | None = None) -> DataFrame:

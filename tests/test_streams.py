@@ -203,3 +203,19 @@ def test_live_crowding_carries_over_within_a_day(spark, scratch):
     assert by_batch[2] == pytest.approx(expected) and by_batch[2][key] < by_batch[1][key]
     assert flow(streams.stream_section_flows(spark, root)) == pytest.approx({key: by_batch[1][key] + by_batch[2][key], later: by_batch[3][later]})
     assert feed.read_messages(spark, f"{root}/{streams.NOTICES}").count() == 3
+
+
+def _feed_folder(spark, scratch, name, topic, value):
+    """A data folder whose messages lie in several files, as Spark writes them."""
+    folder = os.path.join(scratch, name)
+    rows = _messages(spark, [(topic, 0, k, None, None, value) for k in range(4)])
+    rows.repartition(2).write.parquet(f"{folder}/feed_messages.parquet")
+    return folder
+
+
+def test_demand_feed_in_several_files(spark, scratch):
+    # A made-up message for the test.
+    value = json.dumps({"odList": [json.dumps({"outId": "109", "oWithOutD": {"inId": "101", "passengers": 2.0, "inTime": "2024-03-04 08:05:00"}})]})
+    folder = _feed_folder(spark, scratch, "demand_files", "od_demand", value)
+    assert sorted(r.msg_offset for r in streams.decode_demand(spark, folder).collect()) == [0, 1, 2, 3]
+    assert streams.decode_taps(spark, folder).count() == 0
