@@ -219,3 +219,11 @@ def test_demand_feed_in_several_files(spark, scratch):
     folder = _feed_folder(spark, scratch, "demand_files", "od_demand", value)
     assert sorted(r.msg_offset for r in streams.decode_demand(spark, folder).collect()) == [0, 1, 2, 3]
     assert streams.decode_taps(spark, folder).count() == 0
+
+
+def test_tap_feed_in_several_files(spark, scratch):
+    # A made-up message for the test.
+    value = json.dumps({"afcList": [_tap("t1", "2024-03-04 08:00:00", "21", "101"), _tap("t1", "2024-03-04 08:20:00", "22", "109")]})
+    folder = _feed_folder(spark, scratch, "tap_files", "afc_taps", value)
+    assert sorted((r.msg_offset, r.pos) for r in streams.decode_taps(spark, folder).collect()) == [(k, pos) for k in range(4) for pos in (0, 1)]
+    assert streams.read_topic(spark, folder).count() == 4
