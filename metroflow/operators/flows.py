@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.time import add_seconds, floor_time, second_of_day
 from metroflow.operators.assign import PAIR, ROUTE, starts_of
+from metroflow.session import stored
 
 ENTRY, EXIT = "entry", "exit"
+#: Larger tables of shares are joined by moving demand, which costs little here: what it grows to is not moved again.
+MAX_SHARED_BYTES = 32_000_000
 
 
 def _bucketed(df: DataFrame, offset: str, minutes: int) -> F.Column:
@@ -152,21 +155,41 @@ def line_flows(demand: DataFrame, routes_with_shares: DataFrame, on: list[str] =
     )
 
 
+def section_stretches(rides: DataFrame, minutes: int = 15) -> DataFrame:
+    """The part of a pair's riders that is in one section and bucket together, whatever their routes.
+
+    ``rides`` has ``share`` and ``section_id`` of the pairs' routes and the seconds ``off`` from entry. Which routes reach a
+    section in the same bucket depends only on how far into its own bucket a rider enters. So each row holds for entries from
+    second ``since`` to before ``until`` of a bucket, and no two rows of a pair and section that hold for one entry fall in
+    the same bucket: demand joined to them needs no more summing."""
+    width = minutes * 60
+    own = [*PAIR, "section_id"]
+    sections = rides.groupBy(*own, F.col("off").cast("int").alias("off")).agg(F.sum("share").alias("share"))
+    sections = sections.groupBy(*own).agg(F.collect_list(F.struct("off", "share")).alias("rides"))
+    turns = F.array_sort(F.array_union(F.array(F.lit(0)), F.transform("rides", lambda r: F.pmod(-r["off"], F.lit(width)))))
+    cuts = sections.withColumn("cuts", F.when(F.size("rides") == 1, F.array(F.lit(0))).otherwise(turns))
+    parts = cuts.select(*own, "rides", "cuts", F.posexplode("cuts").alias("at", "since"))
+    parts = parts.withColumn("until", F.coalesce(F.get("cuts", F.col("at") + 1), F.lit(width)))
+    met = parts.select(*own, "since", "until", F.inline("rides"))
+    ahead = F.floor((F.col("since") + F.col("off")) / width)
+    return met.groupBy(*own, "since", "until", ahead.alias("ahead")).agg(F.min("off").alias("off"), F.sum("share").alias("share")).drop("ahead")
+
+
 def od_section_shares(
     demand: DataFrame, prof: DataFrame, minutes: int = 15, min_flow: float = 0.0001, timing: str = "midpoint"
 ) -> DataFrame:
     """Each demand row's flow per section and bucket, summed over its routes; identical rows add up. ``timing="arrival"``
-    books timed rides at the end of their run."""
+    books timed rides at the end of their run.
+
+    Routes are summed per pair beforehand, so the many rows that this gives are neither grouped nor shuffled."""
     rows = demand.groupBy("id", "origin", "dest", "in_time").agg(F.sum("passengers").alias("passengers"))
     kept, offset = (~F.col("is_transfer"), "mid_off") if timing == "midpoint" else (F.col("arr_timed"), "arr_off")
-    p = prof.where(kept).select(*PAIR, "share", "section_id", offset)
-    t = rows.join(bounded_broadcast(p), PAIR)
-    g = (
-        t.groupBy("id", "origin", "dest", "in_time", "section_id", _bucketed(t, offset, minutes).alias("bucket_start"))
-        .agg(F.sum(F.col("share") * F.col("passengers")).alias("share_flow"), F.first("passengers").alias("passengers"))
-        .where(F.col("share_flow") > min_flow)
-    )
-    return _with_end(g, minutes).select(
+    rides = prof.where(kept).select(*PAIR, "share", "section_id", F.col(offset).alias("off"))
+    parts = stored(demand.sparkSession, section_stretches(rides, minutes), "section_stretches")
+    within = F.pmod(F.unix_seconds("in_time"), F.lit(minutes * 60)).cast("int")
+    t = rows.withColumn("within", within).join(bounded_broadcast(parts, MAX_SHARED_BYTES), PAIR).where("within >= since and within < until")
+    g = t.withColumn("bucket_start", _bucketed(t, "off", minutes)).withColumn("share_flow", F.col("share") * F.col("passengers"))
+    return _with_end(g.where(F.col("share_flow") > min_flow), minutes).select(
         "id", "origin", "dest", "in_time", "section_id", "bucket_start", "bucket_end", "share_flow", "passengers"
     )
 

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+import small_network as net
 from metroflow.functions.time import floor_time
+from metroflow.operators import flows as FL
 from metroflow.plans import assignment
 
 KEYS_SECTION = ["bucket_start", "section_id"]
@@ -68,3 +70,28 @@ def test_transfer_totals_and_line_section_flows(spark, steps):
     want_l = steps.where("NOT is_transfer").groupBy(F.col("line").alias("line_name"), "bucket_start").agg(F.sum("flow").alias("flow"))
     got_l = assignment.line_section_flows(spark, folder)
     assert _as_dict(got_l, ["line_name", "bucket_start"], "flow") == pytest.approx(_as_dict(want_l, ["line_name", "bucket_start"], "flow"))
+
+
+def test_stretches_equal_every_second(spark):
+    rides = [(1, 2, 0.5, 7, 100), (1, 2, 0.25, 7, 400), (1, 2, 0.125, 7, 1300), (1, 2, 0.125, 7, 100), (1, 2, 1.0, 8, 50), (2, 1, 0.5, 7, 900), (2, 1, 0.5, 7, 0)]
+    parts = FL.section_stretches(spark.createDataFrame(rides, "origin int, dest int, share double, section_id int, off long"), 15).collect()
+    for second in range(900):
+        want = {}
+        for origin, dest, share, section, off in rides:
+            key = (origin, dest, section, (second + off) // 900)
+            want[key] = want.get(key, 0) + share
+        got = [((p.origin, p.dest, p.section_id, (second + p.off) // 900), p.share) for p in parts if p.since <= second < p.until]
+        assert len(got) == len(want) and dict(got) == want
+
+
+def _grouped(df):
+    """What the plan of a table groups by."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
+
+
+@pytest.mark.parametrize("timing", ["midpoint"])
+def test_shares_of_sections_are_not_grouped(spark, timing):
+    """Only demand is, so memory does not grow with the sections that it rides."""
+    demand = spark.createDataFrame([(1, 1, 9, "2024-01-01 08:00:00", 2.0)], "id long, origin int, dest int, in_time string, passengers double")
+    shares = FL.od_section_shares(demand.withColumn("in_time", F.col("in_time").cast("timestamp")), net.model(spark).profile, timing=timing)
+    assert shares.count() > 0 and _grouped(shares) and not [g for g in _grouped(shares) if "section_id" in g]
