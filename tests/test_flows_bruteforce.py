@@ -89,7 +89,7 @@ def _grouped(df):
     return [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
 
 
-@pytest.mark.parametrize("timing", ["midpoint"])
+@pytest.mark.parametrize("timing", ["midpoint", "arrival"])
 def test_shares_of_sections_are_not_grouped(spark, timing):
     """Only demand is, so memory does not grow with the sections that it rides."""
     demand = spark.createDataFrame([(1, 1, 9, "2024-01-01 08:00:00", 2.0)], "id long, origin int, dest int, in_time string, passengers double")
