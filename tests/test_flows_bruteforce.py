@@ -95,3 +95,11 @@ def test_shares_of_sections_are_not_grouped(spark, timing):
     demand = spark.createDataFrame([(1, 1, 9, "2024-01-01 08:00:00", 2.0)], "id long, origin int, dest int, in_time string, passengers double")
     shares = FL.od_section_shares(demand.withColumn("in_time", F.col("in_time").cast("timestamp")), net.model(spark).profile, timing=timing)
     assert shares.count() > 0 and _grouped(shares) and not [g for g in _grouped(shares) if "section_id" in g]
+
+
+def test_sources_of_overload_are_found_without_sums(spark):
+    demand = spark.createDataFrame([(1, 1, 9, "2024-01-01 08:00:00", 2.0)], "id long, origin int, dest int, in_time string, passengers double")
+    shares = FL.od_section_shares(demand.withColumn("in_time", F.col("in_time").cast("timestamp")), net.model(spark).profile)
+    found = FL.overload_sources(shares, spark.createDataFrame([(12,), (99,)], "section_id int"))
+    assert [(r.id, r.section_id) for r in found.collect()] == [(1, 12)]
+    assert not [g for g in _grouped(found) if "section_id" in g and "sum(" in g]
