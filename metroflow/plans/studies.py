@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metroflow.functions.broadcast import bounded_broadcast
 from metroflow.functions.ranks import greatest_rows, upper_median
 from metroflow.operators import flows as FL
 from metroflow.operators import route_repair as RR
@@ -128,16 +129,16 @@ def peak_sources(ride_flows: DataFrame, shares: DataFrame) -> DataFrame:
         F.col("line").alias("line_name"), F.to_date("bucket_start").alias("day"), "bucket_start", "section_id", F.col("flow").alias("peak_flow")
     )
     peaks = greatest_rows(flows, ["line_name", "day"], "peak_flow", ["bucket_start", "section_id"])
-    riders = shares.join(peaks, ["section_id", "bucket_start"]).groupBy(*peaks.columns, *PAIR).agg(F.sum("share_flow").alias("flow"))
+    riders = shares.join(bounded_broadcast(peaks), ["section_id", "bucket_start"]).groupBy(*peaks.columns, *PAIR).agg(F.sum("share_flow").alias("flow"))
     return riders.select(
         "line_name", "day", "section_id", "bucket_start", "peak_flow", *PAIR, "flow", (F.col("flow") / F.col("peak_flow")).alias("part")
     )
 
 
 def line_peak_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole peak-load job. The shares of all demand rows are stored as files, and the peaks are traced in these."""
+    """Whole peak-load job. The shares of all demand rows are stored as packed files, and the peaks are traced in these."""
     demand, profile = mapped_demand(spark, data_dir), static_model(spark, data_dir).profile
     folder = f"{run_dir(spark, 'line_peak_sources')}/shares"
-    write_csv(FL.od_section_shares(demand, profile), folder)
+    write_csv(FL.od_section_shares(demand, profile), folder, packed=True)
     flows = stored(spark, FL.ride_step_flows(demand, profile), "ride_flows")
     return peak_sources(flows, read_shares_csv(spark, folder))

@@ -1,5 +1,7 @@
 """Files and database tables that are written again, on hand-made rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,16 @@ def test_files_keep_types_and_spaces(spark, scratch):
         assert _rows(read(spark, f"{scratch}/{name}_csv")) == _rows(table)
 
 
+def test_packed_files_keep_all_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "PACKED_ROWS", 10)
+    demand = spark.range(25).selectExpr("id", "1 as in_number", "2 as out_number", "'2024-01-01 08:00:00' as in_time", "id / 4 as passengers").coalesce(1)
+    files.write_csv(demand, f"{scratch}/packed", packed=True)
+    parts = [name for name in os.listdir(f"{scratch}/packed") if name.startswith("part-")]
+    assert len(parts) == 3 and all(name.endswith(".gz") for name in parts)
+    back = files.read_demand_csv(spark, f"{scratch}/packed")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, demand.collect()))
+
+
 def test_snapshot_takes_the_nearest_quarter_hour(spark):
     import datetime as dt
 
