@@ -318,3 +318,11 @@ def test_a_text_does_not_vote_for_itself(spark):
         for host in (None, "x.org")
     )
     assert np.isclose(alone.probability, hosted.probability)
+
+
+def test_texts_without_neighbours_stay_where_they_are(spark):
+    docs = _docs(spark, ["a b c", "d e f", "g h i"]).selectExpr("doc_id as id", "text")
+    placed = spark.createDataFrame([(1, 0)], "id long, component long")
+    found = jaccard_join._texts_of(docs, placed)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.id for r in found.collect()] == [1] and "LeftSemi" in plan and "strategy=broadcast" in plan
