@@ -326,3 +326,18 @@ def test_texts_without_neighbours_stay_where_they_are(spark):
     found = jaccard_join._texts_of(docs, placed)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert [r.id for r in found.collect()] == [1] and "LeftSemi" in plan and "strategy=broadcast" in plan
+
+
+def test_lines_of_too_different_length_are_never_fetched(spark, monkeypatch):
+    line = " ".join(_words(31, 30))
+    near, counts = line.replace(line.split()[4], "other", 1), {}
+
+    def counted(session, rows, job, keep=line_dedup.stored):
+        rows = keep(session, rows, job)
+        counts.setdefault(job, []).append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rows = {r.doc_id: r.n_dropped for r in line_dedup.dedup_lines(_docs(spark, [line, f"{line} {line}", near])).collect()}
+    assert list(rows.values()) == [0, 0, 1]
+    assert counts["line_pairs"][0] == 1 and counts["line_texts"][0] == 2
