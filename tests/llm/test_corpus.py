@@ -341,3 +341,34 @@ def test_lines_of_too_different_length_are_never_fetched(spark, monkeypatch):
     rows = {r.doc_id: r.n_dropped for r in line_dedup.dedup_lines(_docs(spark, [line, f"{line} {line}", near])).collect()}
     assert list(rows.values()) == [0, 0, 1]
     assert counts["line_pairs"][0] == 1 and counts["line_texts"][0] == 2
+
+
+def test_unlike_lines_of_common_words_are_never_fetched(spark, monkeypatch):
+    r, words, counts = random.Random(8), _words(32, 60), {}
+
+    def counted(session, rows, job, keep=line_dedup.stored):
+        rows = keep(session, rows, job)
+        counts.setdefault(job, []).append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    texts = ["\n".join(" ".join(r.choices(words, k=20)) for _ in range(20)) for _ in range(20)]
+    assert not any(x.n_dropped for x in line_dedup.dedup_lines(_docs(spark, texts)).collect())
+    assert counts["line_pairs"][0] < 400
+
+
+def test_pairs_in_a_crowded_block_are_compared_or_left_for_later():
+    r = np.random.default_rng(3)
+    members = np.zeros(700, line_dedup._MEMBER)
+    kinds = r.integers(0, 256, (3, line_dedup.ORDERINGS // 2), np.uint8)
+    sketch = kinds[r.integers(0, 3, 700)]
+    sketch = np.where(r.random(sketch.shape) < r.random((700, 1)) * 0.3, r.integers(0, 256, sketch.shape, np.uint8), sketch)
+    members["sketch"], members["size"], members["key"] = sketch.view(np.uint64), np.sort(r.integers(80, 100, 700)), np.arange(700)
+    x, y, left = line_dedup._candidates(members, 5)
+    found, later = set(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist())), set(left.tolist())
+    four = np.stack([sketch >> 4, sketch & 15], axis=2).reshape(700, -1)
+    sizes = members["size"].astype(int)
+    least = np.where(sizes > line_dedup.LONG_SIZE, line_dedup.LONG_LEAST_ALIKE, line_dedup.LEAST_ALIKE)
+    wanted = [(a, b) for a in range(700) for b in range(a + 1, 700) if sizes[b] - sizes[a] <= 5 and (four[a] == four[b]).sum() >= least[a]]
+    assert later and len(found) < len(wanted)
+    assert all(pair in found or later.issuperset(pair) for pair in wanted)
