@@ -1,7 +1,9 @@
 """The text operators on small made-up rows, odd ones included, against plain Python."""
 
+import gc
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -372,3 +374,20 @@ def test_pairs_in_a_crowded_block_are_compared_or_left_for_later():
     wanted = [(a, b) for a in range(700) for b in range(a + 1, 700) if sizes[b] - sizes[a] <= 5 and (four[a] == four[b]).sum() >= least[a]]
     assert later and len(found) < len(wanted)
     assert all(pair in found or later.issuperset(pair) for pair in wanted)
+
+
+def test_a_filter_on_cleaned_texts_does_not_clean_them_twice(spark):
+    cleaned = line_dedup.dedup_lines(_docs(spark, ["a b", "a b\nc"])).filter("n_dropped = 0 or text <> ''")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {0: "a b", 1: "c"}
+
+
+def test_set_search_takes_no_object_for_each_element():
+    sets = [np.arange(k * 20_000, (k + 1) * 20_000, dtype=np.uint64) for k in range(10)]
+    sets.append(np.concatenate([sets[3][:19_000], np.arange(10**6, 10**6 + 500, dtype=np.uint64)]))
+    gc.collect()
+    tracemalloc.start()
+    links = jaccard_join.search(sets, len(sets), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(3, 10)] and peak < 120 * sum(map(len, sets))
