@@ -391,3 +391,26 @@ def test_set_search_takes_no_object_for_each_element():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert links == [(3, 10)] and peak < 120 * sum(map(len, sets))
+
+
+def test_a_crowded_block_of_unlike_lines_is_compared_many_at_a_time(monkeypatch):
+    r, calls = np.random.default_rng(4), []
+    members = np.zeros(700, line_dedup._MEMBER)
+    sketch = r.integers(0, 256, (700, line_dedup.ORDERINGS // 2), np.uint8)
+    sketch[1::7, :12] = sketch[::7, :12]
+    members["sketch"], members["size"], members["key"] = sketch.view(np.uint64), np.sort(r.integers(80, 100, 700)), np.arange(700)
+    monkeypatch.setattr(line_dedup, "_alike", lambda x, y, alike=line_dedup._alike: calls.append(1) or alike(x, y))
+    x, y, left = line_dedup._candidates(members, 5)
+    assert set(zip(x.tolist(), y.tolist())) >= {(k, k + 1) for k in range(0, 700, 7)} and not len(left) and len(calls) < 70
+
+
+def test_edit_distance_equals_the_whole_table(monkeypatch):
+    monkeypatch.setattr(edits, "CHECKED", 1)
+    r = random.Random(6)
+    for _ in range(1500):
+        x = [r.choice(["a", "b", "ab", "c"]) for _ in range(r.randrange(12))]
+        y = [w for w in x if r.random() < 0.8]
+        y.insert(r.randrange(len(y) + 1), r.choice(["a", "cb", "", "ba"]))
+        x, y = " ".join(x), " ".join(y if r.random() < 0.8 else y[::-1])
+        d = _distance(x, y)
+        assert edits.within(x, y, d) and edits.within(x, y, d + 1) and not (d and edits.within(x, y, d - 1))
