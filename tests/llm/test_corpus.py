@@ -414,3 +414,19 @@ def test_edit_distance_equals_the_whole_table(monkeypatch):
         x, y = " ".join(x), " ".join(y if r.random() < 0.8 else y[::-1])
         d = _distance(x, y)
         assert edits.within(x, y, d) and edits.within(x, y, d + 1) and not (d and edits.within(x, y, d - 1))
+
+
+def test_documents_with_only_phrases_in_common_are_not_sent_to_all_slices(spark, monkeypatch):
+    phrase, counts = _words(50, 12), {}
+
+    def counted(session, rows, job, keep=jaccard_join.stored):
+        rows = keep(session, rows, job)
+        counts.setdefault(job, []).append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    monkeypatch.setattr(jaccard_join, "SLICE", 300)
+    texts = [" ".join(phrase + [f"{w}{k}" for w in _words(k, 30)]) for k in range(40)]
+    found = {r.doc_id: r.component_id for r in jaccard_join.link(_docs(spark, texts), 3, 80).collect()}
+    assert found == {k: k for k in range(40)}
+    assert counts["neighbourhoods"][0] > 30 and counts["sets_apart"] == [0]
