@@ -430,3 +430,14 @@ def test_documents_with_only_phrases_in_common_are_not_sent_to_all_slices(spark,
     found = {r.doc_id: r.component_id for r in jaccard_join.link(_docs(spark, texts), 3, 80).collect()}
     assert found == {k: k for k in range(40)}
     assert counts["neighbourhoods"][0] > 30 and counts["sets_apart"] == [0]
+
+
+def test_language_scores_hold_the_triples_of_one_text_at_a_time():
+    texts = [" ".join(_words(k, 1000)) for k in range(200)] + [None, ""]
+    weights = np.random.default_rng(1).random((3, int(max(language_id._triples(t).max() for t in texts[:200])) + 1))
+    tracemalloc.start()
+    sizes, scores = language_id._score(texts, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [len(language_id._triples(t)) for t in texts] and scores.shape == (202, 3)
+    assert peak < sum(language_id._triples(t).nbytes for t in texts) / 2
