@@ -441,3 +441,16 @@ def test_language_scores_hold_the_triples_of_one_text_at_a_time():
     tracemalloc.stop()
     assert sizes == [len(language_id._triples(t)) for t in texts] and scores.shape == (202, 3)
     assert peak < sum(language_id._triples(t).nbytes for t in texts) / 2
+
+
+def test_the_first_stage_bounds_the_batches_of_all_stages(spark):
+    import corpus_pipeline
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        assert corpus_pipeline.identify_language(spark, _docs(spark, [" ".join(_words(k, 50)) for k in range(9)]), "").count() == 9
+        sizes = spark.range(0, 9000, 1, 1).mapInPandas(lambda frames: (f.head(1).assign(id=len(f)) for f in frames), "id long")
+        assert max(r.id for r in sizes.collect()) <= 2000
+    finally:
+        spark.conf.set(setting, before)
