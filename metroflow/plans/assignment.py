assign_simple: Map demand once for all its tables

Symptom: on 643,200 demand rows the job took 11,539 CPU seconds per GB of input; one stage, the section flows, took 35 of its task seconds.
Evidence: section flows, line flows and section shares each read, checked and parsed all demand again, in the same stage as their own joins and sums.
Fix: the mapped demand is stored once in the run's folder, and the three tables are made from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1375 -> 1008 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.58 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 298 -> 164 MB; at 6 GB of input CPU 5143 -> 2669 s, shuffle 2.61 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.28 GB, longest task 158 -> 102 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1252 -> 760 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.58 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 298 -> 164 MB.

@@ -294,7 +294,8 @@ def assign_simple(spark: SparkSession, data_dir: str, generalized: bool = False)
     net = load_network(spark, data_dir)
     model = simple_model(spark, data_dir, generalized)
     raw = read_table(spark, data_dir, "od_demand")
-    demand = N.map_demand(raw, net.crosswalk)
+    # Three tables are written from the same demand: read and map it once for the whole job.
+    demand = stored(spark, N.map_demand(raw, net.crosswalk), "mapped_demand")
     out = run_dir(spark, "assign_simple")
     flows = A.section_flows_of(demand, model.profile, timing="arrival")
     flows.write.mode("overwrite").parquet(f"{out}/section_flows")

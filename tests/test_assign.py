@@ -1,6 +1,7 @@
 """Assignment, timing and flow tables on the worked example, plus conservation on the given tables."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from metroflow.operators import flows as FL
 from metroflow.operators import routes as R
 from metroflow.plans import assignment
 from metroflow.plans.assignment import assign_incremental_demand
+from metroflow.sources.tables import read_table
 
 
 def demand(spark, rows=((1, 1, 9, "2024-01-01 08:05:00", 100.0),)):
@@ -169,3 +171,33 @@ def test_assign_static_job_returns_section_flows(spark):
     got = {(str(r.bucket_start), r.section_id): r.flow for r in job.select(*key, "flow").collect()}
     want = {(str(r.bucket_start), r.section_id): r.flow for r in direct.select(*key, "flow").collect()}
     assert got == pytest.approx(want)
+
+
+def test_simple_assignment_maps_demand_once(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "simple_demand")
+    os.makedirs(folder)
+    for table in ("stations", "gates", "track_sections", "timetable", "rolling_stock"):
+        os.symlink(os.path.join(compare.data_dir("sf0.001"), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    a, b = [int(r.gate_id) for r in read_table(spark, folder, "gates").orderBy("gate_id").limit(2).collect()]
+    # Made-up demand: a repeated id, a repeated row, and rows that lack an end, a time or passengers.
+    rows = [(1, a, b, "2024-03-04 08:00:00", 2.0), (1, b, a, "2024-03-04 08:00:00", 1.0), (2, a, b, "2024-03-04 08:00:00", 4.0),
+            (2, a, b, "2024-03-04 08:00:00", 4.0), (3, None, b, "2024-03-04 08:00:00", 8.0), (4, a, b, None, 8.0),
+            (5, a, b, "2024-03-04", 8.0), (6, a, b, "2024-03-04 08:00:00", None), (None, a, b, "2024-03-04 08:00:00", 16.0)]
+    spark.createDataFrame(rows, "id long, in_number int, out_number int, in_time string, passengers double").write.parquet(f"{folder}/od_demand.parquet")
+    read_from, out = set(), []
+    for module, name in ((A, "section_flows_of"), (FL, "line_flows"), (FL, "od_section_shares")):
+        def noted(demand, *args, job=getattr(module, name), **kwargs):
+            read_from.update(demand.inputFiles())
+            out.append(job(demand, *args, **kwargs))
+            return out[-1]
+
+        monkeypatch.setattr(module, name, noted)
+    got = assignment.assign_simple(spark, folder)
+    assert read_from and not any("od_demand" in f for f in read_from)
+    mapped = assignment.mapped_demand(spark, folder)
+    assert sorted((r.id or 0, r.passengers) for r in mapped.collect()) == [(0, 16.0), (1, 1.0), (1, 2.0), (2, 4.0), (2, 4.0)]
+    want = A.section_totals(A.timed_steps_arrival(A.demand_shares(mapped, assignment.simple_model(spark, folder).routes),
+                                                  assignment.simple_model(spark, folder).profile))
+    flows = lambda df: {(r.bucket_start, r.section_id): r.flow for r in df.collect()}
+    assert flows(got) and flows(got) == pytest.approx(flows(want))
+    assert {r.id: r.passengers for r in out[2].groupBy("id").agg(F.max("passengers").alias("passengers")).collect()} == {None: 16.0, 1: 2.0, 2: 8.0}
