pair_by_sequence and all tap queries: Let one cast check tap times

Symptom: on 3.98 million taps pair_by_sequence took 1,301 CPU seconds per GB; 86 of its task seconds went into reading and typing taps.
Evidence: the check of date and time text was some thirty substrings and number casts, in the filter and again for each kept row. Typing alone, without any pairing, took half as long or less with a cast in their place.
Fix: the text is checked for digits, and a cast that gives null for impossible dates and times decides the rest. Over 66,000 odd pairs of texts the result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1412 -> 544 s, shuffle 1.79 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7375 -> 2602 s, shuffle 10.93 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.05 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1461 -> 570 s, shuffle 1.72 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 53 -> 20 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -10,39 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _compact_fields(date: Column, time: Column):
-    six = F.when(F.length(time) == 6, time).when(F.length(time) == 4, F.concat(time, F.lit("00")))
-
-    def field(text: Column, start: int, n: int) -> Column:
-        return F.substring(text, start, n).cast("int")
-
-    y, mo, d = field(date, 1, 4), field(date, 5, 2), field(date, 7, 2)
-    h, mi, sec = field(six, 1, 2), field(six, 3, 2), field(six, 5, 2)
-    return six, (y, mo, d, h, mi, sec)
-
-
 def compact_valid(date: Column, time: Column) -> Column:
-    """Whether ``yyyyMMdd`` and ``HHmmss`` (or ``HHmm``) text name a real instant. Plain digit and range checks,
-    cheap enough to sit in a filter that the optimizer pushes into the scan."""
-    six, (y, mo, d, h, mi, sec) = _compact_fields(date, time)
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    days_in_month = (
-        F.when(mo == 2, F.when(leap, 29).otherwise(28)).when(mo.isin(4, 6, 9, 11), 30).otherwise(31)
-    )
-    shape = date.rlike(r"^[0-9]{8}$") & six.rlike(r"^[0-9]{6}$")
-    ranges = (y >= 1) & mo.between(1, 12) & (h < 24) & (mi < 60) & (sec < 60) & d.between(1, days_in_month)
-    return F.coalesce(shape & ranges, F.lit(False))
+    """Whether ``yyyyMMdd`` and ``HHmmss`` (or ``HHmm``) text name a real instant, from year 1 on."""
+    return compact_timestamp(date, time).isNotNull()
 
 
 def compact_timestamp(date: Column, time: Column) -> Column:
     """Timestamp from ``yyyyMMdd`` and ``HHmmss`` text; ``HHmm`` takes seconds 00. Any other form, or an impossible
-    date or time, gives null."""
-    six, _ = _compact_fields(date, time)
+    date or time, gives null. The cast checks the ranges; a long list of checks in Spark's own expressions makes
+    generated methods that are too large for the JVM to compile."""
+    six = F.when(F.length(time) == 6, time).when(F.length(time) == 4, F.concat(time, F.lit("00")))
+    digits = date.rlike(r"^[0-9]{8}$") & six.rlike(r"^[0-9]{6}$") & ~date.startswith("0000")
     text = F.concat(
         F.substring(date, 1, 4), F.lit("-"), F.substring(date, 5, 2), F.lit("-"), F.substring(date, 7, 2), F.lit(" "),
         F.substring(six, 1, 2), F.lit(":"), F.substring(six, 3, 2), F.lit(":"), F.substring(six, 5, 2),
     )
-    return F.when(compact_valid(date, time), text.cast("timestamp"))
+    return F.when(digits, text.try_cast("timestamp"))
 
 
 def text_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -29,9 +29,8 @@ def normalize_taps(raw: DataFrame, start_day=None, end_day=None, keys: tuple[str
 
     The ticket loses leading and trailing ASCII spaces, date and time combine into one wall-clock timestamp
     (``HHmm`` takes seconds 00), the transaction code becomes an integer. Rows with an unparseable time or code, or
-    outside the range, drop; repeats stay. Validity and the day range are decided on the text (a valid
-    timestamp's date is its date text), so the filters reach the scan and the timestamp is built once per kept
-    row. Columns named in ``keys`` are kept."""
+    outside the range, drop; repeats stay. The day range is decided on the text (a valid timestamp's date is its date
+    text), so that the filter reaches the scan. Columns named in ``keys`` are kept."""
     d, t = F.col("txn_date"), F.col("txn_time")
     if start_day is not None:
         raw = raw.where(d >= _day(start_day).strftime("%Y%m%d"))

@@ -19,6 +19,10 @@ def test_compact_timestamp_forms(spark):
         ("2024034", "081530", None),
         ("20241301", "081530", None),
         ("20240304", " 81530", None),
+        ("", "081530", None),
+        (None, "081530", None),
+        ("00000304", "081530", None),
+        ("00010304", "081530", "0001-03-04 08:15:30"),
     ]
     df = spark.createDataFrame(rows, "d string, t string, want string")
     got = df.select(compact_timestamp(F.col("d"), F.col("t")).cast("string").alias("got"), "want").collect()
