pair_by_sequence: Read and number entries and exits in one pass

Symptom: every tap row was read and typed twice: 7.96 million rows read for 3.98 million taps.
Evidence: the plan had two scans, one for entries and one for exits, four exchanges and a join of the two sides.
Fix: one scan and one numbering hold both kinds of tap, and each entry takes the exit that follows it under the same card, day and number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1412 -> 544 s, shuffle 1.79 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7375 -> 2602 s, shuffle 10.93 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.05 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1461 -> 570 s, shuffle 1.72 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 53 -> 20 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -181,19 +181,22 @@ def trip_changes(history: DataFrame) -> DataFrame:
 def pair_by_sequence(taps: DataFrame) -> DataFrame:
     """Older pairing: per ticket and day, the n-th entry with the n-th exit, both numbered by time, then gate,
     then ticket type (so that tied rows number the same way every run).
-    There is no order check, so a missing tap shifts later pairs."""
-    base = taps.where(F.col("code").isin(ENTRY, EXIT)).withColumn("day", F.to_date("ts"))
-    w = Window.partitionBy("ticket_id", "day", "code").orderBy(
+    There is no order check, so a missing tap shifts later pairs.
+
+    Entries and exits are numbered in one pass over the taps. They meet by number, so that the trips of a card with very
+    many taps spread over tasks."""
+    known = F.col("ticket_id").isNotNull() & F.col("ts").isNotNull()
+    events = taps.where(F.col("code").isin(ENTRY, EXIT) & known).withColumn("day", F.to_date("ts"))
+    in_order = Window.partitionBy("ticket_id", "day", "code").orderBy(
         F.col("ts"), F.col("gate_id").asc_nulls_last(), F.col("ticket_type").asc_nulls_last()
     )
-    numbered = base.withColumn("seq", F.row_number().over(w))
-    ins = numbered.where(F.col("code") == ENTRY).select(
-        "ticket_id", "day", "seq", "ticket_type", F.col("gate_id").alias("in_gate"), F.col("ts").alias("in_time")
-    )
-    outs = numbered.where(F.col("code") == EXIT).select(
-        "ticket_id", "day", "seq", F.col("gate_id").alias("out_gate"), F.col("ts").alias("out_time")
+    numbered = events.withColumn("seq", F.row_number().over(in_order))
+    # A number has one entry and one exit at most, the entry first.
+    same_number = Window.partitionBy("ticket_id", "day", "seq").orderBy("code")
+    following = {"out_gate": F.lead("gate_id").over(same_number), "out_time": F.lead("ts").over(same_number)}
+    return numbered.withColumns(following).where(F.col("out_time").isNotNull()).select(
+        "ticket_id", "ticket_type", F.col("gate_id").alias("in_gate"), F.col("ts").alias("in_time"), "out_gate", "out_time", "seq"
     )
-    return ins.join(outs, ["ticket_id", "day", "seq"]).select(*TRIP_COLUMNS, F.col("seq").cast("int"))
 
 
 def name_trips(trips: DataFrame, gates: DataFrame) -> DataFrame:

@@ -110,3 +110,27 @@ def test_a_busy_card_spreads_over_tasks(spark):
     trips = T.pair_next_exit(rows, busy=busy)
     waits = trips.selectExpr("unix_timestamp(out_time) - unix_timestamp(in_time) as wait").selectExpr("count(*)", "min(wait)", "max(wait)").first()
     assert tuple(waits) == (11 * 7200 + 3600 - 11, 1, 7199)
+
+
+def test_pairs_by_sequence_match_brute_force_in_one_pass(spark):
+    # Made-up taps: few times and gates, so that many tie; a busy card; missing tickets, types, gates and times.
+    rng = random.Random(11)
+    rows = []
+    for _ in range(2000):
+        ticket = rng.choice(["busy", "busy", None, *[f"c{i}" for i in range(60)]])
+        when = None if rng.random() < 0.02 else dt.datetime(2024, 3, rng.choice([4, 5]), rng.randrange(5, 24), rng.choice([0, 30]))
+        rows.append((ticket, rng.choice(["01", "02", None]), when, rng.choice([21, 21, 22, 22, 53, None]), rng.choice(["101", "102", None])))
+    rows += rows[:50]  # exact repeats
+    numbered = {21: {}, 22: {}}
+    for t, ty, ts, c, g in sorted(rows, key=lambda r: (str(r[2]), r[4] is None, r[4] or "", r[1] is None, r[1] or "")):
+        if c in numbered and t is not None and ts is not None:
+            numbered[c].setdefault((t, ts.date()), []).append((ty, g, ts))
+    want = []
+    for (t, day), entries in numbered[21].items():
+        for n, ((ty, g, ts), (_, xg, xts)) in enumerate(zip(entries, numbered[22].get((t, day), [])), 1):
+            want.append((t, ty, g, ts, xg, xts, n))
+    trips = T.pair_by_sequence(spark.createDataFrame(rows, SCHEMA))
+    text = lambda found: sorted(tuple(_text(v) for v in x) for x in found)
+    assert text(trips.collect()) == text(want)
+    assert trips.columns == [*T.TRIP_COLUMNS, "seq"] and dict(trips.dtypes)["seq"] == "int"
+    assert trips._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 1
