@@ -84,29 +84,30 @@ def read_topic(spark: SparkSession, source: str, glob: str | None = None, kafka_
     return reader.parquet(source).select(*MESSAGE_SCHEMA.names)
 
 
-def _elements(messages: DataFrame, topic: str, list_schema: StructType, field: str) -> DataFrame:
-    """Elements of the JSON list ``field`` of each message of ``topic``, with their positions. A message whose
-    value is null, not a JSON object or has no such list gives nothing."""
+def _elements(messages: DataFrame, topic: str, list_schema: StructType, field: str, schema: StructType) -> DataFrame:
+    """Elements of the JSON list ``field`` of each message of ``topic``, with their positions, each parsed to ``element``. One
+    null row stands for a message whose value is null, not a JSON object or has no such list.
+
+    Elements are parsed before they become rows: after that, each later filter on a field would parse its row again."""
     parsed = messages.where(F.col("topic") == topic).select(
         "msg_partition", "msg_offset", F.from_json("value", list_schema).getField(field).alias("items")
     )
-    return parsed.where(F.col("items").isNotNull()).select(
-        "msg_partition", "msg_offset", F.posexplode("items").alias("pos", "item")
-    )
+    elements = F.transform("items", lambda item: F.from_json(item, schema))
+    return parsed.select("msg_partition", "msg_offset", F.posexplode_outer(elements).alias("pos", "element"))
 
 
 def decode_taps(messages: DataFrame) -> DataFrame:
     """Taps of the tap topic: one row per list element that is a JSON object with ticket, time
     (``yyyy-MM-dd HH:mm:ss``), integer event code and gate; broken elements drop alone."""
-    e = _elements(messages, TAP_TOPIC, _TAP_LIST, "afcList").withColumn("t", F.from_json("item", _TAP))
+    e = _elements(messages, TAP_TOPIC, _TAP_LIST, "afcList", _TAP)
     out = e.select(
         "msg_partition",
         "msg_offset",
         F.col("pos").cast("int").alias("pos"),
-        F.col("t.ticketId").alias("ticket_id"),
-        strict_text_timestamp(F.col("t.transTime")).alias("ts"),
-        F.col("t.transEvent").try_cast("int").alias("code"),
-        F.col("t.transCode").alias("gate_id"),
+        F.col("element.ticketId").alias("ticket_id"),
+        strict_text_timestamp(F.col("element.transTime")).alias("ts"),
+        F.col("element.transEvent").try_cast("int").alias("code"),
+        F.col("element.transCode").alias("gate_id"),
     )
     return out.where(
         F.col("ticket_id").isNotNull() & F.col("ts").isNotNull() & F.col("code").isNotNull() & F.col("gate_id").isNotNull()
@@ -116,15 +117,15 @@ def decode_taps(messages: DataFrame) -> DataFrame:
 def decode_demand(messages: DataFrame) -> DataFrame:
     """Demand of the demand topic: one row per list element with destination, origin, numeric passengers and
     entry time; broken elements drop alone."""
-    e = _elements(messages, DEMAND_TOPIC, _DEMAND_LIST, "odList").withColumn("d", F.from_json("item", _DEMAND))
+    e = _elements(messages, DEMAND_TOPIC, _DEMAND_LIST, "odList", _DEMAND)
     out = e.select(
         "msg_partition",
         "msg_offset",
         F.col("pos").cast("int").alias("pos"),
-        F.col("d.oWithOutD.inId").alias("origin_gate"),
-        F.col("d.outId").alias("dest_gate"),
-        strict_text_timestamp(F.col("d.oWithOutD.inTime")).alias("in_time"),
-        F.col("d.oWithOutD.passengers").alias("passengers"),
+        F.col("element.oWithOutD.inId").alias("origin_gate"),
+        F.col("element.outId").alias("dest_gate"),
+        strict_text_timestamp(F.col("element.oWithOutD.inTime")).alias("in_time"),
+        F.col("element.oWithOutD.passengers").alias("passengers"),
     )
     return out.where(
         F.col("origin_gate").isNotNull() & F.col("dest_gate").isNotNull() & F.col("in_time").isNotNull()

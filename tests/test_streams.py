@@ -46,6 +46,20 @@ def test_decode_drops_broken_messages_and_elements(spark):
     assert [(r.origin_gate, r.dest_gate, r.passengers, str(r.in_time)) for r in dem] == [("101", "109", 100.0, "2024-03-04 08:05:00")]
 
 
+def test_decoding_parses_each_element_once(spark):
+    # Made-up messages for the test: repeated, cut short, of other types, and null.
+    tap = _tap("t1", "2024-03-04 08:00:00", "21", "101")
+    lists = [[tap, tap, tap[:-1], None, "", "7", "[]", f"[{tap}]", json.dumps({"ticketId": None}), _tap(5, "2024-03-04 08:00:00", 22, {"a": 1})],
+             [None], [{"ticketId": "t2"}], []]
+    rows = [("afc_taps", 0, n, None, None, json.dumps({"afcList": x})) for n, x in enumerate(lists)] + [("afc_taps", 0, 9, None, None, "[]"), (None, 0, 10, None, None, None)]
+    taps = feed.decode_taps(_messages(spark, rows))
+    found = [(r.msg_offset, r.pos, r.ticket_id, r.code, r.gate_id) for r in taps.orderBy("msg_offset", "pos").collect()]
+    assert found == [(0, 0, "t1", 21, "101"), (0, 1, "t1", 21, "101"), (0, 9, "5", 22, '{"a":1}')]
+    # One parse for the list and one for its elements, whatever is asked of the taps.
+    plan = taps.where("code = 21")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("from_json") == 2
+
+
 def _stage_feed(spark, folder, root):
     read_table(spark, folder, "feed_messages").write.parquet(f"{root}/feed")
     # Made-up far-future trips that move the watermarks past every real event.
