assign_simple: Sum section flows in order of entry time

Symptom: the section flow step moved 56 MB of partial sums, and one of its tasks held 154 MB, the most of the job's listed stages.
Evidence: 631,445 demand rows gave 2.25 million partial sums for 651,885 results, since each task met every bucket of the month.
Fix: demand is dealt out by entry time first, so a task sums few buckets. Rows that enter at the same time are parted by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1375 -> 1008 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.58 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 298 -> 164 MB; at 6 GB of input CPU 5143 -> 2669 s, shuffle 2.61 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.28 GB, longest task 158 -> 102 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1252 -> 760 s, shuffle 0.77 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.58 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 298 -> 164 MB.

@@ -297,7 +297,9 @@ def assign_simple(spark: SparkSession, data_dir: str, generalized: bool = False)
     # Three tables are written from the same demand: read and map it once for the whole job.
     demand = stored(spark, N.map_demand(raw, net.crosswalk), "mapped_demand")
     out = run_dir(spark, "assign_simple")
-    flows = A.section_flows_of(demand, model.profile, timing="arrival")
+    # In order of time, each task sums few buckets, and few sums are moved; the id parts demand that enters all at once.
+    by_time = demand.repartitionByRange("in_time", "id")
+    flows = A.section_flows_of(by_time, model.profile, timing="arrival")
     flows.write.mode("overwrite").parquet(f"{out}/section_flows")
     FL.line_flows(demand, model.routes).write.mode("overwrite").parquet(f"{out}/line_flows")
     FL.od_section_shares(demand, model.profile, min_flow=0.001, timing="arrival").write.mode("overwrite").parquet(f"{out}/od_section_shares")

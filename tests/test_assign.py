@@ -194,6 +194,7 @@ def test_simple_assignment_maps_demand_once(spark, scratch, monkeypatch):
         monkeypatch.setattr(module, name, noted)
     got = assignment.assign_simple(spark, folder)
     assert read_from and not any("od_demand" in f for f in read_from)
+    assert "rangepartitioning(in_time" in out[0]._jdf.queryExecution().sparkPlan().toString()
     mapped = assignment.mapped_demand(spark, folder)
     assert sorted((r.id or 0, r.passengers) for r in mapped.collect()) == [(0, 16.0), (1, 1.0), (1, 2.0), (2, 4.0), (2, 4.0)]
     want = A.section_totals(A.timed_steps_arrival(A.demand_shares(mapped, assignment.simple_model(spark, folder).routes),
